@@ -224,7 +224,10 @@ def archive_coverage_gaps(archive: DataFrame) -> DataFrame:
                                                        F.max("hour_start").alias("hi"))
     every = span.select("server_instance_name", F.explode(
         F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return every.join(present, ["server_instance_name", "hour_start"], "left_anti")
+    # NULL instance names form their own group, so the match is null-safe.
+    on = (every["server_instance_name"].eqNullSafe(present["server_instance_name"])
+          & (every["hour_start"] == present["hour_start"]))
+    return every.join(present, on, "left_anti")
 
 
 def archive_duplicate_keys(archive: DataFrame) -> DataFrame:

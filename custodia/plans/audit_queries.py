@@ -416,6 +416,15 @@ def audit_frequent_objects_approx(spark: SparkSession, tables_dir: str) -> DataF
     return approx.frequent_objects(table(spark, tables_dir, "audit_records"), 0.01)
 
 
+AUDIT_FREQUENT_OBJECTS_APPROX_SQL = """
+WITH a AS (SELECT server_instance_name, database_name, object_id, count(*) AS n
+           FROM audit_records WHERE action_group = 'SCHEMA_OBJECT_ACCESS_GROUP' GROUP BY 1, 2, 3),
+t AS (SELECT sum(n) AS total FROM a)
+SELECT server_instance_name, database_name, object_id, n / total AS approx_share
+FROM a, t WHERE n >= 0.01 * total
+"""
+
+
 def audit_activity_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Login-hours scored against each login's usual hourly activity."""
     return approx.activity_anomaly_scores(table(spark, tables_dir, "audit_records"),

@@ -72,6 +72,19 @@ FROM data_assets WHERE NOT coalesce(is_encrypted, false)
 """
 
 
+_ASSESSMENT_PARTS_SQL = f"""
+WITH {_LATEST_REG},
+owners AS (
+  SELECT a.asset_id, a.owner_name,
+         (SELECT min(expected_owner) FROM latest l WHERE l.asset_id = a.asset_id) AS expected_owner
+  FROM data_assets a
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.asset_id = a.asset_id
+                    AND l.expected_owner = a.owner_name)),
+pub AS ({PUBLIC_GRANTS_TO_REVOKE_SQL}),
+unenc AS ({UNENCRYPTED_ASSETS_SQL}),
+priv AS ({PRIVILEGED_USAGE_SQL})"""
+
+
 def security_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four rules in one findings table."""
     return governance.assess(table(spark, tables_dir, "data_assets"),
@@ -81,6 +94,27 @@ def security_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
                              table(spark, tables_dir, "audit_archive"))
 
 
+SECURITY_ASSESSMENT_SQL = f"""{_ASSESSMENT_PARTS_SQL}
+SELECT 'VA1245' AS rule_id, CAST(asset_id AS VARCHAR) AS subject,
+       'owner ' || coalesce(owner_name, '(none)') || ', expected '
+         || coalesce(expected_owner, '(unregistered)') AS detail,
+       'Change the owner to the registered owner, or register the asset.' AS remediation
+FROM owners
+UNION ALL
+SELECT 'VA1054', CAST(asset_id AS VARCHAR) || ':' || permission,
+       CAST(grants AS VARCHAR) || ' unapproved grant(s) to public',
+       'Revoke the permission from public or add it to the approved list.' FROM pub
+UNION ALL
+SELECT 'VA1219', CAST(asset_id AS VARCHAR),
+       'not encrypted at rest: ' || coalesce(database_name, '') || '.' || coalesce(object_name, ''),
+       'Turn on encryption at rest for the asset.' FROM unenc
+UNION ALL
+SELECT 'VA1143', server_principal_name || '@' || database_name,
+       CAST(events AS VARCHAR) || ' event(s) as the database owner',
+       'Use a least-privilege user for routine work.' FROM priv
+"""
+
+
 def unencrypted_personal_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal-data assets not encrypted at rest."""
     return governance.unencrypted_personal_assets(table(spark, tables_dir, "data_assets"))
@@ -136,12 +170,39 @@ SELECT principal_id, role_id, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP
 """
 
 
+_REACH_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT p.principal_id, m AS role_id
+  FROM principals p, unnest(p.member_of) t(m)
+  WHERE m IN (SELECT principal_id FROM principals)),
+r(principal_id, role_id) AS (
+  SELECT principal_id, role_id FROM e
+  UNION
+  SELECT r.principal_id, e.role_id FROM r JOIN e ON r.role_id = e.principal_id)"""
+
+
 def effective_asset_permissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each login may do on each asset after roles, public and denials."""
     return principals.effective_permissions(table(spark, tables_dir, "principals"),
                                             table(spark, tables_dir, "asset_grants"))
 
 
+EFFECTIVE_ASSET_PERMISSIONS_SQL = f"""{_REACH_SQL},
+logins AS (SELECT principal_id, principal_name FROM principals
+           WHERE principal_type LIKE '%LOGIN' OR principal_type LIKE '%GROUP'),
+names AS (SELECT principal_id, principal_name AS name FROM logins
+          UNION SELECT principal_id, 'public' FROM logins
+          UNION SELECT r.principal_id, p.principal_name FROM r JOIN principals p ON r.role_id = p.principal_id
+                WHERE r.principal_id IN (SELECT principal_id FROM logins)),
+m AS (SELECT n.principal_id, g.asset_id, g.permission, g.state
+      FROM asset_grants g JOIN names n ON g.grantee = n.name WHERE g.column_name IS NULL)
+SELECT DISTINCT principal_id, asset_id, permission FROM m
+WHERE state IN ('GRANT', 'GRANT_WITH_GRANT_OPTION')
+EXCEPT
+SELECT principal_id, asset_id, permission FROM m WHERE state = 'DENY'
+"""
+
+
 def privileged_principal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity of every login holding sysadmin directly or through nested roles."""
     pr = table(spark, tables_dir, "principals")
@@ -155,6 +216,19 @@ def privileged_principal_activity(spark: SparkSession, tables_dir: str) -> DataF
                     "last_seen"))
 
 
+PRIVILEGED_PRINCIPAL_ACTIVITY_SQL = f"""{_REACH_SQL},
+ev AS (SELECT DISTINCT * EXCLUDE (file_name, audit_file_offset) FROM audit_records
+       WHERE event_time IS NOT NULL),
+h AS (SELECT p.principal_id, p.principal_name FROM principals p
+      WHERE p.principal_id IN (SELECT r.principal_id FROM r JOIN principals s ON r.role_id = s.principal_id
+                               WHERE s.principal_name = 'sysadmin'))
+SELECT h.principal_id, h.principal_name, count(ev.event_time) AS events,
+       max(ev.event_time) AS last_seen
+FROM h LEFT JOIN ev ON ev.server_principal_id = h.principal_id
+GROUP BY 1, 2
+"""
+
+
 def person_encrypt_columns(spark: SparkSession, tables_dir: str,
                            key: bytes | None = None) -> DataFrame:
     """Encrypt the person table's contact columns and write the encrypted table.

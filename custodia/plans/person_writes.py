@@ -159,8 +159,8 @@ k AS (SELECT *, row_number() OVER (PARTITION BY business_entity_id, instant ORDE
       FROM j WHERE instant IS NOT NULL AND s0 IS NOT NULL),
 applied AS (SELECT * FROM k WHERE instant > s0 AND rn = 1)"""
 
-PERSON_CHANGE_APPLY_SQL = f"""
-WITH {_CHANGES_CTE},
+# The new current table from the last applied edit per key (CTE "applied").
+_MERGED_CURRENT_SQL = """
 l AS (SELECT * FROM applied
       QUALIFY row_number() OVER (PARTITION BY business_entity_id ORDER BY instant DESC) = 1)
 SELECT p.business_entity_id, p.person_type, p.title,
@@ -177,6 +177,22 @@ SELECT p.business_entity_id, p.person_type, p.title,
 FROM person p LEFT JOIN l ON p.business_entity_id = l.business_entity_id
 """
 
+PERSON_CHANGE_APPLY_SQL = f"WITH {_CHANGES_CTE},\n{_MERGED_CURRENT_SQL}"
+
+_ARRIVAL_CTE = f"""
+upd AS (SELECT *, {COMMIT_TS_SQL} AS instant
+        FROM (SELECT *, trim(commit_time) AS s FROM person_changes) WHERE op = 'UPDATE'),
+j AS (SELECT u.*, p.sys_start AS s0 FROM upd u
+      LEFT JOIN person p ON u.business_entity_id = p.business_entity_id),
+k AS (SELECT *, max(instant) OVER (PARTITION BY business_entity_id ORDER BY change_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM j WHERE instant IS NOT NULL AND s0 IS NOT NULL),
+applied AS (SELECT * FROM k WHERE instant > s0 AND (prior IS NULL OR instant > prior))"""
+
+PERSON_CHANGE_STREAM_APPLY_SQL = f"WITH {_ARRIVAL_CTE},\n{_MERGED_CURRENT_SQL}"
+
+PERSON_PURGE_RELINK_SQL = "SELECT * FROM person"
+
 CHANGE_APPLY_REJECTS_SQL = f"""
 WITH {_CHANGES_CTE}
 SELECT change_id, business_entity_id,
