@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 
 from custodia.functions.segments import segment_stamp
 from custodia.operators.archive import AuditArchive, new_load_id, stage_batch
-from custodia.operators.audit import capture_scope, new_records, project_audit, split_valid
+from custodia.functions.rules import broken_rules
+from custodia.operators.audit import capture_scope, new_records, project_audit
 from custodia.schemas import ARCHIVE_KEY, LOCATION_COLUMNS, RAW_AUDIT_SCHEMA, RAW_COLUMNS
 from custodia.session import path_exists, remove_own_path
 
@@ -49,15 +50,37 @@ class Quarantine:
         return self.spark.createDataFrame([], QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
     def add(self, rows: DataFrame, load_id: str) -> int:
-        """Append the records of ``rows`` whose location is not quarantined yet."""
-        fresh = rows.join(self.read().select(*LOCATION_COLUMNS).distinct(),
-                          LOCATION_COLUMNS, "left_anti").select(*QUARANTINE_COLUMNS)
-        fresh = fresh.withColumn("load_id", F.lit(load_id)).cache()
-        n = fresh.count()
-        if n:
-            fresh.write.mode("append").partitionBy("load_id").parquet(self.path)
-        fresh.unpersist()
-        return n
+        """Append the records of ``rows`` whose location is not quarantined yet; returns
+        how many were added (counted from the written files' footers)."""
+        fresh = rows.select(*QUARANTINE_COLUMNS)
+        if path_exists(self.spark, self.path):
+            fresh = fresh.join(self.read().select(*LOCATION_COLUMNS).distinct(),
+                               LOCATION_COLUMNS, "left_anti")
+        fresh.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
+            "load_id").parquet(self.path)
+        part = f"{self.path}/load_id={load_id}"
+        if not path_exists(self.spark, part):
+            return 0
+        return self.spark.read.schema(RAW_AUDIT_SCHEMA).parquet(part).count()
+
+
+def _stage_scoped(log: DataFrame, staging: str) -> DataFrame:
+    """Write the scoped records once, each with the list of rules it breaks, and return the
+    staged copy: the raw log is read a single time per load."""
+    return stage_batch(capture_scope(log).select(*RAW_COLUMNS).withColumn("rules", broken_rules()),
+                       staging)
+
+
+def _append_new(spark: SparkSession, archive: AuditArchive, candidates: DataFrame,
+                staging: str) -> int:
+    """Anti-join ``candidates`` (19 archive columns) against the archive keys of their time
+    range, stage the new rows, append them and return how many there were."""
+    archived = archive.keys_in_range(candidates)
+    fresh = stage_batch(new_records(candidates, archived), f"{staging}/new")
+    appended = fresh.count()
+    if appended:
+        archive.append(fresh)
+    return appended
 
 
 def ingest_audit_batch(spark: SparkSession, log: DataFrame, archive: AuditArchive,
@@ -66,21 +89,16 @@ def ingest_audit_batch(spark: SparkSession, log: DataFrame, archive: AuditArchiv
     """One whole load of ``log`` (raw records) into ``archive``.
 
     Several batch rows with one new key are all appended; a row whose key is archived is
-    dropped even if its other values differ; nothing is de-duplicated.
+    dropped even if its other values differ; nothing is de-duplicated. Staging is removed
+    when the load ends.
     """
     load_id = load_id or new_load_id()
-    scoped = capture_scope(log)
-    valid, rejected = split_valid(scoped)
-    quarantined = quarantine.add(rejected, load_id)
     staging = f"{staging_root.rstrip('/')}/{load_id}"
-    staged = stage_batch(project_audit(valid), staging)
     try:
-        archived = archive.keys_in_range(staged)
-        fresh = new_records(staged, archived).cache()
-        appended = fresh.count()
-        if appended:
-            archive.append(fresh)
-        fresh.unpersist()
+        staged = _stage_scoped(log, f"{staging}/scoped")
+        quarantined = quarantine.add(staged.filter(F.size("rules") > 0), load_id)
+        valid = project_audit(staged.filter(F.size("rules") == 0))
+        appended = _append_new(spark, archive, valid, staging)
     finally:
         remove_own_path(spark, staging)
     return LoadResult(load_id, appended, quarantined)
@@ -99,21 +117,19 @@ def first_file_rows(valid: DataFrame) -> DataFrame:
 
 
 def ingest_audit_files(spark: SparkSession, log: DataFrame, archive: AuditArchive,
-                       quarantine: Quarantine, load_id: str) -> LoadResult:
+                       quarantine: Quarantine, staging_root: str, load_id: str) -> LoadResult:
     """Load a group of log files as if each file were loaded after the one before it.
 
     A row is appended when its key is neither archived nor carried by an earlier file of
     the group; rows of one file sharing a new key are all appended. Re-running a group
     appends nothing, which makes stream micro-batches safe to replay.
     """
-    scoped = capture_scope(log)
-    valid, rejected = split_valid(scoped)
-    quarantined = quarantine.add(rejected, load_id)
-    candidates = first_file_rows(valid)
-    archived = archive.keys_in_range(candidates)
-    fresh = new_records(project_audit(candidates), archived).cache()
-    appended = fresh.count()
-    if appended:
-        archive.append(fresh)
-    fresh.unpersist()
+    staging = f"{staging_root.rstrip('/')}/{load_id}"
+    try:
+        staged = _stage_scoped(log, f"{staging}/scoped")
+        quarantined = quarantine.add(staged.filter(F.size("rules") > 0), load_id)
+        valid = staged.filter(F.size("rules") == 0)
+        appended = _append_new(spark, archive, project_audit(first_file_rows(valid)), staging)
+    finally:
+        remove_own_path(spark, staging)
     return LoadResult(load_id, appended, quarantined)

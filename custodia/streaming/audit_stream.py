@@ -56,10 +56,12 @@ def _trigger(writer, available_now: bool, interval: str):
 def ingest_audit_stream(spark: SparkSession, stream: DataFrame, archive: AuditArchive,
                         quarantine: Quarantine, checkpoint: str, interval: str = "30 seconds",
                         available_now: bool = False) -> StreamingQuery:
-    """Start the continuous audit load of ``stream`` into ``archive``."""
+    """Start the continuous audit load of ``stream`` into ``archive``; each micro-batch is
+    staged under the checkpoint folder while it is loaded."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest_audit_files(spark, batch, archive, quarantine, load_id=f"stream-{batch_id}")
+        ingest_audit_files(spark, batch, archive, quarantine, f"{checkpoint.rstrip('/')}-staging",
+                           load_id=f"batch-{batch_id}")
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
