@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custodia.session import checkpoint_root
+from custodia.session import checkpoint_root, materialize
 
 # Edge lists up to this many rows are broadcast to the closure joins.
 BROADCAST_EDGE_LIMIT = 2_000_000
+# Rounds between writes of the closure found so far, which cut the plan's lineage.
+CHECKPOINT_EVERY = 8
 
 
 def membership_edges(principals: DataFrame) -> DataFrame:
@@ -27,34 +29,52 @@ def membership_edges(principals: DataFrame) -> DataFrame:
     return edges.join(ids, "role_id", "left_semi").select("principal_id", "role_id")
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+def _maybe_broadcast(df: DataFrame, limit: int, rows: int | None = None) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``limit`` rows (counted unless ``rows`` is known)."""
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df
 
 
 def role_closure(principals: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(principal_id, role_id, depth): every role reachable through one or more membership
-    edges, with the fewest edges. A principal that reaches itself through a cycle is listed."""
-    spark = principals.sparkSession
-    checkpoint_root(spark)
-    edges = membership_edges(principals).cache()
-    step = _maybe_broadcast(edges.withColumnRenamed("principal_id", "_via"), BROADCAST_EDGE_LIMIT)
-    reached = edges.withColumn("depth", F.lit(1)).checkpoint()
-    frontier = reached
+    edges, with the fewest edges. A principal that reaches itself through a cycle is listed.
+
+    Breadth-first: each round joins only the pairs found in the round before to the edges
+    and keeps the pairs not reached yet, so a pair is found first at its shortest depth. The
+    new pairs are persisted for the size test and the next round. The counts give the exact
+    size of the edge list and of the pairs found so far, so each is broadcast only while it
+    is below ``BROADCAST_EDGE_LIMIT`` rows and shuffled otherwise. Lineage is cut by writing
+    the pairs found so far to the shared checkpoint folder every ``CHECKPOINT_EVERY`` rounds
+    and at the end.
+    """
+    checkpoint_root(principals.sparkSession)
+    edges = membership_edges(principals).persist()
+    n_edges = edges.count()
+    step = _maybe_broadcast(edges.withColumnRenamed("principal_id", "_via"),
+                            BROADCAST_EDGE_LIMIT, n_edges)
+    frontier = edges.withColumn("depth", F.lit(1))
+    reached, n_reached, n_new = frontier, n_edges, n_edges
+    held = [edges]
     depth = 1
-    while True:
-        if max_rounds is not None and depth >= max_rounds:
-            break
+    while n_new > 0 and (max_rounds is None or depth < max_rounds):
+        seen = _maybe_broadcast(reached.select("principal_id", "role_id"),
+                                BROADCAST_EDGE_LIMIT, n_reached)
         nxt = (frontier.select("principal_id", F.col("role_id").alias("_via"))
                .join(step, "_via").select("principal_id", "role_id").distinct())
-        fresh = nxt.join(reached.select("principal_id", "role_id"), ["principal_id", "role_id"],
-                         "left_anti").withColumn("depth", F.lit(depth + 1)).checkpoint()
-        if fresh.isEmpty():
-            break
-        reached = reached.unionByName(fresh).checkpoint()
-        frontier = fresh
+        frontier = (nxt.join(seen, ["principal_id", "role_id"], "left_anti")
+                    .withColumn("depth", F.lit(depth + 1)).persist())
+        held.append(frontier)
+        n_new = frontier.count()
+        n_reached += n_new
+        reached = reached.unionByName(frontier)
         depth += 1
-    edges.unpersist()
-    return reached.select("principal_id", "role_id", F.col("depth").cast("int"))
+        if depth % CHECKPOINT_EVERY == 0:
+            reached = materialize(reached, "role-closure-part")
+    out = materialize(reached.select("principal_id", "role_id", F.col("depth").cast("int")),
+                      "role-closure")
+    for df in held:
+        df.unpersist()
+    return out
 
 
 def holders_of(principals: DataFrame, role_name: str, closure: DataFrame | None = None) -> DataFrame:

@@ -84,6 +84,15 @@ def workspace(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/custodia/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, job: str):
+    """Write ``df`` once to a new folder under the shared checkpoint root and return it read
+    back: one job, and the result no longer depends on the plan that produced it."""
+    spark = df.sparkSession
+    path = workspace(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
