@@ -114,11 +114,9 @@ def distinct_events(log: DataFrame, keep: Sequence[str] | None = None,
               .select(*ARCHIVE_KEY, *[F.col(c) for c in keep if c not in ARCHIVE_KEY],
                       *[e.alias(n) for n, e in derived.items()],
                       event_fingerprint().alias("_fp")))
-    if not extra:
-        return events.select(*ARCHIVE_KEY, "_fp").distinct().select(*ARCHIVE_KEY)
-    return (events.groupBy(*ARCHIVE_KEY, "_fp")
-            .agg(*[F.first(c).alias(c) for c in extra])
-            .select(*ARCHIVE_KEY, *extra))
+    # The kept columns are part of the content, so grouping on them as well as on the key and
+    # fingerprint forms the same groups; it keeps the step a hash aggregate.
+    return events.distinct().select(*ARCHIVE_KEY, *extra)
 
 
 def new_records(batch: DataFrame, archive: DataFrame,

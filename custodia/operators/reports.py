@@ -16,7 +16,6 @@ from custodia.functions.fingerprint import content_fingerprint
 from custodia.functions.segments import segment_instance, segment_start
 from custodia.functions.timeparse import trunc_hour
 from custodia.operators.audit import OBJECT_ACCESS_GROUP, distinct_events
-from custodia.operators.windows import running_extreme
 from custodia.schemas import ARCHIVE_COLUMNS, RAW_COLUMNS
 
 # Hours of the day (as stored, no zone change) that count as outside working hours.
@@ -193,22 +192,43 @@ def subject_access_trail(log: DataFrame, person_keys: DataFrame) -> DataFrame:
 
 def sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Working sessions per (instance, session, login): a new session starts at the first
-    event and after any pause longer than ``gap_seconds``. The ordered scan runs per
-    (group, hour) with one summary row per hour carrying the running state, so a login that
-    produces a large share of the log is still spread over many tasks."""
+    event and after any pause longer than ``gap_seconds`` (a pause of exactly that length
+    does not split).
+
+    The ordered scan runs per (group, hour), so a login that produces a large share of the
+    log is spread over many tasks. Inside an hour, a pause is measured to the previous event
+    of the same hour; for the hour's first event it is measured to the last event of the
+    group's previous hour, found in a small table of one row per (group, hour). That table
+    also carries, for hours without a start of their own, the latest start of an earlier
+    hour. The group columns are never NULL in the log.
+    """
     group = ["server_instance_name", "session_id", "server_principal_name"]
-    ev = distinct_events(log, group)
-    hour = trunc_hour(F.col("event_time"))
-    prev = running_extreme(ev, group, ["event_time"], F.col("event_time"), "_prev",
-                           bucket=hour, agg="max", frame="before")
-    starts = prev.withColumn(
-        "_is_start", F.col("_prev").isNull()
-        | (F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("event_time"))
-           > F.lit(gap_seconds * 1_000_000)))
-    tagged = running_extreme(starts, group, ["event_time"],
-                             F.when(F.col("_is_start"), F.col("event_time")), "session_start",
-                             bucket=hour, agg="max", frame="through")
-    return (tagged.groupBy(*group, "session_start")
+    gap = F.lit(gap_seconds * 1_000_000)
+    ev = distinct_events(log, group).withColumn("_b", trunc_hour(F.col("event_time")))
+    w = Window.partitionBy(*group, "_b").orderBy("event_time")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("event_time").over(w), F.col("event_time"))
+    rows = (ev.withColumn("_inner_start", F.coalesce(pause > gap, F.lit(False)))
+            .withColumn("_within", F.max(F.when(F.col("_inner_start"), F.col("event_time")))
+                        .over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))))
+    hours = rows.groupBy(*group, "_b").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+        F.max(F.when(F.col("_inner_start"), F.col("event_time"))).alias("_last_inner"))
+    hw = Window.partitionBy(*group).orderBy("_b")
+    before = hw.rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.lag("_last").over(hw).isNull() | (
+        F.timestamp_diff("MICROSECOND", F.lag("_last").over(hw), F.col("_first")) > gap)
+    summary = (hours.withColumn("_opens", opens)
+               .withColumn("_hour_start", F.coalesce(
+                   F.col("_last_inner"), F.when(F.col("_opens"), F.col("_first"))))
+               .withColumn("_carry", F.max("_hour_start").over(before))
+               .select(*[F.col(c).alias(f"_h_{c}") for c in group + ["_b"]], "_opens",
+                       "_first", "_carry"))
+    on = [F.col(c) == F.col(f"_h_{c}") for c in group + ["_b"]]
+    joined = rows.join(summary, on, "left")
+    start = F.coalesce(F.col("_within"), F.when(F.col("_opens"), F.col("_first")),
+                       F.col("_carry"))
+    return (joined.withColumn("session_start", start)
+            .groupBy(*group, "session_start")
             .agg(F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events"))
             .select(*group, "session_start", "session_end", "events"))
 
