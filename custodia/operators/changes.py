@@ -26,6 +26,7 @@ from pyspark.sql.window import Window
 from custodia.functions.timeparse import parse_commit_time, trunc_month
 from custodia.operators.temporal import END, START, VersionedTable
 from custodia.operators.windows import running_extreme
+from custodia.session import materialize
 
 EDITED_COLUMNS = ["first_name", "last_name", "email_address", "email_promotion"]
 REJECT_COLUMNS = ["change_id", "business_entity_id", "reason"]
@@ -64,7 +65,10 @@ def merge_changes(vt: VersionedTable, changes: DataFrame,
     ``"arrival"`` for change-id order. Returns the new table and the rejected edits with
     their reason."""
     keys = list(vt.keys)
-    classified = _classify(vt, changes, order)
+    # The classified edits feed the rejects, the new current rows and the closed versions;
+    # writing them once keeps each of those from re-running the classification.
+    classified = materialize(_classify(vt, changes, order).select(
+        *REJECT_COLUMNS, "instant", *EDITED_COLUMNS), "classified-edits")
     rejects = classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
     applied = classified.filter(F.col("reason").isNull()).select(
         *keys, "change_id", "instant", *EDITED_COLUMNS)
