@@ -155,12 +155,12 @@ def segment_files(log: DataFrame) -> DataFrame:
 
 def retain_segments(log: DataFrame, keep: int = 4) -> DataFrame:
     """Records of the ``keep`` newest files per server instance (newness: the stamp in the
-    file name, then the name). The kept file list holds at most ``keep`` names per instance,
-    so it is broadcast to the semi-join."""
+    file name, then the name). The kept file list holds at most ``keep`` names per instance;
+    adaptive execution broadcasts it to the semi-join once its real size is known."""
     files = segment_files(log)
     w = Window.partitionBy("server_instance_name").orderBy(F.desc("_stamp"), F.desc("file_name"))
     kept = files.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= keep)
-    return log.join(F.broadcast(kept.select("file_name")), "file_name", "left_semi").select(
+    return log.join(kept.select("file_name"), "file_name", "left_semi").select(
         *RAW_COLUMNS)
 
 

@@ -133,3 +133,32 @@ def assets_never_accessed(assets: DataFrame, log: DataFrame) -> DataFrame:
     return tables.join(touched, ["server_instance_name", "database_name", "object_id"],
                        "left_anti").select("asset_id", "database_name", "schema_name",
                                            "object_name", "object_type")
+
+
+def expired_approvals(grants: DataFrame, allowlist: DataFrame, as_of) -> DataFrame:
+    """(asset_id, permission, expired_at, grants) for public grants whose every approval
+    expired before ``as_of`` (an approval without expiry never expires)."""
+    t = F.lit(str(as_of)).cast("timestamp_ntz")
+    pub = (grants.filter((F.col("grantee") == PUBLIC_ROLE)
+                         & F.col("state").isin(*GRANTING_STATES))
+           .groupBy("asset_id", "permission").agg(F.count(F.lit(1)).alias("grants")))
+    approvals = allowlist.groupBy("asset_id", "permission").agg(
+        F.max(F.col("expires_at").isNull()).alias("_open"),
+        F.max("expires_at").alias("expired_at"))
+    return (pub.join(approvals, ["asset_id", "permission"])
+            .filter(~F.col("_open") & (F.col("expired_at") < t))
+            .select("asset_id", "permission", "expired_at", "grants"))
+
+
+def dormant_logins(principals: DataFrame, log: DataFrame, idle_days: int = 7) -> DataFrame:
+    """Enabled logins never seen in ``log`` or idle for more than ``idle_days`` before the
+    log's newest record: (principal_id, principal_name, principal_type, last_seen)."""
+    last = log.groupBy(F.col("server_principal_id").alias("principal_id")).agg(
+        F.max("event_time").alias("last_seen"))
+    log_end = log.agg(F.max("event_time")).first()[0]
+    logins = principals.filter(~F.col("is_disabled") & (
+        F.col("principal_type").endswith("LOGIN") | F.col("principal_type").endswith("GROUP")))
+    cutoff = F.lit(log_end).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(idle_days)} DAYS")
+    idle = F.col("last_seen").isNull() | (F.col("last_seen") < cutoff) if log_end else F.lit(True)
+    return (logins.join(last, "principal_id", "left").filter(idle)
+            .select("principal_id", "principal_name", "principal_type", "last_seen"))

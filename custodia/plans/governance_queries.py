@@ -240,3 +240,42 @@ def person_encrypt_columns(spark: SparkSession, tables_dir: str,
     out = workspace(spark, "person-encrypted")
     protect.encrypt_columns(person, SENSITIVE_PERSON_COLUMNS, key).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def expired_grant_approvals(spark: SparkSession, tables_dir: str,
+                            as_of: str = "2026-03-29 00:00:00") -> DataFrame:
+    """Public grants still in place whose approval has expired by ``as_of``: the approval
+    list carries expiry dates, which the revoke rule ignores, so these are the next grants
+    to review. One row per (asset_id, permission) with the latest expiry and the number of
+    public grant rows."""
+    return governance.expired_approvals(table(spark, tables_dir, "asset_grants"),
+                                        table(spark, tables_dir, "grant_allowlist"), as_of)
+
+
+EXPIRED_GRANT_APPROVALS_SQL = """
+WITH pub AS (SELECT asset_id, permission, count(*) AS grants FROM asset_grants
+             WHERE grantee = 'public' AND state IN ('GRANT', 'GRANT_WITH_GRANT_OPTION')
+             GROUP BY 1, 2),
+ap AS (SELECT asset_id, permission, bool_or(expires_at IS NULL) AS open_ended,
+              max(expires_at) AS expired_at FROM grant_allowlist GROUP BY 1, 2)
+SELECT pub.asset_id, pub.permission, ap.expired_at, pub.grants
+FROM pub JOIN ap ON pub.asset_id = ap.asset_id AND pub.permission = ap.permission
+WHERE NOT ap.open_ended AND ap.expired_at < TIMESTAMP '2026-03-29 00:00:00'
+"""
+
+
+def dormant_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enabled logins idle for more than a week before the end of the log, or never seen:
+    candidates for disabling."""
+    return governance.dormant_logins(table(spark, tables_dir, "principals"),
+                                     table(spark, tables_dir, "audit_records"))
+
+
+DORMANT_LOGINS_SQL = """
+WITH last AS (SELECT server_principal_id, max(event_time) AS last_seen FROM audit_records GROUP BY 1),
+e AS (SELECT max(event_time) AS log_end FROM audit_records)
+SELECT p.principal_id, p.principal_name, p.principal_type, l.last_seen
+FROM principals p LEFT JOIN last l ON l.server_principal_id = p.principal_id, e
+WHERE NOT p.is_disabled AND (p.principal_type LIKE '%LOGIN' OR p.principal_type LIKE '%GROUP')
+  AND (l.last_seen IS NULL OR l.last_seen < e.log_end - INTERVAL 7 DAY)
+"""

@@ -271,15 +271,17 @@ MONTH_STARTS = ["2025-10-01 00:00:00", "2025-11-01 00:00:00", "2025-12-01 00:00:
 def person_name_counts_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-name counts at the start of each month from October 2025 to March 2026.
 
-    The instants are a fixed, short list: each version is tagged with every instant it is
-    valid at (a filter per instant, pushed to the scans), and one aggregate counts them."""
+    One pass: each distinct version is tagged with the instants of the fixed list that fall
+    inside its period, the tags are exploded and counted in one aggregate."""
     vt = person_table(spark, tables_dir)
-    parts = [temporal.as_of(vt, t).select(ts_lit(t).alias("as_of"), "first_name")
-             for t in MONTH_STARTS]
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    return tagged.groupBy("as_of", "first_name").agg(F.count(F.lit(1)).alias("count"))
+    instants = F.array(*[ts_lit(t) for t in MONTH_STARTS])
+    versions = temporal.versions(vt).filter(
+        (F.col(START) <= ts_lit(MONTH_STARTS[-1])) & (F.col(END) > ts_lit(MONTH_STARTS[0])))
+    tagged = versions.select(
+        "first_name", F.explode(F.filter(instants, lambda t: (F.col(START) <= t)
+                                         & (t < F.col(END)))).alias("as_of"))
+    return (tagged.groupBy("as_of", "first_name").agg(F.count(F.lit(1)).alias("count"))
+            .select("as_of", "first_name", "count"))
 
 
 PERSON_NAME_COUNTS_MONTH_END_SQL = "\nUNION ALL\n".join(
