@@ -10,7 +10,8 @@ Edits of one key are applied in a fixed order, but the outcome has a closed form
 per-key loop or state machine is needed:
 
 * In time order (batch merge), an edit applies exactly when its instant is later than the
-  key's starting ``sys_start`` and no earlier edit has the same instant.
+  key's starting ``sys_start`` and it has the least change id among the key's edits with
+  that instant.
 * In arrival order (stream), an edit applies exactly when its instant is later than the
   starting ``sys_start`` and every earlier valid edit of the key.
 """
@@ -21,7 +22,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from custodia.functions.timeparse import parse_commit_time, trunc_month
 from custodia.operators.temporal import END, START, VersionedTable
@@ -41,9 +41,13 @@ def _classify(vt: VersionedTable, changes: DataFrame, order: str) -> DataFrame:
     usable = F.col("instant").isNotNull() & F.col("_s0").isNotNull()
     cand = j.filter(usable)
     if order == "time":
-        w = Window.partitionBy(*keys, "instant").orderBy("change_id")
-        cand = cand.withColumn("_applies", (F.col("instant") > F.col("_s0"))
-                               & (F.row_number().over(w) == 1))
+        # The first edit of each (key, instant) by change id; a partial aggregate, so many
+        # deliveries of one hot edit are reduced before the shuffle.
+        firsts = cand.groupBy(*keys, "instant").agg(F.min("change_id").alias("_first_id"))
+        cand = (cand.join(firsts, [*keys, "instant"])
+                .withColumn("_applies", (F.col("instant") > F.col("_s0"))
+                            & (F.col("change_id") == F.col("_first_id")))
+                .drop("_first_id"))
     else:
         cand = running_extreme(cand, keys, ["change_id"], F.col("instant"), "_prior",
                                bucket=F.floor(F.col("change_id") / F.lit(1 << 20)),
