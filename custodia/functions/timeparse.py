@@ -66,6 +66,11 @@ def parse_commit_time(col: Column) -> Column:
             .when(s.rlike(_DATE_RE), date_only))
 
 
+def to_period_ts(col: Column) -> Column:
+    """Period bounds given as text, in any of the accepted shapes (see ``parse_commit_time``)."""
+    return parse_commit_time(col)
+
+
 def trunc_hour(col: Column) -> Column:
     """The start of the hour of a TIMESTAMP_NTZ, computed from its fields, so that it is the
     same in every session time zone (``date_trunc`` would return a zoned timestamp)."""

@@ -84,6 +84,12 @@ class AuditArchive:
          .parquet(self.path))
 
 
+def append_archive(df: DataFrame, path: str) -> None:
+    """Append archive rows (19 columns) to the archive at ``path``, partitioned by
+    ``event_date``."""
+    AuditArchive(df.sparkSession, path).append(df)
+
+
 def new_load_id(prefix: str = "load") -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from custodia.functions.text import text_key
 from custodia.functions.timeparse import parse_commit_time, ts_lit
 from custodia.operators import temporal
+from custodia.operators.profile import order_by_count, preview, value_counts
 from custodia.operators.temporal import END, START, VersionedTable
 from custodia.plans.common import table
 from custodia.schemas import PERSON_COLUMNS, PERSON_KEY
@@ -61,16 +62,15 @@ PERSON_CURRENT_VIEW_SQL = f"SELECT {PERSON_DATA_LIST} FROM person"
 
 def person_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` current rows with the smallest keys, without the period columns."""
-    cur = temporal.scan_current(person_table(spark, tables_dir))
-    return cur.orderBy("business_entity_id").limit(n)
+    return preview(temporal.scan_current(person_table(spark, tables_dir)), n,
+                   order_by=["business_entity_id"])
 
 
 PERSON_PREVIEW_SQL = f"SELECT {PERSON_DATA_LIST} FROM person ORDER BY business_entity_id LIMIT 10"
 
 
 def _name_counts(df: DataFrame, name: str = "first_name") -> DataFrame:
-    return (df.groupBy(name).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.desc("count"), F.asc(name)))
+    return order_by_count(value_counts(df, name))
 
 
 def person_first_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
