@@ -13,6 +13,8 @@ expressions and ``try_make_timestamp_ntz`` so that it does not depend on the ses
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,13 @@ from pyspark.sql import functions as F
 OPEN_END_TEXT = "9999-12-31 23:59:59.999999"
 
 
-def ts_lit(text: str) -> Column:
-    """A TIMESTAMP_NTZ literal from ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text."""
-    return F.lit(text).cast("timestamp_ntz")
+def ts_lit(value) -> Column:
+    """A TIMESTAMP_NTZ literal from ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text or a naive
+    ``datetime``. Going through text keeps the wall-clock value whatever the session or
+    machine time zone (a ``datetime`` passed to ``lit`` would become a zoned timestamp)."""
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def open_end() -> Column:

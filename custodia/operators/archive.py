@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from custodia.functions.segments import segment_instance, segment_stamp
+from custodia.functions.timeparse import ts_lit
 from custodia.schemas import ARCHIVE_COLUMNS, ARCHIVE_KEY, ARCHIVE_SCHEMA, RAW_COLUMNS
 from custodia.session import path_exists
 
@@ -58,11 +59,11 @@ class AuditArchive:
         for p in parts[1:]:
             out = out.unionByName(p)
         if start is not None:
-            out = out.filter((F.col("event_date") >= F.to_date(F.lit(start)))
-                             & (F.col("event_time") >= F.lit(start)))
+            lo = ts_lit(start)
+            out = out.filter((F.col("event_date") >= F.to_date(lo)) & (F.col("event_time") >= lo))
         if end is not None:
-            out = out.filter((F.col("event_date") <= F.to_date(F.lit(end)))
-                             & (F.col("event_time") <= F.lit(end)))
+            hi = ts_lit(end)
+            out = out.filter((F.col("event_date") <= F.to_date(hi)) & (F.col("event_time") <= hi))
         return out.select(*ARCHIVE_COLUMNS, "event_date")
 
     def keys_in_range(self, batch: DataFrame) -> DataFrame:

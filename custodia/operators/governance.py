@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custodia.functions.timeparse import ts_lit
 from custodia.operators.audit import OBJECT_ACCESS_GROUP
 
 OWNER_PRINCIPAL = "dbo"
@@ -138,7 +139,7 @@ def assets_never_accessed(assets: DataFrame, log: DataFrame) -> DataFrame:
 def expired_approvals(grants: DataFrame, allowlist: DataFrame, as_of) -> DataFrame:
     """(asset_id, permission, expired_at, grants) for public grants whose every approval
     expired before ``as_of`` (an approval without expiry never expires)."""
-    t = F.lit(str(as_of)).cast("timestamp_ntz")
+    t = ts_lit(as_of)
     pub = (grants.filter((F.col("grantee") == PUBLIC_ROLE)
                          & F.col("state").isin(*GRANTING_STATES))
            .groupBy("asset_id", "permission").agg(F.count(F.lit(1)).alias("grants")))
@@ -158,7 +159,10 @@ def dormant_logins(principals: DataFrame, log: DataFrame, idle_days: int = 7) ->
     log_end = log.agg(F.max("event_time")).first()[0]
     logins = principals.filter(~F.col("is_disabled") & (
         F.col("principal_type").endswith("LOGIN") | F.col("principal_type").endswith("GROUP")))
-    cutoff = F.lit(log_end).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(idle_days)} DAYS")
-    idle = F.col("last_seen").isNull() | (F.col("last_seen") < cutoff) if log_end else F.lit(True)
+    if log_end is None:
+        idle = F.lit(True)
+    else:
+        cutoff = ts_lit(log_end) - F.expr(f"INTERVAL {int(idle_days)} DAYS")
+        idle = F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)
     return (logins.join(last, "principal_id", "left").filter(idle)
             .select("principal_id", "principal_name", "principal_type", "last_seen"))

@@ -153,3 +153,18 @@ def test_quarantine_unique_per_location(spark, scratch):
     bad = audit.with_rule_breaks(raw_frame(spark, [raw_record(action_id="LONGER")]))
     assert q.add(bad, "l1") == 1 and q.add(bad, "l2") == 0
     assert q.read().filter(F.size("rules") == 1).count() == 1
+
+
+def test_reload_is_idempotent_in_any_session_zone(spark, scratch):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        archive = AuditArchive(spark, os.path.join(scratch, "archive"))
+        quarantine = Quarantine(spark, os.path.join(scratch, "quarantine"))
+        log = raw_frame(spark, [raw_record(event_time=T0 + dt.timedelta(hours=h),
+                                           audit_file_offset=h) for h in range(0, 48, 5)])
+        first = ingest_audit_batch(spark, log, archive, quarantine, os.path.join(scratch, "s"))
+        second = ingest_audit_batch(spark, log, archive, quarantine, os.path.join(scratch, "s"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (first.appended, second.appended) == (10, 0)
