@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
-from pyspark.sql.window import Window
 
 from custodia.functions.segments import segment_stamp
 from custodia.operators.archive import AuditArchive, new_load_id, stage_batch
@@ -107,13 +106,17 @@ def ingest_audit_batch(spark: SparkSession, log: DataFrame, archive: AuditArchiv
 def first_file_rows(valid: DataFrame) -> DataFrame:
     """Of rows sharing a key, keep those of the earliest file in log order (the stamp in the
     file name, then the name): files are applied one after another, so a key first seen in
-    one file makes the same key in every later file a replay."""
+    one file makes the same key in every later file a replay.
+
+    The earliest file per key is a partial aggregate, so even a record copied into a large
+    share of the batch is reduced before the shuffle; the join back is an equi-join on the
+    key, which adaptive execution splits if one key is very large."""
     order = F.struct(segment_stamp(F.col("file_name")).alias("s"), F.col("file_name").alias("f"))
-    w = Window.partitionBy(*ARCHIVE_KEY)
-    return (valid.withColumn("_order", order)
-            .withColumn("_first", F.min("_order").over(w))
+    tagged = valid.withColumn("_order", order)
+    first = tagged.groupBy(*ARCHIVE_KEY).agg(F.min("_order").alias("_first"))
+    return (tagged.join(first, ARCHIVE_KEY)
             .filter(F.col("_order") == F.col("_first"))
-            .drop("_order", "_first"))
+            .select(*valid.columns))
 
 
 def ingest_audit_files(spark: SparkSession, log: DataFrame, archive: AuditArchive,
