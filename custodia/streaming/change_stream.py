@@ -16,9 +16,14 @@ from custodia.schemas import PERSON_CHANGES_SCHEMA
 
 
 def read_change_stream(spark: SparkSession, landing_dir: str, glob: str = "*",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       recursive: bool = False) -> DataFrame:
+    """The edit feed as a stream of Parquet files in ``landing_dir`` matching ``glob``
+    (``recursive`` also finds files in sub-folders)."""
     reader = (spark.readStream.format("parquet").schema(PERSON_CHANGES_SCHEMA)
               .option("pathGlobFilter", glob))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(landing_dir)

@@ -129,3 +129,40 @@ def test_merge_matches_one_at_a_time(spark, seed, order):
     assert {r.change_id: r.reason for r in rej.collect()} == rejected
     n_applied = sum(1 for c, k, n, t in parsed if c not in rejected)
     assert new.pending.count() == n_applied
+
+
+def test_hot_login_sessions_split_by_hour_and_match_brute_force(spark):
+    """A login holding a third of all rows: sessions stay exact, and the ordered scan runs per
+    (group, hour) rather than per group."""
+    recs = []
+    rnd = random.Random(7)
+    minutes = sorted(rnd.sample(range(0, 60 * 30), 300))
+    for i, m in enumerate(minutes):
+        recs.append(raw_record(event_time=T0 + dt.timedelta(minutes=m), audit_file_offset=i,
+                               server_principal_name="svc_hot", session_id=1))
+    for i in range(600):
+        recs.append(raw_record(event_time=T0 + dt.timedelta(minutes=3 * i),
+                               audit_file_offset=1000 + i,
+                               server_principal_name=f"user_{i % 40}", session_id=2 + i % 5))
+    df = raw_frame(spark, recs)
+    got = sorted((r.server_principal_name, r.session_id, r.session_start, r.session_end, r.events)
+                 for r in reports.sessions(df).collect())
+    want = []
+    groups = {}
+    for r in recs:
+        groups.setdefault((r["server_principal_name"], r["session_id"]), []).append(r["event_time"])
+    for (name, sid), ts in groups.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 0
+        for t in ts:
+            if t - prev > dt.timedelta(minutes=30):
+                want.append((name, sid, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        want.append((name, sid, start, prev, n))
+    assert got == sorted(want)
+    plan = reports.sessions(df)._jdf.queryExecution().executedPlan().toString()
+    assert "server_principal_name" in plan and "_b" in plan
+    assert "windowspecdefinition(server_instance_name" in plan

@@ -7,8 +7,10 @@ import os
 
 from custodia.operators.archive import AuditArchive
 from custodia.operators.ingest import Quarantine
-from custodia.streaming import audit_stream
-from helpers import T0, raw_frame, raw_record
+from custodia.operators.versioned_store import VersionedStore
+from custodia.schemas import PERSON_CHANGES_SCHEMA, PERSON_KEY, PERSON_SCHEMA
+from custodia.streaming import audit_stream, change_stream
+from helpers import T0, person_frame, person_row, raw_frame, raw_record
 
 
 def _land(spark, landing, name, records):
@@ -85,3 +87,54 @@ def test_hourly_counts_and_bursts_count_copies_once(spark, scratch):
                                        available_now=True).awaitTermination()
     alerts = audit_stream.current_alerts(spark, os.path.join(scratch, "alerts")).collect()
     assert [(a.window_start, a.failures) for a in alerts] == [(T0, 6)]
+
+
+def test_hourly_counts_restart_keeps_counts_exact(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    ck, out = os.path.join(scratch, "ck"), os.path.join(scratch, "hourly")
+    first = [raw_record(event_time=T0 + dt.timedelta(minutes=i), audit_file_offset=i)
+             for i in range(4)]
+
+    def run():
+        stream = audit_stream.read_log_stream(spark, landing, glob="*.parquet", recursive=True)
+        audit_stream.hourly_counts_stream(spark, stream, out, ck,
+                                          available_now=True).awaitTermination()
+        return {(r.window_start, r.database_name): r.events
+                for r in spark.read.parquet(out).collect()}
+
+    _land(spark, landing, "a", first)
+    assert run() == {(T0, "crm"): 4}
+    later = [dict(r, file_name="node-a/object_access_1_202603101800.audit") for r in first]
+    later.append(raw_record(event_time=T0 + dt.timedelta(minutes=30), sequence_number=7))
+    _land(spark, landing, "b", later)
+    assert run() == {(T0, "crm"): 5}
+
+
+def test_change_stream_resumes_without_repeats(spark, scratch):
+    base = os.path.join(scratch, "person")
+    person_frame(spark, [person_row(1, "A"), person_row(2, "B")]).write.parquet(base)
+    store = VersionedStore(spark, os.path.join(scratch, "store"), PERSON_SCHEMA, PERSON_KEY,
+                           base_current=base)
+    feed = os.path.join(scratch, "feed")
+
+    def land(name, rows):
+        spark.createDataFrame(
+            [(cid, key, "UPDATE", fn, "L", None, 0, ts, "crm") for cid, key, fn, ts in rows],
+            PERSON_CHANGES_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, name))
+
+    def run():
+        stream = change_stream.read_change_stream(spark, feed, glob="*.parquet", recursive=True)
+        change_stream.apply_change_stream(
+            spark, stream.select(*PERSON_CHANGES_SCHEMA.fieldNames()), store,
+            os.path.join(scratch, "rejects"), os.path.join(scratch, "ck"),
+            available_now=True).awaitTermination()
+        return {r.business_entity_id: r.first_name for r in store.load().current.collect()}
+
+    land("p1", [(1, 1, "A2", "2026-01-01"), (2, 9, "X", "2026-01-01")])
+    assert run() == {1: "A2", 2: "B"}
+    land("p2", [(3, 1, "A3", "2025-12-01"), (4, 2, "B2", "14 Jan 2026")])
+    assert run() == {1: "A2", 2: "B2"}
+    assert run() == {1: "A2", 2: "B2"}
+    assert store.load().history.count() == 2
+    reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(scratch, "rejects")).collect())
+    assert reasons == ["stale", "unknown_key"]
