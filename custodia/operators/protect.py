@@ -22,11 +22,40 @@ KEY_BYTES = 16
 _KEY_COL = "_cipher_key"
 
 
+# Session setting naming a file that holds the data key (16 raw bytes or 32 hex digits).
+KEY_PATH_SETTING = "spark.custodia.encryption.keyPath"
+
+
 def new_key() -> bytes:
     """A fresh random 16-byte key."""
     return os.urandom(KEY_BYTES)
 
 
+def load_key(spark: SparkSession, path: str) -> bytes:
+    """Read a 16-byte key from ``path`` on any Hadoop file system: raw bytes, or hex text."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(p)
+    try:
+        data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+    finally:
+        stream.close()
+    if len(data) == KEY_BYTES:
+        return data
+    text = data.decode("ascii", errors="strict").strip()
+    key = bytes.fromhex(text)
+    if len(key) != KEY_BYTES:
+        raise ValueError("the key file must hold 16 bytes")
+    return key
+
+
+def session_key(spark: SparkSession) -> bytes | None:
+    """The key named by ``KEY_PATH_SETTING``, or None when the setting is absent."""
+    path = spark.conf.get(KEY_PATH_SETTING, None)
+    return load_key(spark, path) if path else None
+
+
 def key_table(spark: SparkSession, key: bytes) -> DataFrame:
     """The one-row DataFrame that carries ``key`` into a plan."""
     if len(key) != KEY_BYTES:

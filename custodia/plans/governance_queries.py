@@ -233,9 +233,11 @@ def person_encrypt_columns(spark: SparkSession, tables_dir: str,
                            key: bytes | None = None) -> DataFrame:
     """Encrypt the person table's contact columns and write the encrypted table.
 
-    ``key`` is the 16-byte data key; without one a fresh random key is made for the run
-    (callers that must read the data back pass their own key)."""
-    key = key if key is not None else protect.new_key()
+    ``key`` is the 16-byte data key. Without one, the key is read from the file named by the
+    ``spark.custodia.encryption.keyPath`` setting (only the location is in the session
+    configuration); when that is unset too, a fresh random key is made for the run."""
+    if key is None:
+        key = protect.session_key(spark) or protect.new_key()
     person = table(spark, tables_dir, "person")
     out = workspace(spark, "person-encrypted")
     protect.encrypt_columns(person, SENSITIVE_PERSON_COLUMNS, key).write.parquet(out)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import Row
 
 from custodia.operators import governance, principals, protect
+from custodia.plans import governance_queries
 from custodia.schemas import (ASSET_GRANTS_SCHEMA, DATA_ASSETS_SCHEMA, GRANT_ALLOWLIST_SCHEMA,
                               OWNER_REGISTRY_SCHEMA, PRINCIPALS_SCHEMA)
+from conftest import data_dir
 
 # A throwaway key and a second wrong key, made up for the tests.
 KEY = bytes.fromhex("000102030405060708090a0b0c0d0e0f")
@@ -133,3 +136,18 @@ def test_effective_permissions_with_deny_and_public(spark):
         ASSET_GRANTS_SCHEMA)
     got = sorted(tuple(r) for r in principals.effective_permissions(pr, g).collect())
     assert got == [(1, 200, "SELECT"), (2, 200, "SELECT"), (2, 400, "DELETE")]
+
+
+def test_key_from_file_named_by_setting(spark, scratch):
+    path = os.path.join(scratch, "data.key")
+    with open(path, "w") as f:
+        f.write(KEY.hex())
+    assert protect.load_key(spark, path) == KEY
+    spark.conf.set(protect.KEY_PATH_SETTING, path)
+    try:
+        enc = governance_queries.person_encrypt_columns(spark, data_dir("sf0.001"))
+        back = protect.decrypt_columns(enc, ["email_address", "phone"], KEY)
+        person = spark.read.parquet(f"{data_dir('sf0.001')}/person.parquet")
+        assert back.exceptAll(person.select(*back.columns)).count() == 0
+    finally:
+        spark.conf.unset(protect.KEY_PATH_SETTING)
