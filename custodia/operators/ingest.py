@@ -19,11 +19,12 @@ from custodia.operators.archive import AuditArchive, new_load_id, stage_batch
 from custodia.functions.rules import broken_rules
 from custodia.operators.audit import capture_scope, new_records, project_audit
 from custodia.schemas import ARCHIVE_KEY, LOCATION_COLUMNS, RAW_AUDIT_SCHEMA, RAW_COLUMNS
-from custodia.session import path_exists, remove_own_path
+from custodia.session import glob_exists, path_exists, remove_own_path
 
 QUARANTINE_COLUMNS = RAW_COLUMNS + ["rules"]
 QUARANTINE_SCHEMA = StructType(RAW_AUDIT_SCHEMA.fields + [
     StructField("rules", ArrayType(StringType()), True),
+    StructField("segment_day", StringType(), True),
     StructField("load_id", StringType(), True)])
 
 
@@ -36,31 +37,47 @@ class LoadResult:
 
 class Quarantine:
     """Rule-breaking scoped records, kept once per log location however often a load
-    re-reads the same file."""
+    re-reads the same file.
+
+    Stored partitioned by the day of the log segment a record came from, then by load, so a
+    load checks for earlier copies only in the days its own files cover instead of reading
+    everything ever quarantined."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.path)
+
     def read(self) -> DataFrame:
         if path_exists(self.spark, self.path):
-            return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.path).select(
-                *QUARANTINE_COLUMNS)
+            return self._stored().select(*QUARANTINE_COLUMNS)
         return self.spark.createDataFrame([], QUARANTINE_SCHEMA).select(*QUARANTINE_COLUMNS)
 
     def add(self, rows: DataFrame, load_id: str) -> int:
         """Append the records of ``rows`` whose location is not quarantined yet; returns
         how many were added (counted from the written files' footers)."""
-        fresh = rows.select(*QUARANTINE_COLUMNS)
+        fresh = rows.select(*QUARANTINE_COLUMNS).withColumn("segment_day", _segment_day())
         if path_exists(self.spark, self.path):
-            fresh = fresh.join(self.read().select(*LOCATION_COLUMNS).distinct(),
-                               LOCATION_COLUMNS, "left_anti")
-        fresh.withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy(
-            "load_id").parquet(self.path)
-        part = f"{self.path}/load_id={load_id}"
-        if not path_exists(self.spark, part):
+            lo, hi = fresh.agg(F.min("segment_day"), F.max("segment_day")).first()
+            if lo is None:
+                return 0
+            seen = (self._stored().filter(F.col("segment_day").between(lo, hi))
+                    .select(*LOCATION_COLUMNS).distinct())
+            fresh = fresh.join(seen, LOCATION_COLUMNS, "left_anti")
+        (fresh.withColumn("load_id", F.lit(load_id)).write.mode("append")
+         .partitionBy("segment_day", "load_id").parquet(self.path))
+        written = f"{self.path}/segment_day=*/load_id={load_id}"
+        if not glob_exists(self.spark, written):
             return 0
-        return self.spark.read.schema(RAW_AUDIT_SCHEMA).parquet(part).count()
+        return self.spark.read.schema(RAW_AUDIT_SCHEMA).parquet(written).count()
+
+
+def _segment_day() -> F.Column:
+    """The yyyyMMdd day of the log segment a record came from ('none' without a stamp)."""
+    day = F.substring(segment_stamp(F.col("file_name")), 1, 8)
+    return F.when(day != "", day).otherwise(F.lit("none"))
 
 
 def _stage_scoped(log: DataFrame, staging: str) -> DataFrame:

@@ -105,6 +105,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """True when at least one path matches the Hadoop glob ``pattern``."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (staging, old generations)."""
     fs, p = _fs_path(spark, path)
