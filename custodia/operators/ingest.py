@@ -8,11 +8,13 @@ because every key it would add is already archived.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from custodia.functions.segments import segment_stamp
 from custodia.operators.archive import AuditArchive, new_load_id, stage_batch
@@ -33,6 +35,40 @@ class LoadResult:
     load_id: str
     appended: int
     quarantined: int
+    scoped: int = 0
+
+
+LOAD_LOG_SCHEMA = StructType([
+    StructField("load_id", StringType(), False), StructField("kind", StringType(), False),
+    StructField("started_at", TimestampNTZType(), False),
+    StructField("finished_at", TimestampNTZType(), False),
+    StructField("scoped", LongType(), False), StructField("quarantined", LongType(), False),
+    StructField("appended", LongType(), False)])
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+class LoadLog:
+    """One row per finished load (batch load or stream micro-batch): how many scoped records
+    it read, quarantined and appended, and when it ran. For operating the loads: a load that
+    appends nothing on a busy log, or quarantines a lot, shows up here."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def record(self, result: LoadResult, kind: str, started: dt.datetime) -> None:
+        row = [(result.load_id, kind, started, _now(), int(result.scoped),
+                int(result.quarantined), int(result.appended))]
+        self.spark.createDataFrame(row, LOAD_LOG_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        if path_exists(self.spark, self.path):
+            return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path)
+        return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
 
 
 class Quarantine:
@@ -101,23 +137,28 @@ def _append_new(spark: SparkSession, archive: AuditArchive, candidates: DataFram
 
 def ingest_audit_batch(spark: SparkSession, log: DataFrame, archive: AuditArchive,
                        quarantine: Quarantine, staging_root: str,
-                       load_id: str | None = None) -> LoadResult:
+                       load_id: str | None = None, load_log: LoadLog | None = None) -> LoadResult:
     """One whole load of ``log`` (raw records) into ``archive``.
 
     Several batch rows with one new key are all appended; a row whose key is archived is
     dropped even if its other values differ; nothing is de-duplicated. Staging is removed
-    when the load ends.
+    when the load ends; the load is recorded in ``load_log`` when one is given.
     """
     load_id = load_id or new_load_id()
+    started = _now()
     staging = f"{staging_root.rstrip('/')}/{load_id}"
     try:
         staged = _stage_scoped(log, f"{staging}/scoped")
+        scoped = staged.count()
         quarantined = quarantine.add(staged.filter(F.size("rules") > 0), load_id)
         valid = project_audit(staged.filter(F.size("rules") == 0))
         appended = _append_new(spark, archive, valid, staging)
     finally:
         remove_own_path(spark, staging)
-    return LoadResult(load_id, appended, quarantined)
+    result = LoadResult(load_id, appended, quarantined, scoped)
+    if load_log is not None:
+        load_log.record(result, "batch", started)
+    return result
 
 
 def first_file_rows(valid: DataFrame) -> DataFrame:
@@ -137,19 +178,25 @@ def first_file_rows(valid: DataFrame) -> DataFrame:
 
 
 def ingest_audit_files(spark: SparkSession, log: DataFrame, archive: AuditArchive,
-                       quarantine: Quarantine, staging_root: str, load_id: str) -> LoadResult:
+                       quarantine: Quarantine, staging_root: str, load_id: str,
+                       load_log: LoadLog | None = None) -> LoadResult:
     """Load a group of log files as if each file were loaded after the one before it.
 
     A row is appended when its key is neither archived nor carried by an earlier file of
     the group; rows of one file sharing a new key are all appended. Re-running a group
     appends nothing, which makes stream micro-batches safe to replay.
     """
+    started = _now()
     staging = f"{staging_root.rstrip('/')}/{load_id}"
     try:
         staged = _stage_scoped(log, f"{staging}/scoped")
+        scoped = staged.count()
         quarantined = quarantine.add(staged.filter(F.size("rules") > 0), load_id)
         valid = staged.filter(F.size("rules") == 0)
         appended = _append_new(spark, archive, project_audit(first_file_rows(valid)), staging)
     finally:
         remove_own_path(spark, staging)
-    return LoadResult(load_id, appended, quarantined)
+    result = LoadResult(load_id, appended, quarantined, scoped)
+    if load_log is not None:
+        load_log.record(result, "stream", started)
+    return result

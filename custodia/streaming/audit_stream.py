@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from custodia.operators.archive import AuditArchive
 from custodia.operators.audit import capture_scope, event_fingerprint
-from custodia.operators.ingest import Quarantine, ingest_audit_files
+from custodia.operators.ingest import LoadLog, Quarantine, ingest_audit_files
 from custodia.schemas import ARCHIVE_KEY, RAW_AUDIT_SCHEMA
 
 FAILURE_WINDOW = "10 minutes"
@@ -55,13 +55,15 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def ingest_audit_stream(spark: SparkSession, stream: DataFrame, archive: AuditArchive,
                         quarantine: Quarantine, checkpoint: str, interval: str = "30 seconds",
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False,
+                        load_log: LoadLog | None = None) -> StreamingQuery:
     """Start the continuous audit load of ``stream`` into ``archive``; each micro-batch is
-    staged under the checkpoint folder while it is loaded."""
+    staged next to the checkpoint folder while it is loaded, and recorded in ``load_log``
+    when one is given."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         ingest_audit_files(spark, batch, archive, quarantine, f"{checkpoint.rstrip('/')}-staging",
-                           load_id=f"batch-{batch_id}")
+                           load_id=f"batch-{batch_id}", load_log=load_log)
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

@@ -12,7 +12,9 @@ from custodia.operators import audit
 from custodia.operators.archive import AuditArchive
 from custodia.operators.ingest import Quarantine, ingest_audit_batch
 from custodia.schemas import ARCHIVE_COLUMNS, RAW_AUDIT_SCHEMA
+from custodia.plans.load_jobs import audit_load_history
 from custodia.sources.audit_log import read_audit_log, select_segments
+from conftest import data_dir
 from helpers import T0, raw_frame, raw_record
 
 
@@ -168,3 +170,15 @@ def test_reload_is_idempotent_in_any_session_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (first.appended, second.appended) == (10, 0)
+
+
+def test_load_history_records_each_load(spark):
+    d = data_dir("sf0.001")
+    rows = audit_load_history(spark, d).collect()
+    log = spark.read.parquet(f"{d}/audit_records.parquet")
+    scoped = audit.capture_scope(log).count()
+    assert len(rows) == 2 and all(r.kind == "batch" for r in rows)
+    first, second = rows
+    assert first.scoped == second.scoped == scoped
+    assert first.appended > 0 and (second.appended, second.quarantined) == (0, 0)
+    assert first.started_at <= first.finished_at <= second.started_at
