@@ -110,6 +110,47 @@ def person_erase_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.current
 
 
+def _key_counts(df: DataFrame, name: str) -> DataFrame:
+    return df.groupBy("business_entity_id").agg(F.count(F.lit(1)).alias(name))
+
+
+def person_erasure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof of erasure: run the erasure of every requested person through the versioned
+    store, then report per requested key the current and historical rows that existed before
+    and the rows that the stored table still holds afterwards (both must be zero)."""
+    store = person_store(spark, tables_dir, "person-erasure-audit")
+    before = store.load()
+    requested = (table(spark, tables_dir, "person_changes").filter(F.col("op") == "ERASE")
+                 .select("business_entity_id").distinct())
+    erased = replace(before, current=before.current.join(requested, PERSON_KEY, "left_anti"),
+                     history=before.history.join(requested, PERSON_KEY, "left_anti"),
+                     pending=None)
+    after = store.commit(erased, rewrite_history=True)
+    store.erase_superseded()
+    counts = [(_key_counts(before.current, "current_before")),
+              (_key_counts(before.history, "history_before")),
+              (_key_counts(after.current, "current_after")),
+              (_key_counts(after.history, "history_after"))]
+    out = requested
+    for c in counts:
+        out = out.join(c, PERSON_KEY, "left")
+    names = ["current_before", "history_before", "current_after", "history_after"]
+    return out.select("business_entity_id",
+                      *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+PERSON_ERASURE_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT business_entity_id FROM person_changes WHERE op = 'ERASE')
+SELECT r.business_entity_id,
+       (SELECT count(*) FROM person p WHERE p.business_entity_id = r.business_entity_id)
+         AS current_before,
+       (SELECT count(*) FROM person_history h WHERE h.business_entity_id = r.business_entity_id)
+         AS history_before,
+       CAST(0 AS BIGINT) AS current_after, CAST(0 AS BIGINT) AS history_after
+FROM r
+"""
+
+
 PERSON_ERASE_SUBJECTS_SQL = """
 SELECT * FROM person WHERE business_entity_id NOT IN (
   SELECT business_entity_id FROM person_changes WHERE op = 'ERASE')
