@@ -110,14 +110,13 @@ def person_erase_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.current
 
 
-def _key_counts(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("business_entity_id").agg(F.count(F.lit(1)).alias(name))
-
-
 def person_erasure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proof of erasure: run the erasure of every requested person through the versioned
     store, then report per requested key the current and historical rows that existed before
-    and the rows that the stored table still holds afterwards (both must be zero)."""
+    and the rows that the stored table still holds afterwards (both must be zero).
+
+    The four row sets are tagged, restricted to requested keys by a semi-join and counted in
+    one aggregation, so each person table is shuffled once rather than once per count."""
     store = person_store(spark, tables_dir, "person-erasure-audit")
     before = store.load()
     requested = (table(spark, tables_dir, "person_changes").filter(F.col("op") == "ERASE")
@@ -127,16 +126,19 @@ def person_erasure_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                      pending=None)
     after = store.commit(erased, rewrite_history=True)
     store.erase_superseded()
-    counts = [(_key_counts(before.current, "current_before")),
-              (_key_counts(before.history, "history_before")),
-              (_key_counts(after.current, "current_after")),
-              (_key_counts(after.history, "history_after"))]
-    out = requested
-    for c in counts:
-        out = out.join(c, PERSON_KEY, "left")
     names = ["current_before", "history_before", "current_after", "history_after"]
-    return out.select("business_entity_id",
-                      *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+    sources = [before.current, before.history, after.current, after.history]
+    tagged = None
+    for i, df in enumerate(sources):
+        part = df.select("business_entity_id", F.lit(i).alias("_src"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = (tagged.join(requested, PERSON_KEY, "left_semi")
+              .groupBy("business_entity_id")
+              .agg(*[F.count(F.when(F.col("_src") == i, 1)).alias(n)
+                     for i, n in enumerate(names)]))
+    return (requested.join(counts, PERSON_KEY, "left")
+            .select("business_entity_id",
+                    *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names]))
 
 
 PERSON_ERASURE_AUDIT_SQL = """
