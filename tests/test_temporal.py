@@ -183,3 +183,32 @@ def test_month_start_counts_sum_to_valid_versions(spark):
             F.sum("count")).first()[0] or 0
         assert got == want
     assert OPEN.year == 9999
+
+
+def test_erasure_audit_on_built_tables(spark, scratch):
+    """Requested persons end with no stored rows; repeated, row-less and NULL-key requests
+    are each reported once, and persons without a request are not listed."""
+    from custodia.plans.person_writes import person_erase_subjects, person_erasure_audit
+    from custodia.schemas import PERSON_CHANGES_SCHEMA
+
+    t1, t2 = D(2025, 1, 1), D(2025, 6, 1)
+    current = [person_row(1, "A", start=t2), person_row(4, "D")]
+    history = [person_row(1, "A0", end=t1), person_row(1, "A1", start=t1, end=t2),
+               person_row(2, "B0", end=t1), person_row(4, "D0", end=BACKFILL)]
+    changes = [(1, 1, "ERASE", None, None, None, None, "2026-03-01 00:00:00", "crm"),
+               (2, 1, "ERASE", None, None, None, None, "2026-03-02 00:00:00", "crm"),
+               (3, 2, "ERASE", None, None, None, None, "2026-03-01 00:00:00", "web"),
+               (4, 3, "ERASE", None, None, None, None, "2026-03-01 00:00:00", "web"),
+               (5, None, "ERASE", None, None, None, None, "2026-03-01 00:00:00", "web"),
+               (6, 4, "UPDATE", "E", None, None, None, "2026-03-01 00:00:00", "crm"),
+               (7, 4, None, None, None, None, None, None, None)]
+    person_frame(spark, current).write.parquet(os.path.join(scratch, "person.parquet"))
+    person_frame(spark, history).write.parquet(os.path.join(scratch, "person_history.parquet"))
+    spark.createDataFrame(changes, PERSON_CHANGES_SCHEMA).write.parquet(
+        os.path.join(scratch, "person_changes.parquet"))
+
+    got = sorted((tuple(r) for r in person_erasure_audit(spark, scratch).collect()),
+                 key=lambda r: (r[0] is None, r[0] or 0))
+    assert got == [(1, 1, 2, 0, 0), (2, 0, 1, 0, 0), (3, 0, 0, 0, 0), (None, 0, 0, 0, 0)]
+    kept = person_erase_subjects(spark, scratch)
+    assert [r.business_entity_id for r in kept.collect()] == [4]
