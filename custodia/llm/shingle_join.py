@@ -177,8 +177,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     listed = (signed.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
               .select("doc_id", "n_shingles", F.explode("keys").alias("key")))
     # Lists of one set are dropped at once; what stays is small.
-    lists = listed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub != last")
-    lists = scratch.write(listed.join(lists.select("key", "hub"), "key").distinct(), "lists")
+    whole = Window.partitionBy("key")
+    lists = scratch.write(listed.withColumn("hub", F.min("doc_id").over(whole)).withColumn("last", F.max("doc_id").over(whole))
+                          .where("hub != last").drop("last"), "lists")
 
     near = Window.partitionBy("doc_id").orderBy(F.desc("shared"), "hub")
     first = (lists.where("hub != doc_id").groupBy("doc_id", "hub").agg(F.count("*").alias("shared"))
