@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,3 +60,25 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         state = now
     return (links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
             .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect the same nodes as the matrix ``linked`` (rows by columns) does.
+
+    Nodes are numbered rows first, then columns. Each linked node but the first of its group comes
+    back once, with the group's first node.
+    """
+    rows, columns = linked.shape
+    over, under = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    part = linked[np.ix_(over, under)]
+    if not part.size:
+        return over, over
+    a, b = over.copy(), np.full(len(under), rows + columns)
+    while True:
+        b = np.minimum(b, np.where(part, a[:, None], rows + columns).min(axis=0))
+        low = np.minimum(a, np.where(part, b, rows + columns).min(axis=1))
+        if (low == a).all():
+            break
+        a = low
+    node, first = np.concatenate((over, rows + under)), np.concatenate((a, b))
+    return node[node != first], first[node != first]

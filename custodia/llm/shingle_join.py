@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from custodia.llm.groups import Scratch, components
+from custodia.llm.groups import Scratch, components, spanning_links
 from custodia.llm.words import mix, shingle_sets
 
 LIST_COST = 4      # scanning one list entry costs as much as writing this many subsets
@@ -37,6 +37,8 @@ SIZE_STEP = 1.4    # heavy sets of sizes within this factor are cut into as many
 SPARE_BLOCKS = 2   # so many blocks may be empty without losing a pair
 HUBS = 3           # members that each set is compared with before any other pair
 HASH_BYTES = 5     # of each shingle's hash, kept for the verification
+CHUNK = 256        # sets that one side of a verification task holds
+COLUMNS = 1 << 14  # shingles that such a task compares at once
 
 
 def needed_overlap(a: int, b: int, percent: int) -> int:
@@ -153,6 +155,51 @@ def _verify(percent: int):
     return run
 
 
+def _chunk_pairs(member: DataFrame) -> DataFrame:
+    """Deal ``doc_id, label, family`` out to pairs of chunks ``i, j`` of each family: chunks of the
+    members outside its largest group (``outer``) by chunks of all its members."""
+    groups = member.groupBy("family", "label").agg(F.count("*").alias("n"))
+    plan = groups.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("total"),
+                                        (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    dealt = (member.join(plan, "family")
+             .withColumn("down", F.ceil(F.col("others") / CHUNK)).withColumn("across", F.ceil(F.col("total") / CHUNK)))
+    outer = dealt.where("label != main").select(
+        "doc_id", "label", "family", F.lit(True).alias("outer"), F.expr("pmod(xxhash64(doc_id), down)").alias("i"),
+        F.explode(F.expr("sequence(0L, across - 1)")).alias("j"))
+    inner = dealt.select(
+        "doc_id", "label", "family", F.lit(False).alias("outer"), F.explode(F.expr("sequence(0L, down - 1)")).alias("i"),
+        F.expr("pmod(xxhash64(doc_id), across)").alias("j"))
+    return outer.unionByName(inner)
+
+
+def _cross_links(percent: int):
+    """Links between differently labelled sets of two chunks, as a spanning forest ``a, b``."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, labels = table["doc_id"], table["label"].to_numpy()
+        outer = table["outer"].to_numpy(zero_copy_only=False)
+        sets = [_unpack(x) for x in table["shingles"].to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sets)), sizes)
+        seen = times[column] > 1  # a shingle that only one set has is in no intersection
+        row, (_, column) = row[seen], np.unique(column[seen], return_inverse=True)
+        both = np.zeros((len(left), len(right)), dtype=np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            a, b = np.searchsorted(column, (low, low + COLUMNS))
+            has = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+            has[row[a:b], column[a:b] - low] = 1
+            both += has[left] @ has[right].T
+        linked = 100 * both >= percent * (sizes[left, None] + sizes[right] - both)
+        linked &= labels[left, None] != labels[right]
+        a, b = spanning_links(linked)
+        at = np.concatenate((left, right))
+        return pa.table({"a": ids.take(pa.array(at[a])), "b": ids.take(pa.array(at[b]))})
+    return run
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``, other
     columns are ignored).
@@ -196,20 +243,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     tried = verified(first, "first-pairs")
     grouped = components(tried.where("linked").select("a", "b"), scratch)
-    # Lists that still hold several groups: every member outside the list's largest group meets
-    # the members of other groups.
+    # Lists that still hold several groups: their members are gathered in families, and in each
+    # family the members outside its largest group meet all others, chunk by chunk.
     member = lists.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("label"))
-    parts = member.groupBy("key", "label").agg(F.count("*").alias("n"))
-    mixed = (parts.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
-             .where("labels > 1"))
-    member = scratch.write(member.join(mixed.select("key", "main"), "key"), "open-lists")
-    left, right = member.where("label != main").alias("l"), member.alias("r")
-    rest = (left.join(right, F.expr(f"""l.key = r.key AND l.label != r.label
-                AND 100 * least(l.n_shingles, r.n_shingles) >= {percent} * greatest(l.n_shingles, r.n_shingles)"""))
-            .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
-            .join(tried.select("a", "b"), ["a", "b"], "left_anti"))
-    links = tried.unionByName(verified(rest, "other-pairs")).where("linked").select("a", "b")
+        "key", "hub", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+    mixed = member.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    member = scratch.write(member.join(mixed.select("key"), "key", "left_semi").drop("key").distinct(), "open-lists")
+    family = components(member.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), scratch).select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    member = scratch.write(member.select("doc_id", "label").distinct().join(family, "doc_id"), "families")
+    rest = _chunk_pairs(member).join(sets, "doc_id").groupBy("family", "i", "j").applyInArrow(
+        _cross_links(percent), f"a {id_type}, b {id_type}")
+    links = tried.where("linked").select("a", "b").unionByName(rest)
     grouped = scratch.write(components(links, scratch), "components")
     scratch.drop(lists, sets, member)
 

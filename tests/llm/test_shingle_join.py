@@ -52,6 +52,20 @@ def test_groups_equal_brute_force(spark, width, percent):
     assert got == plain_groups(rows, width, percent)
 
 
+def test_copies_near_the_threshold_are_not_lost(spark, monkeypatch):
+    monkeypatch.setattr(sj, "CHUNK", 7)
+    rng, rows = random.Random(5), []
+    base = [f"w{i}" for i in range(120)]
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(120), 2):
+            words[at] = f"edit{rng.randrange(6)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in sj.similar_groups(docs, 3, 90).collect()}
+    assert got == plain_groups(rows, 3, 90)
+
+
 def test_empty_table(spark):
     assert sj.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
