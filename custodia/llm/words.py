@@ -18,7 +18,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _PLACES = tuple(np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -28,6 +28,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Everything in ASCII but letters; bytes of other characters count as letters.
+NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+
+
 def _byte_values() -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
     values[65:91] = values[97:123]
@@ -59,9 +63,10 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at - at[0], raw[at[0]:at[-1]]
 
 
-def word_spans(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def word_spans(texts: pa.Array, breaks: np.ndarray = SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For slices of whole texts: the slice's first row, its bytes, the start and end of each
-    word in them, and where each row's words begin (one entry more than the slice has rows)."""
+    word in them, and where each row's words begin (one entry more than the slice has rows). ``breaks`` marks the bytes
+    that no word contains."""
     at, raw = _buffers(texts)
     first = 0
     while first < len(at) - 1:
@@ -69,7 +74,7 @@ def word_spans(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
         edges = at[first:last + 1] - at[first]
         data = raw[at[first]:at[last]]
         inside = np.zeros(len(data) + 1, dtype=bool)
-        inside[:-1] = ~_SPACE[data]
+        inside[:-1] = ~breaks[data]
         begins, ends = inside[:-1].copy(), inside[:-1].copy()
         begins[1:] &= ~inside[:-2]
         ends &= ~inside[1:]
