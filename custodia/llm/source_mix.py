@@ -113,6 +113,17 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights=WEIGHTS, share=SHARE,
     return lines, pieces
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the mix uses, with all their columns: a document comes once for each pass in
+    which the mix takes more than half of its words, whole. Rows with equal ids count as one."""
+    lines, pieces = mix_sources(docs, Scratch(docs.sparkSession, "source-mix"))
+    used = pieces.groupBy("place", "line_start", "pass").agg(F.sum("words").alias("taken"))
+    doc = "doc" + "_" * max(map(len, docs.columns))
+    times = (lines.where("size > 0").join(used, ["place", "line_start"]).where("2 * taken > size")
+             .select(F.col("doc_id").alias(doc), "pass").distinct())
+    return docs.join(times, docs["doc_id"] == times[doc]).select(*[docs[c] for c in docs.columns])
+
+
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document the mix takes."""
     lines, pieces = mix_sources(spark.read.parquet(f"{tables}/documents.parquet"), Scratch(spark, "source-mix"))

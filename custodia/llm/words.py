@@ -32,13 +32,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
-    values[65:91] = values[97:123]
-    return values
-
-
-_VALUES = _byte_values()
+EXACT = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))  # a number for each byte
+FOLDED = EXACT.copy()  # the same for A-Z and a-z
+FOLDED[65:91] = EXACT[97:123]
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -63,16 +59,21 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at - at[0], raw[at[0]:at[-1]]
 
 
-def word_spans(texts: pa.Array, breaks: np.ndarray = SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of whole texts: the slice's first row, its bytes, the start and end of each
-    word in them, and where each row's words begin (one entry more than the slice has rows). ``breaks`` marks the bytes
-    that no word contains."""
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Slices of whole texts: the slice's first row, the offsets of its rows, and its bytes."""
     at, raw = _buffers(texts)
     first = 0
     while first < len(at) - 1:
         last = max(first + 1, int(np.searchsorted(at, at[first] + SLICE_BYTES, "right")) - 1)
-        edges = at[first:last + 1] - at[first]
-        data = raw[at[first]:at[last]]
+        yield first, at[first:last + 1] - at[first], raw[at[first]:at[last]]
+        first = last
+
+
+def word_spans(texts: pa.Array, breaks: np.ndarray = SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of whole texts: the slice's first row, its bytes, the start and end of each
+    word in them, and where each row's words begin (one entry more than the slice has rows). ``breaks`` marks the bytes
+    that no word contains."""
+    for first, edges, data in text_slices(texts):
         inside = np.zeros(len(data) + 1, dtype=bool)
         inside[:-1] = ~breaks[data]
         begins, ends = inside[:-1].copy(), inside[:-1].copy()
@@ -83,14 +84,23 @@ def word_spans(texts: pa.Array, breaks: np.ndarray = SPACE) -> Iterator[tuple[in
         ends[edges[1:][filled] - 1] = inside[edges[1:][filled] - 1]
         starts = np.flatnonzero(begins)
         yield first, data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, edges)
-        first = last
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``data``, the same wherever the span lies."""
+def running_hash(data: np.ndarray, values: np.ndarray = FOLDED) -> np.ndarray:
+    """Sums over the first bytes of ``data`` from which ``hash_between`` hashes any span."""
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * _power_table(_MULTIPLIER, len(data)), out=total[1:])
-    return mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+    np.cumsum(values[data] * _power_table(_MULTIPLIER, len(data)), out=total[1:])
+    return total
+
+
+def hash_between(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span, the same wherever the span lies."""
+    return mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(total))[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans of ``data`` without regard to the case of A-Z."""
+    return hash_between(running_hash(data), starts, ends)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
