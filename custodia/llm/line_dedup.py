@@ -1,13 +1,14 @@
 """Removal of repeated and nearly repeated lines across a corpus, in DataFrame operations only.
 
-A line is a set of words. It goes when an earlier line (by ``doc_id``, then line number) has a
-Jaccard similarity of at least ``percent`` / 100 with it. The join is exact: each line's words are
-ordered from rare to common, two lines that similar share a word in their rare prefixes, and the
-words' positions and the lines' sizes rule out most other pairs before the texts are compared.
+A line is the set of its five-word sequences; a shorter line is one sequence. It goes when an earlier
+line (by ``doc_id``, then line number) has a Jaccard similarity of at least ``percent`` / 100 with it.
+The join is exact: each line's sequences are ordered from rare to common, two lines that similar
+share one of their rarest, and its place and the lines' sizes rule out most other pairs before the
+lines are compared.
 
 Equal lines are reduced to their first one by a partial minimum. A line that very many lines
 resemble is not paired with all of them: candidates are tried in growing steps, the earliest lines
-of a prefix word first, and a line that has found its match takes no part in later steps.
+of a list first, and a line that has found its match takes no part in later steps.
 """
 
 from __future__ import annotations
@@ -18,11 +19,32 @@ from pyspark.sql.window import Window
 
 from custodia.llm.groups import Scratch
 
+WIDTH = 5                  # words of a sequence
 BUCKETS = 1 << 18          # of word hashes, whose counts say how rare a word is
-STEPS = (0, 2, 16, 128)    # places in a prefix word's list at which each step of the search starts
+MARKS = 1 << 21            # bits of a filter on document ids
+STEPS = (0, 2, 16, 128)    # places in a list at which each step of the search starts
 SPACES = "\t\x0b\x0c\r"    # white space inside a line, besides the space
 
-WORDS = f"filter(split(translate(%s, '{SPACES}', '    '), ' '), w -> w != '')"
+WORDS = f"filter(split(translate(x, '{SPACES}', '    '), ' '), w -> w != '')"
+NEXT = ", ".join(f"words[i + {k}]" for k in range(1, WIDTH))
+
+
+def with_one(docs: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``docs`` with the columns of a table of one row, whose size must be bounded."""
+    return docs.withColumn("one", F.lit(1)).join(F.broadcast(one_row.withColumn("one", F.lit(1))), "one").drop("one")
+
+
+def likely_in(docs: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` may be in ``ids`` (never missing one that is), or the others.
+
+    A bitmap of fixed size decides, so the texts of most other documents need no shuffle.
+    """
+    at = f"(xxhash64(doc_id) & {MARKS - 1})"
+    words = ids.groupBy(F.expr(f"{at} div 64").alias("id")).agg(F.bit_or(F.expr(f"shiftleft(1L, int({at} % 64))")).alias("bits"))
+    marks = (docs.sparkSession.range(MARKS // 64).join(words, "id", "left")
+             .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("all"))
+             .select(F.col("all.bits").alias("marks")))
+    return with_one(docs, marks).where(f"getbit(marks[int({at} div 64)], int({at} % 64)) = {int(inside)}").drop("marks")
 
 
 def word_rarity(docs: DataFrame) -> DataFrame:
@@ -37,32 +59,47 @@ def word_rarity(docs: DataFrame) -> DataFrame:
         F.col("all.level").alias("rarity"))
 
 
+def sequences(word_hashes: str, low_bits: int) -> str:
+    """The distinct word sequences of a line as hashes. Bits above ``low_bits`` are those of the rarest
+    word, so sorting puts rare sequences first."""
+    high = f"shiftleft(shiftright(least(x, {NEXT}), {low_bits}), {low_bits}) | " if low_bits < 64 else ""
+    mask = f" & {(1 << low_bits) - 1}" if low_bits < 64 else ""
+    short = f"array(aggregate(words, bigint(size(words)), (a, x) -> xxhash64(a, x)){mask})"
+    long = f"array_distinct(transform(slice(words, 1, greatest(size(words) - {WIDTH - 1}, 0)), (x, i) -> {high}(xxhash64(x, {NEXT}){mask})))"
+    return f"CASE WHEN size(words) < {WIDTH} THEN {short} ELSE {long} END".replace("words", word_hashes)
+
+
 def line_prefixes(docs: DataFrame, percent: int) -> DataFrame:
     """``doc_id, line, size, print, prefix`` of every line that has words: its number from 0, how many
-    different words it has, a hash of these, and the rarest ones, of which similar lines share one."""
-    ordered = (f"sort_array(transform(array_distinct(transform({WORDS % 'x'}, w -> xxhash64(w))), "
-               f"h -> shiftleft(bigint(rarity[int(h & {BUCKETS - 1})]), 48) | (h & {(1 << 48) - 1})))")
-    lines = (docs.withColumn("one", F.lit(1)).join(F.broadcast(word_rarity(docs).withColumn("one", F.lit(1))), "one")
-             .select("doc_id", F.posexplode(F.expr(f"transform(split(text, '\\n'), x -> {ordered})")).alias("line", "words"))
-             .withColumn("size", F.size("words")).where("size > 0"))
-    return lines.select("doc_id", "line", "size", F.struct(F.xxhash64("words"), F.hash("words")).alias("print"),
-                        F.expr(f"slice(words, 1, size - ({percent} * size + 99) div 100 + 1)").alias("prefix"))
+    different sequences it has, a hash of these, and the rarest ones, of which similar lines share one."""
+    hashed = (f"transform(transform({WORDS}, w -> xxhash64(w)), "
+              f"h -> shiftleft(bigint(rarity[int(h & {BUCKETS - 1})]), 48) | (h & {(1 << 48) - 1}))")
+    lines = (with_one(docs, word_rarity(docs))
+             .select("doc_id", F.posexplode(F.expr(f"transform(split(text, '\\n'), x -> {hashed})")).alias("line", "words"))
+             .where("size(words) > 0").select("doc_id", "line", F.expr(f"sort_array({sequences('words', 48)})").alias("all"))
+             .withColumn("size", F.size("all")))
+    return lines.select("doc_id", "line", "size", F.struct(F.xxhash64("all"), F.hash("all")).alias("print"),
+                        F.expr(f"slice(all, 1, size - ({percent} * size + 99) div 100 + 1)").alias("prefix"))
 
 
 def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = None) -> DataFrame:
     """``doc_id, line`` of every line with words that no earlier line resembles."""
     scratch = scratch or Scratch(docs.sparkSession, "line-dedup")
     docs = docs.select("doc_id", "text")
-    first = scratch.write(line_prefixes(docs, percent).groupBy("print").agg(
-        F.min(F.struct("doc_id", "line", "size", "prefix")).alias("x")).select("x.*"), "distinct-lines")
-
+    first = line_prefixes(docs, percent).groupBy("print").agg(
+        F.min(F.struct("doc_id", "line", "size", "prefix")).alias("x")).select("x.*")
     listed = first.select("doc_id", "line", "size", F.posexplode("prefix").alias("at", "word"))
     order = Window.partitionBy("word").orderBy("doc_id", "line")
-    listed = scratch.write(listed.withColumn("place", F.row_number().over(order) - 1)
-                           .withColumn("next", F.lead("line").over(order)).where("place > 0 OR next IS NOT NULL").drop("next"),
-                           "lists")
-    texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    texts = scratch.write(texts.join(listed.select("doc_id", "line").distinct(), ["doc_id", "line"], "left_semi"), "texts")
+    # Lists of one line go, but for each line's first entry, which stands for the line itself.
+    listed = (listed.withColumn("place", F.row_number().over(order) - 1).withColumn("more", F.lead("line").over(order).isNotNull())
+              .withColumn("open", F.expr("place > 0 OR more")).where("open OR at = 0").drop("more"))
+    entries = scratch.write(listed, "lists")
+    first, listed = entries.where("at = 0").select("doc_id", "line"), entries.where("open").drop("open")
+    wanted = scratch.write(listed.select("doc_id", "line").distinct(), "candidates")
+    texts = (likely_in(docs, wanted).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "x"))
+             .join(wanted, ["doc_id", "line"], "left_semi")
+             .select("doc_id", "line", F.expr(f"transform({WORDS}, w -> xxhash64(w))").alias("words")))
+    texts = scratch.write(texts.select("doc_id", "line", F.expr(sequences("words", 64)).alias("words")), "texts")
 
     going, still = None, listed
     for low, high in zip(STEPS, [*STEPS[1:], None], strict=True):
@@ -74,15 +111,13 @@ def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = Non
         for s in "ab":
             pairs = pairs.join(texts.select(*[F.col(c).alias(f"{c}_{s}") for c in texts.columns]),
                                [f"doc_id_{s}", f"line_{s}"])
-        for s in "ab":
-            pairs = pairs.withColumn(f"words_{s}", F.array_distinct(F.expr(WORDS % f"words_{s}")))
         both = F.size(F.array_intersect("words_a", "words_b"))
         found = scratch.write(pairs.where((100 + percent) * both >= percent * (F.size("words_a") + F.size("words_b")))
                               .select(F.col("doc_id_b").alias("doc_id"), F.col("line_b").alias("line")).distinct(), "similar")
         going = found if going is None else going.unionByName(found)
         if high is not None:
             still = still.where(F.col("place") > high).join(going, ["doc_id", "line"], "left_anti")
-    return first.select("doc_id", "line").join(going, ["doc_id", "line"], "left_anti")
+    return first.join(going, ["doc_id", "line"], "left_anti")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

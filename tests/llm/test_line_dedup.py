@@ -11,7 +11,8 @@ def plain(rows, percent):
             continue
         kept = []
         for line in text.split("\n"):
-            words = set(line.replace("\t", " ").split(" ")) - {""}
+            words = line.replace("\t", " ").split()
+            words = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
             if not words or not any(100 * len(words & s) >= percent * len(words | s) for s in seen):
                 kept.append(line)
             if words:
