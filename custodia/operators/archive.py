@@ -121,25 +121,27 @@ def compact_table(df: DataFrame, path: str, codec: str = "zstd",
 
 
 def cluster_table(df: DataFrame, path: str, cols: Sequence[str] = tuple(ARCHIVE_KEY),
-                  max_records_per_file: int = 2_000_000) -> DataFrame:
+                  files: int | None = None) -> DataFrame:
     """Rewrite rows in ``cols`` order into files with disjoint key ranges, so that range reads
     skip files, and return the rows with their 1-based ``position`` in that order.
 
-    Range partitioning sends equal keys to one writer, so file ranges cannot overlap.
+    Range partitioning sends equal keys to one writer, and a writer makes one file, so file
+    ranges cannot overlap. ``files`` is about how many there will be; left out, their number
+    follows the session's shuffle partitions.
     Positions are computed from the written files: per-file counts (one row per file) give
     each file's offset, and a row's rank within its own file completes the position, so no
     step ever orders the whole table in one task.
     """
     cols = list(cols)
     (df.select(*ARCHIVE_COLUMNS)
-     .repartitionByRange(*cols)
+     .repartitionByRange(*([files] if files else []), *cols)
      .sortWithinPartitions(*cols)
      .write.mode("errorifexists")
-     .option("maxRecordsPerFile", max_records_per_file)
+     .option("maxRecordsPerFile", 0)
      .parquet(path))
     written = (df.sparkSession.read.schema(ARCHIVE_SCHEMA).parquet(path)
                .withColumn("_file", F.col("_metadata.file_path")))
-    first_key = F.struct(*[F.min(c).alias(c) for c in cols])
+    first_key = F.min(F.struct(*cols))
     files = written.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"), first_key.alias("_k"))
     # One row per written file: ordering this small table in one task is cheap.
     offsets = files.withColumn(

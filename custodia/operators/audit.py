@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.functions.fingerprint import content_fingerprint
-from custodia.functions.rules import breaks_any_rule, broken_rules, archive_rules
+from custodia.functions.rules import archive_rules, breaks_any_rule, broken_rules
 from custodia.schemas import (ARCHIVE_COLUMNS, ARCHIVE_KEY, ARCHIVE_SCHEMA, EVENT_COLUMNS,
                               RAW_COLUMNS)
 
@@ -53,12 +53,8 @@ def with_rule_breaks(log: DataFrame, name: str = "rules") -> DataFrame:
 
 def rule_violations(log: DataFrame) -> DataFrame:
     """One row per (record location, broken rule); a record breaking two rules gives two."""
-    parts = [log.filter(pred).select("file_name", "audit_file_offset", F.lit(rule).alias("rule"))
-             for rule, pred in archive_rules()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return (log.select("file_name", "audit_file_offset", F.explode(broken_rules()).alias("rule"))
+            .distinct())
 
 
 def split_valid(scoped: DataFrame) -> tuple[DataFrame, DataFrame]:

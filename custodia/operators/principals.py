@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from custodia.session import checkpoint_root, materialize
 
-# Edge lists up to this many rows are broadcast to the closure joins.
-BROADCAST_EDGE_LIMIT = 2_000_000
 # Rounds between writes of the closure found so far, which cut the plan's lineage.
 CHECKPOINT_EVERY = 8
 
@@ -29,43 +27,31 @@ def membership_edges(principals: DataFrame) -> DataFrame:
     return edges.join(ids, "role_id", "left_semi").select("principal_id", "role_id")
 
 
-def _maybe_broadcast(df: DataFrame, limit: int, rows: int | None = None) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows (counted unless ``rows`` is known)."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= limit else df
-
-
-def role_closure(principals: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def role_closure(principals: DataFrame) -> DataFrame:
     """(principal_id, role_id, depth): every role reachable through one or more membership
     edges, with the fewest edges. A principal that reaches itself through a cycle is listed.
 
     Breadth-first: each round joins only the pairs found in the round before to the edges
     and keeps the pairs not reached yet, so a pair is found first at its shortest depth. The
-    new pairs are persisted for the size test and the next round. The counts give the exact
-    size of the edge list and of the pairs found so far, so each is broadcast only while it
-    is below ``BROADCAST_EDGE_LIMIT`` rows and shuffled otherwise. Lineage is cut by writing
+    new pairs are persisted for the next round. Lineage is cut by writing
     the pairs found so far to the shared checkpoint folder every ``CHECKPOINT_EVERY`` rounds
     and at the end.
     """
     checkpoint_root(principals.sparkSession)
     edges = membership_edges(principals).persist()
-    n_edges = edges.count()
-    step = _maybe_broadcast(edges.withColumnRenamed("principal_id", "_via"),
-                            BROADCAST_EDGE_LIMIT, n_edges)
+    step = edges.withColumnRenamed("principal_id", "_via")
     frontier = edges.withColumn("depth", F.lit(1))
-    reached, n_reached, n_new = frontier, n_edges, n_edges
+    reached, n_new = frontier, edges.count()
     held = [edges]
     depth = 1
-    while n_new > 0 and (max_rounds is None or depth < max_rounds):
-        seen = _maybe_broadcast(reached.select("principal_id", "role_id"),
-                                BROADCAST_EDGE_LIMIT, n_reached)
+    while n_new > 0:
+        seen = reached.select("principal_id", "role_id")
         nxt = (frontier.select("principal_id", F.col("role_id").alias("_via"))
                .join(step, "_via").select("principal_id", "role_id").distinct())
         frontier = (nxt.join(seen, ["principal_id", "role_id"], "left_anti")
                     .withColumn("depth", F.lit(depth + 1)).persist())
         held.append(frontier)
         n_new = frontier.count()
-        n_reached += n_new
         reached = reached.unionByName(frontier)
         depth += 1
         if depth % CHECKPOINT_EVERY == 0:
@@ -103,15 +89,12 @@ def effective_permissions(principals: DataFrame, grants: DataFrame,
              .unionByName(via_roles.join(logins.select("principal_id"), "principal_id",
                                          "left_semi"))
              .distinct())
-    # Every login holds the public name, so that key is as hot as the directory is large;
-    # the name table is bounded by the directory, so it is broadcast and the grants stream
-    # past it without a shuffle.
-    names = _maybe_broadcast(names, BROADCAST_EDGE_LIMIT)
-    whole = grants.filter(F.col("column_name").isNull())
-    matched = whole.join(names, whole["grantee"] == names["name"]).select(
-        "principal_id", "asset_id", "permission", "state")
-    allowed = matched.filter(F.col("state").isin("GRANT", "GRANT_WITH_GRANT_OPTION")).select(
-        "principal_id", "asset_id", "permission").distinct()
-    denied = matched.filter(F.col("state") == "DENY").select(
-        "principal_id", "asset_id", "permission").distinct()
-    return allowed.join(denied, ["principal_id", "asset_id", "permission"], "left_anti")
+    # Every login holds the public name: repeated grants go first, and the join on that hot name is
+    # split by adaptive execution.
+    whole = (grants.filter(F.col("column_name").isNull())
+             .select("asset_id", "permission", "grantee", "state").distinct())
+    matched = whole.join(names, whole["grantee"] == names["name"])
+    granted = F.col("state").isin("GRANT", "GRANT_WITH_GRANT_OPTION")
+    return (matched.groupBy("principal_id", "asset_id", "permission")
+            .agg(F.max(granted).alias("_granted"), F.max(F.col("state") == "DENY").alias("_denied"))
+            .filter("_granted AND NOT _denied").drop("_granted", "_denied"))

@@ -235,9 +235,12 @@ def person_encrypt_columns(spark: SparkSession, tables_dir: str,
 
     ``key`` is the 16-byte data key. Without one, the key is read from the file named by the
     ``spark.custodia.encryption.keyPath`` setting (only the location is in the session
-    configuration); when that is unset too, a fresh random key is made for the run."""
+    configuration). When that is unset too, nothing is written: text encrypted under a key that
+    nobody keeps would be lost."""
     if key is None:
-        key = protect.session_key(spark) or protect.new_key()
+        key = protect.session_key(spark)
+    if key is None:
+        raise ValueError("no encryption key: pass one or set spark.custodia.encryption.keyPath")
     person = table(spark, tables_dir, "person")
     out = workspace(spark, "person-encrypted")
     protect.encrypt_columns(person, SENSITIVE_PERSON_COLUMNS, key).write.parquet(out)

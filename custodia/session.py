@@ -105,6 +105,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def glob_exists(spark: SparkSession, pattern: str) -> bool:
     """True when at least one path matches the Hadoop glob ``pattern``."""
     fs, p = _fs_path(spark, pattern)

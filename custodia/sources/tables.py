@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custodia.schemas import TABLE_SCHEMAS
+from custodia.session import is_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,3 +20,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern from which the stored table ``name`` can be streamed: the table's
+    own folder, or, for a table that is one file, the folder around it and the file's name."""
+    path = table_path(tables_dir, name)
+    return (path, "*") if is_folder(spark, path) else (tables_dir, path.rsplit("/", 1)[-1])

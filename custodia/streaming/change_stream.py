@@ -1,18 +1,22 @@
 """The person edit feed applied as a stream.
 
 Each micro-batch merges its edits in change-id order into the versioned store and commits a
-new generation that records the batch id. A batch replayed after a failure finds its id
-already committed and is skipped, so no edit is applied or quarantined twice.
+new generation that records the stream's and the batch's id. A batch replayed after a failure
+finds its ids already committed and is skipped, or writes its rejects anew if it had not been
+committed, so no edit is applied or quarantined twice.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from custodia.operators.changes import merge_changes
 from custodia.operators.versioned_store import VersionedStore
 from custodia.schemas import PERSON_CHANGES_SCHEMA
+from custodia.session import read_text
 
 
 def read_change_stream(spark: SparkSession, landing_dir: str, glob: str = "*",
@@ -36,12 +40,15 @@ def apply_change_stream(spark: SparkSession, stream: DataFrame, store: Versioned
     ``rejects_path`` with their reason."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if int(store.state().get("stream_batch", -1)) >= batch_id:
+        # Batch numbers start again when a checkpoint is lost; the id in its metadata is new then.
+        run = json.loads(read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+        state = store.state()
+        if state.get("stream") == run and int(state.get("stream_batch", -1)) >= batch_id:
             return
         vt = store.load()
         new, rejects = merge_changes(vt, batch, order="arrival")
-        rejects.write.mode("append").parquet(f"{rejects_path}/batch={batch_id}")
-        store.commit(new, meta={"stream_batch": batch_id})
+        rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={run}-{batch_id}")
+        store.commit(new, meta={"stream": run, "stream_batch": batch_id})
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:

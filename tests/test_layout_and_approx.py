@@ -39,7 +39,7 @@ def test_cluster_files_have_disjoint_key_ranges(spark, scratch):
     d = data_dir("sf0.01")
     archive = spark.read.parquet(f"{d}/audit_archive.parquet").repartition(5)
     out = os.path.join(scratch, "cluster")
-    rows = cluster_table(archive, out, max_records_per_file=700)
+    rows = cluster_table(archive, out, files=6)
     got = rows.orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, archive.count() + 1))
     keys = [(r.event_time, r.sequence_number) for r in got]
@@ -57,6 +57,18 @@ def test_cluster_files_have_disjoint_key_ranges(spark, scratch):
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_cluster_positions_with_many_sequence_numbers(spark, scratch):
+    """Made-up keys: few event times, each with sequence numbers spread over several files."""
+    archive = spark.read.parquet(f"{data_dir('sf0.001')}/audit_archive.parquet").limit(1).select(*ARCHIVE_COLUMNS)
+    keys = spark.range(600).selectExpr("timestamp_ntz'2026-03-01' + make_interval(0, 0, 0, 0, 0, id div 200) AS t",
+                                       "int(id * 7 % 200) AS s")
+    made = archive.crossJoin(keys).withColumn("event_time", F.col("t")).withColumn("sequence_number", F.col("s"))
+    got = cluster_table(made, os.path.join(scratch, "keys"), files=5).orderBy("position").collect()
+    found = [(r.event_time, r.sequence_number) for r in got]
+    assert found == sorted(found) and [r.position for r in got] == list(range(1, 601))
+    assert len(_files(os.path.join(scratch, "keys"))) > 2
+
+
 def test_approximate_summaries_within_tolerance(spark):
     d = data_dir("sf0.01")
     log = spark.read.parquet(f"{d}/audit_records.parquet")

@@ -138,6 +138,11 @@ def test_effective_permissions_with_deny_and_public(spark):
     assert got == [(1, 200, "SELECT"), (2, 200, "SELECT"), (2, 400, "DELETE")]
 
 
+def test_encryption_needs_a_key(spark):
+    with pytest.raises(ValueError, match="no encryption key"):
+        governance_queries.person_encrypt_columns(spark, data_dir("sf0.001"))
+
+
 def test_key_from_file_named_by_setting(spark, scratch):
     path = os.path.join(scratch, "data.key")
     with open(path, "w") as f:

@@ -8,8 +8,10 @@ import os
 from custodia.operators.archive import AuditArchive
 from custodia.operators.ingest import Quarantine
 from custodia.operators.versioned_store import VersionedStore
+from custodia.plans import load_jobs
 from custodia.schemas import PERSON_CHANGES_SCHEMA, PERSON_KEY, PERSON_SCHEMA
 from custodia.streaming import audit_stream, change_stream
+from conftest import data_dir
 from helpers import T0, person_frame, person_row, raw_frame, raw_record
 
 
@@ -110,6 +112,30 @@ def test_hourly_counts_restart_keeps_counts_exact(spark, scratch):
     assert run() == {(T0, "crm"): 5}
 
 
+def test_streams_read_tables_of_several_files(spark, scratch):
+    whole = data_dir("sf0.001")
+    for name in ("audit_records", "audit_archive", "person", "person_history", "person_changes"):
+        spark.read.parquet(f"{whole}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (load_jobs.audit_stream_privileged_alerts, load_jobs.audit_stream_hourly_counts,
+                load_jobs.audit_stream_failure_bursts, load_jobs.person_change_stream_apply):
+        one, many = job(spark, whole), job(spark, scratch)
+        assert many.count() == one.count() > 0
+        if job is not load_jobs.person_change_stream_apply:
+            assert many.exceptAll(one).count() == 0
+
+
+def test_edits_after_a_lost_checkpoint_are_applied(spark, scratch):
+    person_frame(spark, [person_row(1, "A")]).write.parquet(f"{scratch}/person")
+    store = VersionedStore(spark, f"{scratch}/store", PERSON_SCHEMA, PERSON_KEY, base_current=f"{scratch}/person")
+    for k, name in enumerate(("B", "C")):
+        spark.createDataFrame([(k, 1, "UPDATE", name, "L", None, 0, f"2026-01-0{k + 1}", "crm")],
+                              PERSON_CHANGES_SCHEMA).write.parquet(f"{scratch}/feed{k}")
+        stream = change_stream.read_change_stream(spark, f"{scratch}/feed{k}")
+        change_stream.apply_change_stream(spark, stream, store, f"{scratch}/rejects", f"{scratch}/checkpoint{k}",
+                                          available_now=True).awaitTermination()
+    assert [r.first_name for r in store.load().current.collect()] == ["C"]
+
+
 def test_change_stream_resumes_without_repeats(spark, scratch):
     base = os.path.join(scratch, "person")
     person_frame(spark, [person_row(1, "A"), person_row(2, "B")]).write.parquet(base)
