@@ -18,8 +18,9 @@ from custodia.llm.groups import Scratch
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the classifier, trained on the stored labels, doesn't take as toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    scored = toxicity.score_toxicity(docs, model, docs.columns)
-    return scored.where(F.col("score") < toxicity.CUTOFF).select(*docs.columns)
+    score = "score" + "_" * max(map(len, docs.columns))
+    scored = toxicity.score_toxicity(docs, model, docs.columns, score)
+    return scored.where(F.col(score) < toxicity.CUTOFF).select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -228,14 +228,14 @@ def _scores(model: ToxicityModel):
     return run
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs`` and its ``score``: 0 to 1, higher is more likely
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], name: str = "score") -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` and its score, called ``name``: 0 to 1, higher is more likely
     toxic. Only ``text`` is looked at, all of it. NULL, empty and blank texts score like any text
-    without signs. A column of ``docs`` called ``score`` can't be kept."""
+    without signs. ``name`` must differ from the columns kept."""
     kept = docs.select("text", *[F.col(c).alias(f"_{k}") for k, c in enumerate(keep)])
     fields = ", ".join(f"_{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(keep))
     scored = kept.mapInArrow(_scores(model), f"{fields}, score double")
-    return scored.select(*[F.col(f"_{k}").alias(c) for k, c in enumerate(keep)], "score")
+    return scored.select(*[F.col(f"_{k}").alias(c) for k, c in enumerate(keep)], F.col("score").alias(name))
 
 
 def held_out(doc_id: str = "doc_id"):
