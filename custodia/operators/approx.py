@@ -45,14 +45,11 @@ def frequent_objects(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     the number of records, so the shares are exact; the total is one aggregate value."""
     access = log.filter(F.col("action_group") == OBJECT_ACCESS_GROUP)
     per = access.groupBy("server_instance_name", "database_name", "object_id").agg(
-        F.count(F.lit(1)).alias("_n")).cache()
-    total = per.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
-        return per.limit(0).select("server_instance_name", "database_name", "object_id",
-                                   F.lit(0.0).alias("approx_share"))
-    return (per.filter(F.col("_n") >= F.lit(min_share * total))
+        F.count(F.lit(1)).alias("_n"))
+    total = per.agg(F.sum("_n").cast("double")).scalar()
+    return (per.filter(F.col("_n") >= F.lit(min_share) * total)
             .select("server_instance_name", "database_name", "object_id",
-                    (F.col("_n") / F.lit(float(total))).alias("approx_share")))
+                    (F.col("_n") / total).alias("approx_share")))
 
 
 # A login-hour is flagged when its volume lies this many standard deviations above the
@@ -76,7 +73,7 @@ def activity_anomaly_scores(log: DataFrame, principals: DataFrame) -> DataFrame:
                          trunc_hour(F.col("event_time")).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("events"))
               .withColumn("hour_of_day", F.hour("hour_start")))
-    days = ev.agg(F.countDistinct(F.to_date("event_time"))).first()[0] or 1
+    days = log.agg(F.countDistinct(F.to_date("event_time"))).first()[0] or 1
     model = (hourly.groupBy("server_principal_id", "hour_of_day")
              .agg(F.sum("events").alias("_s"), F.sum(F.col("events") * F.col("events")).alias("_ss"))
              .withColumn("expected", F.col("_s") / F.lit(float(days)))

@@ -66,14 +66,18 @@ class AuditArchive:
             out = out.filter((F.col("event_date") <= F.to_date(hi)) & (F.col("event_time") <= hi))
         return out.select(*ARCHIVE_COLUMNS, "event_date")
 
-    def keys_in_range(self, batch: DataFrame) -> DataFrame:
-        """Archive keys between the least and greatest ``event_time`` of ``batch``.
-
-        The bounds are one aggregate row, so collecting them is constant-size."""
-        lo, hi = batch.agg(F.min("event_time"), F.max("event_time")).first()
-        if lo is None:
+    def keys_on_days(self, batch: DataFrame) -> DataFrame:
+        """Archive keys of the days on which ``batch`` has events.
+
+        One very old record adds its own day, not all the days since. The driver gets a row
+        per calendar day of the batch."""
+        days = (batch.filter(F.col("event_time").isNotNull())
+                .groupBy(F.to_date("event_time").alias("day"))
+                .agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).collect())
+        if not days:
             return self.spark.createDataFrame([], ARCHIVE_SCHEMA).select(*ARCHIVE_KEY)
-        return self.read(lo, hi).select(*ARCHIVE_KEY)
+        return (self.read(min(d.lo for d in days), max(d.hi for d in days))
+                .filter(F.col("event_date").isin([d.day for d in days])).select(*ARCHIVE_KEY))
 
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` (19 archive columns). Range partitioning keeps each writer on a few

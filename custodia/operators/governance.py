@@ -156,13 +156,10 @@ def dormant_logins(principals: DataFrame, log: DataFrame, idle_days: int = 7) ->
     log's newest record: (principal_id, principal_name, principal_type, last_seen)."""
     last = log.groupBy(F.col("server_principal_id").alias("principal_id")).agg(
         F.max("event_time").alias("last_seen"))
-    log_end = log.agg(F.max("event_time")).first()[0]
+    log_end = last.agg(F.max("last_seen")).scalar()
     logins = principals.filter(~F.col("is_disabled") & (
         F.col("principal_type").endswith("LOGIN") | F.col("principal_type").endswith("GROUP")))
-    if log_end is None:
-        idle = F.lit(True)
-    else:
-        cutoff = ts_lit(log_end) - F.expr(f"INTERVAL {int(idle_days)} DAYS")
-        idle = F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)
+    cutoff = log_end - F.expr(f"INTERVAL {int(idle_days)} DAYS")
+    idle = F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)
     return (logins.join(last, "principal_id", "left").filter(idle)
             .select("principal_id", "principal_name", "principal_type", "last_seen"))

@@ -96,10 +96,10 @@ class Quarantine:
         how many were added (counted from the written files' footers)."""
         fresh = rows.select(*QUARANTINE_COLUMNS).withColumn("segment_day", _segment_day())
         if path_exists(self.spark, self.path):
-            lo, hi = fresh.agg(F.min("segment_day"), F.max("segment_day")).first()
-            if lo is None:
+            days = [r.segment_day for r in fresh.select("segment_day").distinct().collect()]
+            if not days:
                 return 0
-            seen = (self._stored().filter(F.col("segment_day").between(lo, hi))
+            seen = (self._stored().filter(F.col("segment_day").isin(days))
                     .select(*LOCATION_COLUMNS).distinct())
             fresh = fresh.join(seen, LOCATION_COLUMNS, "left_anti")
         (fresh.withColumn("load_id", F.lit(load_id)).write.mode("append")
@@ -125,9 +125,9 @@ def _stage_scoped(log: DataFrame, staging: str) -> DataFrame:
 
 def _append_new(spark: SparkSession, archive: AuditArchive, candidates: DataFrame,
                 staging: str) -> int:
-    """Anti-join ``candidates`` (19 archive columns) against the archive keys of their time
-    range, stage the new rows, append them and return how many there were."""
-    archived = archive.keys_in_range(candidates)
+    """Anti-join ``candidates`` (19 archive columns) against the archive keys of their
+    days, stage the new rows, append them and return how many there were."""
+    archived = archive.keys_on_days(candidates)
     fresh = stage_batch(new_records(candidates, archived), f"{staging}/new")
     appended = fresh.count()
     if appended:

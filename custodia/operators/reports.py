@@ -143,11 +143,13 @@ def permission_changes(log: DataFrame) -> DataFrame:
 
 
 def disabled_principal_activity(log: DataFrame, principals: DataFrame) -> DataFrame:
-    ev = distinct_events(log, ["server_principal_id"])
-    per = (ev.groupBy("server_principal_id")
-           .agg(F.count(F.lit(1)).alias("events"), *_span()))
     disabled = principals.filter(F.col("is_disabled")).select(
         F.col("principal_id"), "principal_name")
+    # Copies are looked for among the wanted logins' records only.
+    wanted = log.join(disabled.select(F.col("principal_id").alias("server_principal_id")),
+                      "server_principal_id", "left_semi")
+    per = (distinct_events(wanted, ["server_principal_id"]).groupBy("server_principal_id")
+           .agg(F.count(F.lit(1)).alias("events"), *_span()))
     return (per.join(disabled, per["server_principal_id"] == disabled["principal_id"])
             .select("principal_id", "principal_name", "events", "first_seen", "last_seen"))
 
@@ -163,9 +165,10 @@ def impersonation_activity(log: DataFrame) -> DataFrame:
 
 def sensitive_data_access(log: DataFrame, assets: DataFrame) -> DataFrame:
     on = ["server_instance_name", "database_name", "object_id"]
-    ev = distinct_events(log, on + ["server_principal_name", "action_id", "action_group"])
     personal = assets.filter(F.col("sensitivity") == "personal").select("asset_id", *on)
-    access = ev.filter(F.col("action_group") == OBJECT_ACCESS_GROUP).join(personal, on)
+    touching = (log.filter(F.col("action_group") == OBJECT_ACCESS_GROUP)
+                .join(personal.select(*on), on, "left_semi"))
+    access = distinct_events(touching, on + ["server_principal_name", "action_id"]).join(personal, on)
     return (access.groupBy("server_principal_name", "asset_id")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.countDistinct("action_id").alias("actions"), *_span()))

@@ -207,8 +207,9 @@ def privileged_principal_activity(spark: SparkSession, tables_dir: str) -> DataF
     """Activity of every login holding sysadmin directly or through nested roles."""
     pr = table(spark, tables_dir, "principals")
     holders = principals.holders_of(pr, "sysadmin").select("principal_id", "principal_name")
-    ev = distinct_events(table(spark, tables_dir, "audit_records"), ["server_principal_id"])
-    per = ev.groupBy(F.col("server_principal_id").alias("principal_id")).agg(
+    log = table(spark, tables_dir, "audit_records").join(
+        holders.select(F.col("principal_id").alias("server_principal_id")), "server_principal_id", "left_semi")
+    per = distinct_events(log, ["server_principal_id"]).groupBy(F.col("server_principal_id").alias("principal_id")).agg(
         F.count(F.lit(1)).alias("events"), F.max("event_time").alias("last_seen"))
     return (holders.join(per, "principal_id", "left")
             .select("principal_id", "principal_name",

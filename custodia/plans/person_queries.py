@@ -199,12 +199,14 @@ def person_bulk_change_detection(spark: SparkSession, tables_dir: str) -> DataFr
     other at the same instant. A version V and its successor W meet where W starts as V
     ends, so the pairs come from an equi-join on (key, boundary instant)."""
     vt = person_table(spark, tables_dir)
-    allv = temporal.versions(vt).filter(F.col(END) >= F.col(START))
-    old = vt.history.distinct().filter(F.col(END) >= F.col(START)).select(
-        "business_entity_id", F.col(END).alias("change_time"),
-        F.col("first_name").alias("old_value"))
-    new = allv.select("business_entity_id", F.col(START).alias("change_time"),
-                      F.col("first_name").alias("new_value"))
+    cols = ["business_entity_id", "first_name", START, END]
+    closed = vt.history.select(*cols).filter(F.col(END) >= F.col(START))
+    every = closed.unionByName(vt.current.select(*cols).filter(F.col(END) >= F.col(START)))
+    # Repeated rows need no removal: only different keys are counted.
+    old = closed.select("business_entity_id", F.col(END).alias("change_time"),
+                        F.col("first_name").alias("old_value"))
+    new = every.select("business_entity_id", F.col(START).alias("change_time"),
+                       F.col("first_name").alias("new_value"))
     pairs = (old.join(new, ["business_entity_id", "change_time"])
              .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
     return (pairs.groupBy("change_time", "old_value", "new_value")

@@ -4,6 +4,7 @@ direct pandas computation."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -11,9 +12,9 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from custodia.operators.archive import cluster_table, compact_table
+from custodia.operators.archive import AuditArchive, cluster_table, compact_table
 from custodia.plans import audit_queries
-from custodia.schemas import ARCHIVE_COLUMNS
+from custodia.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
 from conftest import data_dir
 
 
@@ -129,3 +130,17 @@ def test_anomaly_scores_match_direct_computation(spark):
     assert (merged.events == merged.events_w).all()
     assert ((merged.expected - merged["mean"]).abs() < 1e-9).all()
     assert ((merged.stddev - merged["std"]).abs() < 1e-9).all()
+
+
+def test_load_reads_only_the_days_of_its_records(spark, scratch):
+    """A batch with one record from a year ago skips the days between."""
+    days = [dt.datetime(2025, 3, 1, 9), dt.datetime(2025, 9, 1, 9), dt.datetime(2026, 3, 1, 9)]
+    rows = spark.createDataFrame([(t, n) for t in days for n in (1, 2)], "event_time timestamp_ntz, sequence_number int")
+    whole = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in ARCHIVE_SCHEMA.fields])
+    archive = AuditArchive(spark, f"{scratch}/archive")
+    archive.append(whole)
+    keys = archive.keys_on_days(rows.filter(F.col("event_time") != F.lit(days[1])))
+    assert sorted(tuple(r) for r in keys.collect()) == [(t, n) for t in (days[0], days[2]) for n in (1, 2)]
+    assert "IN (2025-03-01,2026-03-01)" in keys._jdf.queryExecution().optimizedPlan().toString()
+    assert archive.keys_on_days(rows.filter("false")).count() == 0
