@@ -10,10 +10,11 @@ size of its larger set:
   this block. Scanning the lists meets every linked pair, and lists stay short however common
   a single shingle is.
 
-The boundary is the first size at which listing the subsets costs more than the lists. Every
-candidate pair is then verified on the sets themselves. A large group of near copies is not
-expanded into pairs: its members are first compared with the few members they share most lists
-with, and only pairs that are still in different groups are compared after that.
+The boundary is the first size at which listing the subsets costs more than the lists. A pair is
+a candidate when it shares as many blocks as its sizes demand, and every candidate is verified on
+the sets themselves. A large group of near copies is not expanded into pairs: its members are first
+compared with the few members they share most lists with, and after that only pairs that are still
+in different groups are counted.
 """
 
 from __future__ import annotations
@@ -29,16 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from custodia.llm.groups import Scratch, components, spanning_links
+from custodia.llm.groups import Scratch, components
 from custodia.llm.words import mix, shingle_sets
 
 LIST_COST = 4      # scanning one list entry costs as much as writing this many subsets
 SIZE_STEP = 1.4    # heavy sets of sizes within this factor are cut into as many blocks
-SPARE_BLOCKS = 2   # so many blocks may be empty without losing a pair
+BLOCK_SLACK = 1.25  # blocks for each shingle that linked sets can differ in; some stay empty
 HUBS = 3           # members that each set is compared with before any other pair
 HASH_BYTES = 5     # of each shingle's hash, kept for the verification
-CHUNK = 256        # sets that one side of a verification task holds
-COLUMNS = 1 << 14  # shingles that such a task compares at once
 
 
 def needed_overlap(a: int, b: int, percent: int) -> int:
@@ -51,9 +50,14 @@ def partner_sizes(size: int, percent: int) -> range:
     return range(-(-percent * size // 100), 100 * size // percent + 1)
 
 
+def most_different(largest: int, percent: int) -> int:
+    """Most shingles that only one of two linked sets up to this size has."""
+    return 2 * largest * (100 - percent) // (100 + percent)
+
+
 def block_count(largest: int, percent: int) -> int:
-    """Blocks that leave one equal, besides the spare ones, between linked sets up to this size."""
-    return 2 * largest * (100 - percent) // (100 + percent) + 1 + SPARE_BLOCKS
+    """Blocks that leave several equal ones between linked sets up to this size."""
+    return int(BLOCK_SLACK * most_different(largest, percent)) + 3
 
 
 @lru_cache(maxsize=None)
@@ -68,15 +72,15 @@ def boundary(percent: int) -> int:
 
 
 @lru_cache(maxsize=None)
-def size_classes(percent: int, size: int) -> tuple[tuple[int, int], ...]:
-    """``(class, blocks)`` of every class that the larger set of a heavy pair can fall in when
+def size_classes(percent: int, size: int) -> tuple[tuple[int, int, int], ...]:
+    """``(class, blocks, most different shingles)`` of every class that the larger set of a heavy pair can fall in when
     one of its sets has ``size``."""
     light, found = boundary(percent), []
     low, k = light + 1, 0
     while low <= 100 * size // percent:
         high = max(low, int(low * SIZE_STEP))
         if high >= size:
-            found.append((k, block_count(high, percent)))
+            found.append((k, block_count(high, percent), most_different(high, percent)))
         low, k = high + 1, k + 1
     return tuple(found)
 
@@ -86,11 +90,16 @@ def _block_edges(blocks: int) -> np.ndarray:
     return np.array([(i << 64) // blocks for i in range(1, blocks)], dtype=np.uint64)
 
 
-def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which linked sets share at least one. ``shingles``: sorted distinct hashes."""
-    size, light, keys = len(shingles), boundary(percent), []
+def join_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of which linked sets share at least one, and the number of blocks that a heavy set
+    fills in its own size class (light sets: 0). ``shingles``: sorted distinct hashes.
+
+    Sets that differ in ``d`` shingles share at least as many filled blocks as the larger one
+    fills, less ``d``. Empty blocks are only keys of sets that fill too few for this.
+    """
+    size, light, keys, own = len(shingles), boundary(percent), [], 0
     if not size:
-        return shingles
+        return shingles, 0
     if size <= light:
         for k in sorted({needed_overlap(size, other, percent) for other in partner_sizes(size, percent)
                          if other <= light}):
@@ -99,39 +108,35 @@ def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
                 keys.append(mix(mix(shingles[picks]).sum(axis=1, dtype=np.uint64) + np.uint64(k)))
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1:])
-    for group, blocks in size_classes(percent, size):
+    for place, (group, blocks, different) in enumerate(size_classes(percent, size)):
         at = np.concatenate(([0], np.searchsorted(shingles, _block_edges(blocks)), [size]))
         names = np.arange(blocks, dtype=np.uint64) + np.uint64((group + 1) << 32)
         made = mix(sums[at[1:]] - sums[at[:-1]] + mix(names))
         filled = at[1:] > at[:-1]
-        keys.append(made if blocks - filled.sum() > SPARE_BLOCKS else made[filled])
-    return np.concatenate(keys)
+        if place == 0 and size > light:
+            own = int(filled.sum())
+        keys.append(made[filled] if filled.sum() > different else made)
+    return np.concatenate(keys), own
 
 
 def _signatures(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, keys = [], [], []
+            sizes, prints, keys, own, packed = [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
                 prints.append((int(mix(s).sum(dtype=np.uint64)), int(mix(s + np.uint64(1)).sum(dtype=np.uint64))))
-                keys.append(join_keys(s, percent).view(np.int64))
+                made, filled = join_keys(s, percent)
+                keys.append(made.view(np.int64))
+                own.append(filled)
+                packed.append(s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes())
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             p = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(p[:, 0].copy()),
-                                   pa.array(p[:, 1].copy()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                                  names=["doc_id", "n_shingles", "print_a", "print_b", "keys"])
-    return run
-
-
-def _packed_sets(width: int):
-    """``doc_id, shingles``: the sets as strings of shortened hashes, in hash order."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
-                      for s in shingle_sets(batch.column(1), width)]
-            yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
+                                   pa.array(p[:, 1].copy()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                                   pa.array(own, pa.int64()), pa.array(packed, pa.binary())],
+                                  names=["doc_id", "n_shingles", "print_a", "print_b", "keys", "filled", "shingles"])
     return run
 
 
@@ -155,49 +160,29 @@ def _verify(percent: int):
     return run
 
 
-def _chunk_pairs(member: DataFrame) -> DataFrame:
-    """Deal ``doc_id, label, family`` out to pairs of chunks ``i, j`` of each family: chunks of the
-    members outside its largest group (``outer``) by chunks of all its members."""
-    groups = member.groupBy("family", "label").agg(F.count("*").alias("n"))
-    plan = groups.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("total"),
-                                        (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
-    dealt = (member.join(plan, "family")
-             .withColumn("down", F.ceil(F.col("others") / CHUNK)).withColumn("across", F.ceil(F.col("total") / CHUNK)))
-    outer = dealt.where("label != main").select(
-        "doc_id", "label", "family", F.lit(True).alias("outer"), F.expr("pmod(xxhash64(doc_id), down)").alias("i"),
-        F.explode(F.expr("sequence(0L, across - 1)")).alias("j"))
-    inner = dealt.select(
-        "doc_id", "label", "family", F.lit(False).alias("outer"), F.explode(F.expr("sequence(0L, down - 1)")).alias("i"),
-        F.expr("pmod(xxhash64(doc_id), across)").alias("j"))
-    return outer.unionByName(inner)
-
-
-def _cross_links(percent: int):
-    """Links between differently labelled sets of two chunks, as a spanning forest ``a, b``."""
-    def run(table: pa.Table) -> pa.Table:
-        ids, labels = table["doc_id"], table["label"].to_numpy()
-        outer = table["outer"].to_numpy(zero_copy_only=False)
-        sets = [_unpack(x) for x in table["shingles"].to_pylist()]
-        sizes = np.array([len(x) for x in sets])
-        left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
-        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(sets)), sizes)
-        seen = times[column] > 1  # a shingle that only one set has is in no intersection
-        row, (_, column) = row[seen], np.unique(column[seen], return_inverse=True)
-        both = np.zeros((len(left), len(right)), dtype=np.float32)
-        order = np.argsort(column, kind="stable")
-        row, column = row[order], column[order]
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-            a, b = np.searchsorted(column, (low, low + COLUMNS))
-            has = np.zeros((len(sets), COLUMNS), dtype=np.float32)
-            has[row[a:b], column[a:b] - low] = 1
-            both += has[left] @ has[right].T
-        linked = 100 * both >= percent * (sizes[left, None] + sizes[right] - both)
-        linked &= labels[left, None] != labels[right]
-        a, b = spanning_links(linked)
-        at = np.concatenate((left, right))
-        return pa.table({"a": ids.take(pa.array(at[a])), "b": ids.take(pa.array(at[b]))})
-    return run
+def _demand(percent: int) -> str:
+    """SQL: whether sets ``a`` and ``b`` of sizes ``n_a, n_b`` share enough keys to be linked."""
+    overlap = f"ceil({percent} * (n_a + n_b) / {100 + percent})"
+    filled = "if(n_a > n_b, filled_a, filled_b)"
+    return (f"filled_a * filled_b = 0 or ({overlap} <= least(n_a, n_b) "
+            f"and shared >= {filled} - (n_a + n_b - 2 * {overlap}))")
+
+
+def _open_pairs(lists: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``a, b, shared``: members of different groups that meet in some list, and in how many.
+
+    In each list the members outside its largest group meet all others, so that a list of one
+    large group and few other sets costs no more than its length for each of these.
+    """
+    member = lists.select("key", "doc_id").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+    mains = (member.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
+             .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups"))
+             .where("groups > 1").drop("groups"))
+    member = member.join(mains, "key")
+    outer = member.where("label != main").select("key", F.col("doc_id").alias("x"), F.col("label").alias("x_label"))
+    met = outer.join(member, "key").where("x_label != label and (label = main or x < doc_id)")
+    return met.groupBy(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).agg(F.count("*").alias("shared"))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -210,57 +195,57 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     lead to, itself included. Rows with equal ids count as one document for links; each row is
     returned. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark, "shingle-join")
+    scratch = Scratch(docs.sparkSession, "shingle-join")
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = scratch.write(docs.mapInArrow(
-        _signatures(width, percent),
-        f"doc_id {id_type}, n_shingles long, print_a long, print_b long, keys array<long>"), "signatures")
+        _signatures(width, percent), f"doc_id {id_type}, n_shingles long, print_a long, print_b long, "
+        "keys array<long>, filled long, shingles binary"), "signatures")
 
     filled = signed.where("n_shingles > 0")
     classes = scratch.write(filled.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("first"),
                                                                                    F.count("*").alias("copies")), "classes")
     listed = (signed.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-              .select("doc_id", "n_shingles", F.explode("keys").alias("key")))
+              .select("doc_id", F.explode("keys").alias("key")))
     # Lists of one set are dropped at once; what stays is small.
     whole = Window.partitionBy("key")
     lists = scratch.write(listed.withColumn("hub", F.min("doc_id").over(whole)).withColumn("last", F.max("doc_id").over(whole))
                           .where("hub != last").drop("last"), "lists")
+    # An id with several texts has no one size: its pairs are all verified.
+    sizes = signed.groupBy("doc_id").agg(F.min("n_shingles").alias("n"), F.when(
+        F.min("n_shingles") == F.max("n_shingles"), F.min("filled")).otherwise(0).alias("filled"))
 
-    near = Window.partitionBy("doc_id").orderBy(F.desc("shared"), "hub")
-    first = (lists.where("hub != doc_id").groupBy("doc_id", "hub").agg(F.count("*").alias("shared"))
-             .withColumn("place", F.row_number().over(near)).where(F.col("place") <= HUBS)
-             .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
-    sets = scratch.write(docs.join(lists.select("doc_id").distinct(), "doc_id", "left_semi")
-                         .mapInArrow(_packed_sets(width), f"doc_id {id_type}, shingles binary"), "sets")
+    def sized(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
+                                            F.col("filled").alias(f"filled_{side}")), side)
+        return pairs
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = scratch.write(pairs.select("a", "b"), f"{name}-pairs")
+        sets = scratch.write(signed.select("doc_id", "shingles").join(
+            pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi"), f"{name}-sets")
         full = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
-        return scratch.write(full.select("a", "b", "x", "y").mapInArrow(
-            _verify(percent), f"a {id_type}, b {id_type}, linked boolean"), name)
-
-    tried = verified(first, "first-pairs")
-    grouped = components(tried.where("linked").select("a", "b"), scratch)
-    # Lists that still hold several groups: their members are gathered in families, and in each
-    # family the members outside its largest group meet all others, chunk by chunk.
-    member = lists.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "hub", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-    mixed = member.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    member = scratch.write(member.join(mixed.select("key"), "key", "left_semi").drop("key").distinct(), "open-lists")
-    family = components(member.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")), scratch).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    member = scratch.write(member.select("doc_id", "label").distinct().join(family, "doc_id"), "families")
-    rest = _chunk_pairs(member).join(sets, "doc_id").groupBy("family", "i", "j").applyInArrow(
-        _cross_links(percent), f"a {id_type}, b {id_type}")
-    links = tried.where("linked").select("a", "b").unionByName(rest)
-    grouped = scratch.write(components(links, scratch), "components")
-    scratch.drop(lists, sets, member)
+        links = scratch.write(full.select("a", "b", "x", "y").mapInArrow(
+            _verify(percent), f"a {id_type}, b {id_type}, linked boolean").where("linked").select("a", "b"), f"{name}-links")
+        scratch.drop(pairs, sets)
+        return links
+
+    near = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+    first = (lists.where("hub != doc_id").groupBy(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+             .agg(F.count("*").alias("shared")).withColumn("place", F.row_number().over(near)).where(F.col("place") <= HUBS))
+    # A list counts for its hub only, so these pairs share more than is counted here; those
+    # passed over now are met again below.
+    links = verified(sized(first).where(_demand(percent)), "first")
+    grouped = scratch.write(components(links, scratch), "first-groups")
+    rest = verified(sized(_open_pairs(lists, grouped)).where(_demand(percent)), "other")
+    grouped = scratch.write(components(links.unionByName(rest), scratch), "components")
+    scratch.drop(lists)
 
     named = classes.join(grouped.withColumnRenamed("node", "first"), "first", "left").select(
         "print_a", "print_b", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    out = signed.drop("keys").join(named, ["print_a", "print_b", "n_shingles"], "left")
+    out = signed.drop("keys", "filled", "shingles").join(named, ["print_a", "print_b", "n_shingles"], "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

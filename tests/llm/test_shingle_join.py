@@ -52,8 +52,7 @@ def test_groups_equal_brute_force(spark, width, percent):
     assert got == plain_groups(rows, width, percent)
 
 
-def test_copies_near_the_threshold_are_not_lost(spark, monkeypatch):
-    monkeypatch.setattr(sj, "CHUNK", 7)
+def test_copies_near_the_threshold_are_not_lost(spark):
     rng, rows = random.Random(5), []
     base = [f"w{i}" for i in range(120)]
     for i in range(60):
@@ -66,6 +65,14 @@ def test_copies_near_the_threshold_are_not_lost(spark, monkeypatch):
     assert got == plain_groups(rows, 3, 90)
 
 
+def test_repeated_ids_with_different_texts_link_by_any_text(spark):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(7, " ".join(words)), (7, "short text of its own"), (3, " ".join([*words[:-1], "other"])), (9, "alone")]
+    got = sj.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got if r.n_shingles > 100) == [(3, 3), (7, 3)]
+    assert len(got) == len(rows)
+
+
 def test_empty_table(spark):
     assert sj.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -78,7 +85,9 @@ def test_linked_sets_share_a_key():
             cut = rng.integers(0, size * (100 - percent) // 100 + 1)
             b = np.sort(rng.permutation(a)[cut:])
             if 100 * len(b) >= percent * len(a) and len(b):
-                assert set(sj.join_keys(a, percent)) & set(sj.join_keys(b, percent)), (size, cut)
+                (left, filled), (right, _) = sj.join_keys(a, percent), sj.join_keys(b, percent)
+                shared = len(set(left) & set(right))
+                assert shared >= max(1, filled - (len(a) - len(b))), (size, cut)
 
 
 def test_word_boundaries_in_sliced_columns():
