@@ -37,6 +37,7 @@ LIST_COST = 4      # scanning one list entry costs as much as writing this many
 SIZE_STEP = 1.4    # heavy sets of sizes within this factor are cut into as many blocks
 BLOCK_SLACK = 1.25  # blocks for each shingle that linked sets can differ in; some stay empty
 HUBS = 3           # members that each set is compared with before any other pair
+SKETCH = ("bits_0", "bits_1", "bits_2", "bits_3")  # 64 parities each
 HASH_BYTES = 5     # of each shingle's hash, kept for the verification
 
 
@@ -119,24 +120,33 @@ def join_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return np.concatenate(keys), own
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls in each of 256 bins, as four integers. Two sets differ
+    in at least as many shingles as in bits."""
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, keys, own, packed = [], [], [], [], []
+            sizes, prints, keys, own, packed, bits = [], [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
                 prints.append((int(mix(s).sum(dtype=np.uint64)), int(mix(s + np.uint64(1)).sum(dtype=np.uint64))))
                 made, filled = join_keys(s, percent)
                 keys.append(made.view(np.int64))
                 own.append(filled)
+                bits.append(parities(s))
                 packed.append(s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes())
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             p = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(p[:, 0].copy()),
                                    pa.array(p[:, 1].copy()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                                   pa.array(own, pa.int64()), pa.array(packed, pa.binary())],
-                                  names=["doc_id", "n_shingles", "print_a", "print_b", "keys", "filled", "shingles"])
+                                   pa.array(own, pa.int64()), pa.array(packed, pa.binary()),
+                                   *map(pa.array, np.array(bits, dtype=np.int64).reshape(-1, 4).T.copy())],
+                                  names=["doc_id", "n_shingles", "print_a", "print_b", "keys", "filled", "shingles", *SKETCH])
     return run
 
 
@@ -160,16 +170,24 @@ def _verify(percent: int):
     return run
 
 
-def _demand(percent: int) -> str:
-    """SQL: whether sets ``a`` and ``b`` of sizes ``n_a, n_b`` share enough keys to be linked."""
-    overlap = f"ceil({percent} * (n_a + n_b) / {100 + percent})"
-    filled = "if(n_a > n_b, filled_a, filled_b)"
-    return (f"filled_a * filled_b = 0 or ({overlap} <= least(n_a, n_b) "
-            f"and shared >= {filled} - (n_a + n_b - 2 * {overlap}))")
+def _side(sizes: DataFrame, side: str) -> DataFrame:
+    return sizes.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in sizes.columns if c != "doc_id"))
+
+
+def _most_apart(percent: int) -> str:
+    """SQL: most shingles that only one of the sets ``a`` and ``b`` has, if they are linked."""
+    return f"(n_a + n_b - 2 * ceil({percent} * (n_a + n_b) / {100 + percent}))"
 
 
-def _open_pairs(lists: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``a, b, shared``: members of different groups that meet in some list, and in how many.
+def _may_link(percent: int) -> str:
+    """SQL: whether sizes and parities of ``a`` and ``b`` allow a link. Ids with several texts always may."""
+    bits = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in SKETCH)
+    return (f"least(filled_a, filled_b) < 0 or (abs(n_a - n_b) <= {_most_apart(percent)} "
+            f"and {bits} <= {_most_apart(percent)})")
+
+
+def _open_pairs(lists: DataFrame, grouped: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: members of different groups that meet in as many lists as a link demands.
 
     In each list the members outside its largest group meet all others, so that a list of one
     large group and few other sets costs no more than its length for each of these.
@@ -179,10 +197,16 @@ def _open_pairs(lists: DataFrame, grouped: DataFrame) -> DataFrame:
     mains = (member.groupBy("key", "label").agg(F.count("*").alias("n")).groupBy("key")
              .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups"))
              .where("groups > 1").drop("groups"))
-    member = member.join(mains, "key")
-    outer = member.where("label != main").select("key", F.col("doc_id").alias("x"), F.col("label").alias("x_label"))
-    met = outer.join(member, "key").where("x_label != label and (label = main or x < doc_id)")
-    return met.groupBy(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).agg(F.count("*").alias("shared"))
+    member = member.join(mains, "key").join(sizes, "doc_id").withColumn("outer", F.expr("label != main")).drop("main")
+    left, right = _side(member, "a"), _side(member, "b")
+    met = left.where("outer_a").join(right, F.expr("key_a = key_b")).where(
+        f"label_a != label_b and (not outer_b or a < b) and ({_may_link(percent)})")
+    larger = "if(n_a > n_b, filled_a, filled_b)"
+    # A pair can meet either way round, as its members are in the largest group of different lists.
+    return (met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count("*").alias("shared"), F.expr(f"min({larger} - {_most_apart(percent)})").alias("demand"),
+                 F.expr("min(least(filled_a, filled_b)) < 0").alias("several"))
+            .where("several or shared >= demand").select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -200,7 +224,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = scratch.write(docs.mapInArrow(
         _signatures(width, percent), f"doc_id {id_type}, n_shingles long, print_a long, print_b long, "
-        "keys array<long>, filled long, shingles binary"), "signatures")
+        "keys array<long>, filled long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH)), "signatures")
 
     filled = signed.where("n_shingles > 0")
     classes = scratch.write(filled.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("first"),
@@ -213,13 +237,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                           .where("hub != last").drop("last"), "lists")
     # An id with several texts has no one size: its pairs are all verified.
     sizes = signed.groupBy("doc_id").agg(F.min("n_shingles").alias("n"), F.when(
-        F.min("n_shingles") == F.max("n_shingles"), F.min("filled")).otherwise(0).alias("filled"))
-
-    def sized(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
-                                            F.col("filled").alias(f"filled_{side}")), side)
-        return pairs
+        F.min(F.struct("print_a", "print_b")) == F.max(F.struct("print_a", "print_b")), F.min("filled")).otherwise(-1).alias("filled"),
+        *(F.min(c).alias(c) for c in SKETCH))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = scratch.write(pairs.select("a", "b"), f"{name}-pairs")
@@ -235,17 +254,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     near = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
     first = (lists.where("hub != doc_id").groupBy(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
              .agg(F.count("*").alias("shared")).withColumn("place", F.row_number().over(near)).where(F.col("place") <= HUBS))
-    # A list counts for its hub only, so these pairs share more than is counted here; those
-    # passed over now are met again below.
-    links = verified(sized(first).where(_demand(percent)), "first")
+    first = first.join(_side(sizes, "a"), "a").join(_side(sizes, "b"), "b").where(_may_link(percent))
+    links = verified(first, "first")
     grouped = scratch.write(components(links, scratch), "first-groups")
-    rest = verified(sized(_open_pairs(lists, grouped)).where(_demand(percent)), "other")
+    rest = verified(_open_pairs(lists, grouped, sizes, percent), "other")
     grouped = scratch.write(components(links.unionByName(rest), scratch), "components")
     scratch.drop(lists)
 
     named = classes.join(grouped.withColumnRenamed("node", "first"), "first", "left").select(
         "print_a", "print_b", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    out = signed.drop("keys", "filled", "shingles").join(named, ["print_a", "print_b", "n_shingles"], "left")
+    out = signed.drop("keys", "filled", "shingles", *SKETCH).join(named, ["print_a", "print_b", "n_shingles"], "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -90,6 +90,15 @@ def test_linked_sets_share_a_key():
                 assert shared >= max(1, filled - (len(a) - len(b))), (size, cut)
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    for size in (1, 20, 300, 3000):
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        b = np.sort(np.concatenate((a[size // 5:], rng.integers(0, 2**63, size // 7, dtype=np.uint64))))
+        bits = sum(int(x).bit_count() for x in (sj.parities(a) ^ sj.parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_word_boundaries_in_sliced_columns():
     texts = ["a b", None, "", "x\x0by  z", "é é b c d", "tail "]
     column = pa.array(["skipped", *texts])[1:]
