@@ -98,3 +98,35 @@ def effective_permissions(principals: DataFrame, grants: DataFrame,
     return (matched.groupBy("principal_id", "asset_id", "permission")
             .agg(F.max(granted).alias("_granted"), F.max(F.col("state") == "DENY").alias("_denied"))
             .filter("_granted AND NOT _denied").drop("_granted", "_denied"))
+
+
+# Action ids under which the audit log records the use of a permission.
+PERMISSION_ACTIONS = {"SELECT": "SL", "INSERT": "IN", "UPDATE": "UP", "DELETE": "DL", "EXECUTE": "EX",
+                      "REFERENCES": "RF"}
+
+
+def unused_grants(principals: DataFrame, grants: DataFrame, assets: DataFrame, log: DataFrame,
+                  public_role: str = "public") -> DataFrame:
+    """Whole-object grants whose permission no principal they reach has used on their asset.
+
+    Only permissions in ``PERMISSION_ACTIONS`` can be judged. The log is reduced to one row per
+    principal, object and action before any join.
+    """
+    actions = F.create_map(*[F.lit(x) for pair in PERMISSION_ACTIONS.items() for x in reversed(pair)])
+    place = ["server_instance_name", "database_name", "object_id"]
+    used = (log.filter(F.col("succeeded") & (F.col("action_group") == "SCHEMA_OBJECT_ACCESS_GROUP")
+                       & F.col("action_id").isin(*PERMISSION_ACTIONS.values()))
+            .select(F.col("server_principal_id").alias("principal_id"), *place,
+                    actions[F.col("action_id")].alias("permission")).distinct()
+            .join(assets.select("asset_id", *place), place)
+            .select("principal_id", "asset_id", "permission").distinct())
+    own = principals.select("principal_id", F.col("principal_name").alias("grantee"))
+    roles = role_closure(principals).join(own.withColumnRenamed("principal_id", "role_id"), "role_id")
+    names = own.unionByName(roles.select("principal_id", "grantee")).distinct()
+    public = (used.join(own, "principal_id", "left_semi").select("asset_id", "permission").distinct()
+              .withColumn("grantee", F.lit(public_role)))
+    reached = used.join(names, "principal_id").select("asset_id", "permission", "grantee").unionByName(public)
+    judged = grants.filter(F.col("column_name").isNull() & F.col("state").isin("GRANT", "GRANT_WITH_GRANT_OPTION")
+                           & F.col("permission").isin(*PERMISSION_ACTIONS))
+    return (judged.join(reached, ["asset_id", "permission", "grantee"], "left_anti")
+            .select("grant_id", "asset_id", "grantee", "permission", "granted_at"))

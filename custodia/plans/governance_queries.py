@@ -203,6 +203,32 @@ SELECT principal_id, asset_id, permission FROM m WHERE state = 'DENY'
 """
 
 
+def unused_grants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grants that nobody they reach has used anywhere in the log: candidates to revoke."""
+    return principals.unused_grants(*(table(spark, tables_dir, name) for name in
+                                      ("principals", "asset_grants", "data_assets", "audit_records")))
+
+
+UNUSED_GRANTS_SQL = f"""{_REACH_SQL},
+names AS (SELECT principal_id, principal_name AS name FROM principals
+          UNION SELECT principal_id, 'public' FROM principals
+          UNION SELECT r.principal_id, p.principal_name FROM r JOIN principals p ON r.role_id = p.principal_id),
+actions(permission, action_id) AS (VALUES ('SELECT', 'SL'), ('INSERT', 'IN'), ('UPDATE', 'UP'), ('DELETE', 'DL'),
+                                          ('EXECUTE', 'EX'), ('REFERENCES', 'RF')),
+used AS (SELECT DISTINCT n.name, a.asset_id, c.permission
+         FROM audit_records l JOIN actions c ON l.action_id = c.action_id
+         JOIN data_assets a ON l.server_instance_name = a.server_instance_name
+              AND l.database_name = a.database_name AND l.object_id = a.object_id
+         JOIN names n ON n.principal_id = l.server_principal_id
+         WHERE l.succeeded AND l.action_group = 'SCHEMA_OBJECT_ACCESS_GROUP')
+SELECT grant_id, asset_id, grantee, permission, granted_at FROM asset_grants g
+WHERE column_name IS NULL AND state IN ('GRANT', 'GRANT_WITH_GRANT_OPTION')
+  AND permission IN (SELECT permission FROM actions)
+  AND NOT EXISTS (SELECT 1 FROM used u WHERE u.name = g.grantee AND u.asset_id = g.asset_id
+                  AND u.permission = g.permission)
+"""
+
+
 def privileged_principal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity of every login holding sysadmin directly or through nested roles."""
     pr = table(spark, tables_dir, "principals")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from custodia.operators.archive import AuditArchive
+from custodia.operators.archive import AuditArchive, new_load_id
 from custodia.operators.audit import capture_scope, event_fingerprint
 from custodia.operators.ingest import LoadLog, Quarantine, ingest_audit_files
 from custodia.schemas import ARCHIVE_KEY, RAW_AUDIT_SCHEMA
@@ -63,7 +63,7 @@ def ingest_audit_stream(spark: SparkSession, stream: DataFrame, archive: AuditAr
 
     def load(batch: DataFrame, batch_id: int) -> None:
         ingest_audit_files(spark, batch, archive, quarantine, f"{checkpoint.rstrip('/')}-staging",
-                           load_id=f"batch-{batch_id}", load_log=load_log)
+                           load_id=new_load_id(f"batch-{batch_id}"), load_log=load_log)
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
