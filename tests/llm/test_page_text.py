@@ -33,3 +33,24 @@ def test_pages(spark):
     assert got[3].text == f"Text 3 {'w ' * 40}".strip() and got[3].n_chars == len(got[3].text)
     assert [got[k].text for k in (10, 11, 12, 13)] == ["", "", "cut off &", "plain <text>"]
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_marks_never_take_the_article_along():
+    story = "<p>" + "The story goes on. " * 9 + "</p>"
+    for page in (f"<head><meta charset=utf-8><title>t</title><body>{story}", f"<head><title>t</title>{story}",
+                 f"<div class='content-sidebar-wrap'>{story}</div>", f"<main class=no-sidebar>{story}</main>",
+                 f"<article class='post category-social'>{story}</article>", f"<div class=widget><article>{story}</article></div>",
+                 f"<body><form><nav><a>menu</a></nav>{story}<div class=comments>{'me too ' * 90}</div></form>"):
+        assert main_text(page, *learn_wrapper([page])) == ("The story goes on. " * 9).strip()
+
+
+def test_headline_and_short_sections_outside_the_body_stay():
+    pages = [f"<nav>menu</nav><article><h1>Title {k}</h1><div class=body><p>{f'word{k} ' * 90}</p></div><p>End {k}</p></article>" for k in range(4)]
+    region, constant = learn_wrapper(pages)
+    assert main_text(pages[1], region, set(constant)) == f"Title 1 {'word1 ' * 90}End 1"
+
+
+def test_deep_pages():
+    for page in ("<table>" + "<tr><td>cell" * 3000, "<dl>" + "<dt>cell<dd>cell" * 1500, "<div>cell" * 3000):
+        region, constant = learn_wrapper([page, page + "<p>more"])
+        assert main_text(page, region, set(constant)) == ("cell " * 3000).strip()
