@@ -13,7 +13,7 @@ of a list first, and a line that has found its match takes no part in later step
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -26,9 +26,16 @@ STEPS = (0, 2, 16, 128)    # places in a list at which each step of the search s
 SPACES = "\t\x0b\x0c\r"    # white space inside a line, besides the space
 
 WORDS = f"filter(split(translate(x, '{SPACES}', '    '), ' '), w -> w != '')"
+ID = ["unnamed", "doc_id"]  # of a document, in the corpus's order
 NEXT = ", ".join(f"words[i + {k}]" for k in range(1, WIDTH))
 
 
+def document_id(docs: DataFrame) -> list[Column]:
+    """The columns ``ID``, never NULL. Documents without a ``doc_id`` come last and are told apart by a hash of their text."""
+    return [F.expr("CASE WHEN doc_id IS NULL THEN (xxhash64(text) & 9223372036854775806) + 1 ELSE 0 END").alias("unnamed"),
+            F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("doc_id")]
+
+
 def with_one(docs: DataFrame, one_row: DataFrame) -> DataFrame:
     """``docs`` with the columns of a table of one row, whose size must be bounded."""
     return docs.withColumn("one", F.lit(1)).join(F.broadcast(one_row.withColumn("one", F.lit(1))), "one").drop("one")
@@ -47,6 +54,12 @@ def likely_in(docs: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame
     return with_one(docs, marks).where(f"getbit(marks[int({at} div 64)], int({at} % 64)) = {int(inside)}").drop("marks")
 
 
+def single_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, row`` with one row for each ``doc_id``, which must not be NULL."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    return likely_in(docs, repeated, False).unionByName(likely_in(docs, repeated).dropDuplicates(["doc_id"]))
+
+
 def word_rarity(docs: DataFrame) -> DataFrame:
     """One row, ``rarity``: for each bucket of word hashes a number that grows with the logarithm of
     how often the corpus has its words. Its size does not depend on the corpus."""
@@ -70,36 +83,36 @@ def sequences(word_hashes: str, low_bits: int) -> str:
 
 
 def line_prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, line, size, print, prefix`` of every line that has words: its number from 0, how many
+    """``unnamed, doc_id, line, size, print, prefix`` of every line that has words: its number from 0, how many
     different sequences it has, a hash of these, and the rarest ones, of which similar lines share one."""
     hashed = (f"transform(transform({WORDS}, w -> xxhash64(w)), "
               f"h -> shiftleft(bigint(rarity[int(h & {BUCKETS - 1})]), 48) | (h & {(1 << 48) - 1}))")
     lines = (with_one(docs, word_rarity(docs))
-             .select("doc_id", F.posexplode(F.expr(f"transform(split(text, '\\n'), x -> {hashed})")).alias("line", "words"))
-             .where("size(words) > 0").select("doc_id", "line", F.expr(f"sort_array({sequences('words', 48)})").alias("all"))
+             .select(*ID, F.posexplode(F.expr(f"transform(split(text, '\\n'), x -> {hashed})")).alias("line", "words"))
+             .where("size(words) > 0").select(*ID, "line", F.expr(f"sort_array({sequences('words', 48)})").alias("all"))
              .withColumn("size", F.size("all")))
-    return lines.select("doc_id", "line", "size", F.struct(F.xxhash64("all"), F.hash("all")).alias("print"),
+    return lines.select(*ID, "line", "size", F.struct(F.xxhash64("all"), F.hash("all")).alias("print"),
                         F.expr(f"slice(all, 1, size - ({percent} * size + 99) div 100 + 1)").alias("prefix"))
 
 
 def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = None) -> DataFrame:
-    """``doc_id, line`` of every line with words that no earlier line resembles."""
+    """``unnamed, doc_id, line`` of every line with words that no earlier line resembles."""
     scratch = scratch or Scratch(docs.sparkSession, "line-dedup")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(*document_id(docs), "text")
     first = line_prefixes(docs, percent).groupBy("print").agg(
-        F.min(F.struct("doc_id", "line", "size", "prefix")).alias("x")).select("x.*")
-    listed = first.select("doc_id", "line", "size", F.posexplode("prefix").alias("at", "word"))
-    order = Window.partitionBy("word").orderBy("doc_id", "line")
+        F.min(F.struct(*ID, "line", "size", "prefix")).alias("x")).select("x.*")
+    listed = first.select(*ID, "line", "size", F.posexplode("prefix").alias("at", "word"))
+    order = Window.partitionBy("word").orderBy(*ID, "line")
     # Lists of one line go, but for each line's first entry, which stands for the line itself.
     listed = (listed.withColumn("place", F.row_number().over(order) - 1).withColumn("more", F.lead("line").over(order).isNotNull())
               .withColumn("open", F.expr("place > 0 OR more")).where("open OR at = 0").drop("more"))
     entries = scratch.write(listed, "lists")
-    first, listed = entries.where("at = 0").select("doc_id", "line"), entries.where("open").drop("open")
-    wanted = scratch.write(listed.select("doc_id", "line").distinct(), "candidates")
-    texts = (likely_in(docs, wanted).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "x"))
-             .join(wanted, ["doc_id", "line"], "left_semi")
-             .select("doc_id", "line", F.expr(f"transform({WORDS}, w -> xxhash64(w))").alias("words")))
-    texts = scratch.write(texts.select("doc_id", "line", F.expr(sequences("words", 64)).alias("words")), "texts")
+    first, listed = entries.where("at = 0").select(*ID, "line"), entries.where("open").drop("open")
+    wanted = scratch.write(listed.select(*ID, "line").distinct(), "candidates")
+    texts = (likely_in(docs, wanted).select(*ID, F.posexplode(F.split("text", "\n")).alias("line", "x"))
+             .join(wanted, [*ID, "line"], "left_semi")
+             .select(*ID, "line", F.expr(f"transform({WORDS}, w -> xxhash64(w))").alias("words")))
+    texts = scratch.write(texts.select(*ID, "line", F.expr(sequences("words", 64)).alias("words")), "texts")
 
     going, still = None, listed
     for low, high in zip(STEPS, [*STEPS[1:], None], strict=True):
@@ -107,17 +120,17 @@ def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = Non
         pairs = still.alias("b").join(earlier.alias("a"), F.expr(f"""a.word = b.word AND a.place < b.place
             AND 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)
             AND {100 + percent} * least(a.size - a.at, b.size - b.at) >= {percent} * (a.size + b.size)"""))
-        pairs = pairs.select(*[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("doc_id", "line")]).distinct()
+        pairs = pairs.select(*[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in (*ID, "line")]).distinct()
         for s in "ab":
             pairs = pairs.join(texts.select(*[F.col(c).alias(f"{c}_{s}") for c in texts.columns]),
-                               [f"doc_id_{s}", f"line_{s}"])
+                               [f"{c}_{s}" for c in (*ID, "line")])
         both = F.size(F.array_intersect("words_a", "words_b"))
         found = scratch.write(pairs.where((100 + percent) * both >= percent * (F.size("words_a") + F.size("words_b")))
-                              .select(F.col("doc_id_b").alias("doc_id"), F.col("line_b").alias("line")).distinct(), "similar")
+                              .select(*[F.col(f"{c}_b").alias(c) for c in (*ID, "line")]).distinct(), "similar")
         going = found if going is None else going.unionByName(found)
         if high is not None:
-            still = still.where(F.col("place") > high).join(going, ["doc_id", "line"], "left_anti")
-    return first.join(going, ["doc_id", "line"], "left_anti")
+            still = still.where(F.col("place") > high).join(going, [*ID, "line"], "left_anti")
+    return first.join(going, [*ID, "line"], "left_anti")
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -126,14 +139,15 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines end at line feeds. Blank lines stay, and so does a NULL text. A document whose every line
     repeats earlier ones is left with an empty text. Words count as they are written; ties can't
     occur, as lines are ordered by document and place. Rows that share a ``doc_id`` count as copies
-    of one document, whose lines are judged by their number.
+    of one document, whose lines are judged by their number; so do rows of one text that have no ``doc_id``.
     """
-    doc, lines = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("doc", "lines"))
-    kept = kept_lines(docs, percent).groupBy(F.col("doc_id").alias(doc)).agg(F.collect_set("line").alias(lines))
+    unnamed, doc, lines = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("unnamed", "doc", "lines"))
+    kept = kept_lines(docs, percent).groupBy(F.col("unnamed").alias(unnamed), F.col("doc_id").alias(doc)).agg(F.collect_set("line").alias(lines))
     blank = f"trim(translate(x, '{SPACES}', '    ')) = ''"
     text = F.expr(f"""array_join(filter(split(text, '\\n'),
         (x, i) -> {blank} OR coalesce(array_contains({lines}, i), false)), '\n')""")
-    return docs.join(kept, docs["doc_id"] == kept[doc], "left").select(
+    ids = document_id(docs)
+    return docs.join(kept, (ids[0] == kept[unnamed]) & (ids[1] == kept[doc]), "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 

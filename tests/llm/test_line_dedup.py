@@ -43,3 +43,9 @@ def test_lines_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_without_id_come_last(spark):
+    rows = [(None, "shared by two\nfirst of its own"), (None, "second of its own\nshared by two"), (7, "shared by two"), (None, None)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(None, "first of its own"), (None, "second of its own"), (7, "shared by two"), (None, None)}
