@@ -29,9 +29,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its five-word shingles."""
-    kept = shingle_join.similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group that shares at least 80 % of its five-word shingles, that of the smallest ``doc_id``.
+
+    Each text is judged on its own, also where several have one ``doc_id`` or none.
+    """
+    key = F.xxhash64("doc_id", "text").alias("doc_id")
+    groups = shingle_join.similar_groups(docs.select(key, "text")).select("doc_id", "component_id").distinct()
+    named = docs.select(key, F.struct(F.col("doc_id").isNull(), "doc_id").alias("name")).distinct()
+    kept = groups.join(named, "doc_id").groupBy("component_id").agg(F.min_by("doc_id", F.struct("name", "doc_id")).alias("doc_id"))
+    rows = line_dedup.single_rows(docs.select(key, F.struct(*docs.columns).alias("row")))
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from custodia.llm.groups import Scratch
+from custodia.llm.line_dedup import single_rows
 
 WEIGHTS = (3, 1, 2)   # of the sources in code-point order, repeating
 SHARE = 1.5           # words of the mix for each word there is
@@ -115,13 +116,12 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights=WEIGHTS, share=SHARE,
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix uses, with all their columns: a document comes once for each pass in
-    which the mix takes more than half of its words, whole. Rows with equal ids count as one."""
-    lines, pieces = mix_sources(docs, Scratch(docs.sparkSession, "source-mix"))
+    which the mix takes more than half of its words, whole. Repeated rows count as separate documents."""
+    key = F.xxhash64("doc_id", "source", "text").alias("doc_id")
+    lines, pieces = mix_sources(docs.select(key, "source", "text"), Scratch(docs.sparkSession, "source-mix"))
     used = pieces.groupBy("place", "line_start", "pass").agg(F.sum("words").alias("taken"))
-    doc = "doc" + "_" * max(map(len, docs.columns))
-    times = (lines.where("size > 0").join(used, ["place", "line_start"]).where("2 * taken > size")
-             .select(F.col("doc_id").alias(doc), "pass").distinct())
-    return docs.join(times, docs["doc_id"] == times[doc]).select(*[docs[c] for c in docs.columns])
+    times = lines.where("size > 0").join(used, ["place", "line_start"]).where("2 * taken > size").select("doc_id")
+    return single_rows(docs.select(key, F.struct(*docs.columns).alias("row"))).join(times, "doc_id").select("row.*")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
