@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from custodia.llm.groups import Scratch
 from custodia.llm.url_filter import url_parts
 
-SAMPLES = 6          # pages of a host that its wrapper is learned from, chosen by a hash of page_id
+SAMPLES = 6          # pages of one layout of a host, and of all its layouts, that its wrapper is learned from
+LONGEST = 8          # blocks of a page of which one must be new for the page to be a sample
 SAME_PAGE = 0.5      # share of equal text from which two pages are copies, not examples of a template
 
 RAW = {"script", "style", "noscript", "template", "iframe", "svg", "textarea", "title"}
@@ -278,20 +280,51 @@ def main_text(page: str, region: int, constant: set[int]) -> str:
     return " ".join("".join(out).split())
 
 
+def profile(page: str) -> tuple[int, int, list[int], list[int]]:
+    """A hash of the page's text; its layout, which is the path of the container around the longest
+    block; and the hashes of path and text of its longest blocks and of all."""
+    blocks = block_texts(list(walk(parse(page))))
+    longest = sorted(blocks, key=lambda b: -len(blocks[b]))[:LONGEST]
+    at = longest[0] if longest else None
+    while at and at.tag not in CONTAINERS and at.parent:
+        at = at.parent
+    keys = {b: digest(b.path, text) for b, text in blocks.items()}
+    return digest(0, "\n".join(blocks.values())), at.path if at else 0, [keys[b] for b in longest], sorted(set(keys.values()))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
     ``text`` is never NULL; a NULL or empty page gives an empty one. Pages without a host share one
     wrapper. A host with too few different pages has no template texts, only a content region.
+
+    Wrappers are learned for each layout of a host and for the host as a whole, from pages that differ
+    in their longest blocks, so copies of one page don't crowd out the others. A text found constant
+    counts as the template's if at least half of the different pages there have it.
     """
+    scratch = Scratch(pages.sparkSession, "page-text")
     pages = pages.select("page_id", "url", "html", url_parts(F.col("url"))[0].alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    samples = (pages.where("trim(html) != ''").withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLES)
-               .select("host", "place", "html"))
+    filled = pages.where("trim(html) != ''").select("host", F.xxhash64("page_id", "html").alias("page"), "html")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [profile(page) for page in batch.column(2).to_pylist()]
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            yield pa.record_batch([batch.column(0), batch.column(1), *(pa.array([m[k] for m in made], t) for k, t in enumerate(kinds))],
+                                  names=["host", "page", "print", "layout", "longest", "blocks"])
+
+    profiles = filled.mapInArrow(describe, "host string, page long, print long, layout long, longest array<long>, blocks array<long>")
+    different = scratch.write(profiles.groupBy("host", "print").agg(F.min(F.struct("page", "layout", "longest", "blocks")).alias("x"))
+                              .select("host", "x.page", F.explode(F.array("x.layout", F.lit(0))).alias("layout"), "x.longest", "x.blocks"), "profiles")
+    order = Window.partitionBy("host", "layout").orderBy("page")
+    chosen = (different.select("host", "layout", "page", F.explode("longest").alias("block"))
+              .groupBy("host", "layout", "block").agg(F.min("page").alias("page")).select("host", "layout", "page").distinct()
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLES))
+    samples = (filled.drop("host").join(chosen, "page").groupBy("host", "layout", "place").agg(F.min("html").alias("html")))
 
     def learn(table: pa.Table) -> pa.Table:
         region, constant = learn_wrapper([h for _, h in sorted(zip(table["place"].to_pylist(), table["html"].to_pylist(), strict=True))])
-        return pa.table({"host": table["host"][:1], "region": pa.array([region], pa.int64()), "constant": pa.array([constant], pa.list_(pa.int64()))})
+        return pa.table({"host": table["host"][:1], "layout": table["layout"][:1], "region": pa.array([region], pa.int64()), "constant": pa.array([constant], pa.list_(pa.int64()))})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -300,7 +333,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(made, pa.string()),
                                    pa.array([len(t) for t in made], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
-    wrappers = samples.groupBy("host").applyInArrow(learn, "host string, region long, constant array<long>")
+    learned = scratch.write(samples.groupBy("host", "layout").applyInArrow(
+        learn, "host string, layout long, region long, constant array<long>"), "learned")
+    held = different.select("host", "layout", F.explode("blocks").alias("block")).groupBy("host", "layout", "block").agg(F.count("*").alias("n"))
+    there = different.groupBy("host", "layout").agg(F.count("*").alias("pages"))
+    constant = (learned.select("host", "layout", F.explode("constant").alias("block")).join(held, ["host", "layout", "block"])
+                .join(there, ["host", "layout"]).where("2 * n >= pages").groupBy("host").agg(F.collect_set("block").alias("constant")))
+    wrappers = learned.where("layout = 0").select("host", "region").join(constant, "host", "left")
     kind = pages.schema["page_id"].dataType.simpleString()
     return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "region", "constant").mapInArrow(
         read, f"page_id {kind}, url string, text string, n_chars long")

@@ -54,3 +54,15 @@ def test_deep_pages():
     for page in ("<table>" + "<tr><td>cell" * 3000, "<dl>" + "<dt>cell<dd>cell" * 1500, "<div>cell" * 3000):
         region, constant = learn_wrapper([page, page + "<p>more"])
         assert main_text(page, region, set(constant)) == ("cell " * 3000).strip()
+
+
+def test_template_is_found_beside_copies_and_second_layouts(spark):
+    """Made-up pages: most are copies of one, and a few have a layout and a notice of their own."""
+    pages = [f"<div class=story><p>Read our terms.</p><p>{'copied story ' * 20}</p></div><p>{k}</p>" for k in range(40)]
+    pages += [f"<div class=story><p>Read our terms.</p><p>{f'story{k} ' * 20}</p></div>" for k in range(6)]
+    pages += [f"<div class=report><p>All rights kept.</p><p>{f'report{k} ' * 20}</p></div><p>End {k}</p>" for k in range(5)]
+    rows = [(k, "http://h.org/", page) for k, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[7] == f"{'copied story ' * 20}7"
+    assert got[42] == ("story2 " * 20).strip()
+    assert got[48] == f"{'report2 ' * 20}End 2"
