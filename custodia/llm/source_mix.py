@@ -116,12 +116,14 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights=WEIGHTS, share=SHARE,
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents that the mix uses, with all their columns: a document comes once for each pass in
-    which the mix takes more than half of its words, whole. Repeated rows count as separate documents."""
+    which the mix takes more than half of its words, whole. Repeated rows count as separate documents.
+    Rows are in the order of the mix, by the first slot that takes from them."""
     key = F.xxhash64("doc_id", "source", "text").alias("doc_id")
     lines, pieces = mix_sources(docs.select(key, "source", "text"), Scratch(docs.sparkSession, "source-mix"))
-    used = pieces.groupBy("place", "line_start", "pass").agg(F.sum("words").alias("taken"))
-    times = lines.where("size > 0").join(used, ["place", "line_start"]).where("2 * taken > size").select("doc_id")
-    return single_rows(docs.select(key, F.struct(*docs.columns).alias("row"))).join(times, "doc_id").select("row.*")
+    used = pieces.groupBy("place", "line_start", "pass").agg(F.sum("words").alias("taken"), F.min("slot").alias("slot"))
+    times = lines.where("size > 0").join(used, ["place", "line_start"]).where("2 * taken > size").select("doc_id", "slot")
+    rows = single_rows(docs.select(key, F.struct(*docs.columns).alias("row")))
+    return rows.join(times, "doc_id").orderBy("slot").select("row.*")
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

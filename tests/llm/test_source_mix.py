@@ -48,3 +48,10 @@ def test_columns_may_clash_and_tables_be_empty(spark):
     assert {(r.doc_id, r.size, r.place) for r in mixed_documents(docs).collect()} == {(1, 5, "x")}
     empty = mixed_documents(docs.where("false"))
     assert empty.columns == docs.columns and empty.count() == 0
+
+
+def test_documents_come_interleaved(spark):
+    docs = spark.createDataFrame([(k, f"w{k} " * 1024, "ab"[k % 2]) for k in range(60)], SCHEMA)
+    got = "".join(r.source for r in mixed_documents(docs).select("source").collect())
+    assert (got.count("a"), got.count("b")) == (60, 30)
+    assert all("b" in got[k:k + 6] for k in range(len(got) - 5))
