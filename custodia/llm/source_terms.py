@@ -29,18 +29,30 @@ MIN_DOCS = 10          # documents of a language that must contain a term
 TOP_TERMS = 10         # terms reported for each source
 LEVEL = 8              # bytes of the first prefixes
 SHARE = 1_000_000_000  # shares of terms are counted in this many parts
-CELLS = 1 << 21        # sources times terms that one task compares
+CELLS = 1 << 18        # sources times terms that one task compares
+SLICE_BYTES = 16 << 20  # letters of the documents that are counted together; a longer document stays whole
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def _slice_terms(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of whole texts: each word's text and length, and the words' letters, A-Z as a-z."""
+    parts, size = [], 0
+    for first, data, starts, ends, rows in word_spans(texts, NO_LETTER):
+        parts.append((np.repeat(np.arange(first, first + len(rows) - 1), np.diff(rows)), ends - starts, LOWER[data[~NO_LETTER[data]]]))
+        size += len(parts[-1][2])
+        if size >= SLICE_BYTES:
+            yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+            parts, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _numbered_terms(sizes: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The number of each word's term, and the terms in order of bytes."""
-    edges = np.zeros(len(starts) + 1, dtype=np.int64)
-    np.cumsum(ends - starts, out=edges[1:])
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts),
-                                  [None, pa.py_buffer(edges), pa.py_buffer(LOWER[data[~NO_LETTER[data]]])]).dictionary_encode()
+    edges = np.append(0, np.cumsum(sizes))
+    words = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(edges), pa.py_buffer(letters)]).dictionary_encode()
     order = pc.array_sort_indices(words.dictionary).to_numpy()
     rank = np.empty(len(order), dtype=np.int64)
     rank[order] = np.arange(len(order))
@@ -53,13 +65,11 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lang, source = (batch.column(k).fill_null("").dictionary_encode() for k in (0, 1))
         in_lang, in_source = (x.indices.to_numpy().astype(np.int64) for x in (lang, source))
-        for first, data, starts, ends, rows in word_spans(batch.column(2), NO_LETTER):
-            if not len(starts):
-                continue
-            word, terms = _slice_terms(data, starts, ends)
-            doc, n = np.repeat(np.arange(len(rows) - 1), np.diff(rows)), len(terms)
+        for doc, sizes, letters in _slices(batch.column(2)):
+            word, terms = _numbered_terms(sizes, letters)
+            n = len(terms)
             at, term = np.divmod(np.unique(doc * n + word), n)
-            key, row = np.unique(in_lang[first + at] * n + term, return_inverse=True)
+            key, row = np.unique(in_lang[at] * n + term, return_inverse=True)
 
             sizes = pc.binary_length(terms).to_numpy()
             levels = [LEVEL]
@@ -73,8 +83,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 docs[:, k] = np.bincount(row, opens, len(key))
             needed = np.searchsorted(levels, sizes[key % n], "right") + 1
 
-            used, uses = np.unique((in_lang[first + doc] * n + word) * len(source.dictionary) + in_source[first + doc],
-                                   return_counts=True)
+            used, uses = np.unique((in_lang[doc] * n + word) * len(source.dictionary) + in_source[doc], return_counts=True)
             sources = source.dictionary.take(pa.array(used % len(source.dictionary)))
             yield pa.record_batch({
                 "lang": lang.dictionary.take(pa.array(key // n)),
