@@ -95,10 +95,12 @@ def assess(assets: DataFrame, registry: DataFrame, grants: DataFrame, allowlist:
         F.concat(F.lit("not encrypted at rest: "), F.coalesce(F.col("database_name"), F.lit("")),
                  F.lit("."), F.coalesce(F.col("object_name"), F.lit(""))).alias("detail"),
         F.lit("Turn on encryption at rest for the asset.").alias("remediation"))
-    priv = privileged_usage(archive).select(
-        F.lit("VA1143").alias("rule_id"),
-        F.concat(F.col("server_principal_name"), F.lit("@"), F.col("database_name")).alias(
-            "subject"),
+    # A NULL name is written as empty text; logins and databases that then read alike are one subject.
+    subject = F.concat(F.coalesce("server_principal_name", F.lit("")), F.lit("@"),
+                       F.coalesce("database_name", F.lit("")))
+    priv = privileged_usage(archive).groupBy(subject.alias("subject")).agg(
+        F.sum("events").alias("events")).select(
+        F.lit("VA1143").alias("rule_id"), "subject",
         F.concat(F.col("events").cast("string"), F.lit(" event(s) as the database owner")).alias(
             "detail"),
         F.lit("Use a least-privilege user for routine work.").alias("remediation"))

@@ -19,9 +19,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from custodia.functions.timeparse import open_end, trunc_month, ts_lit
-from custodia.operators.windows import running_extreme
 
 START, END = "sys_start", "sys_end"
 BACKFILL_START = "2010-01-01 00:00:00"
@@ -235,22 +235,29 @@ def check_consistency(vt: VersionedTable) -> DataFrame:
       short ones reports both);
     * ``duplicate_current``: a key appears more than once in the current table.
 
-    Gaps are allowed. The running maximum is computed per (key, month of start), so a key
-    with a very long history does not end up in one task.
+    Gaps are allowed. Both tables are read once: the running maximum, and the number of current rows,
+    are computed per (key, month of start) and carried from month to month in a small summary, so a key
+    with a very long history does not end up in one task. Keys are taken as never NULL.
     """
     keys = list(vt.keys)
-    allv = vt.current.select(*keys, START, END).unionByName(vt.history.select(*keys, START, END))
-    nulls = allv.filter(F.col(START).isNull() | F.col(END).isNull()).withColumn(
-        "rule", F.lit("null_bound"))
-    inverted = allv.filter(F.col(END) < F.col(START)).withColumn("rule", F.lit("inverted"))
-    good = allv.filter(F.col(START).isNotNull() & F.col(END).isNotNull()
-                       & (F.col(END) >= F.col(START)))
-    prior = running_extreme(good, keys, [START, END], F.col(END), "_prior_end",
-                            bucket=trunc_month(F.col(START)), agg="max",
-                            frame="before")
-    overlaps = prior.filter(F.col("_prior_end") > F.col(START)).select(
-        *keys, START, END).withColumn("rule", F.lit("overlap"))
-    dup_keys = vt.current.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys)
-    dups = (vt.current.select(*keys, START, END).join(dup_keys, keys, "left_semi")
-            .withColumn("rule", F.lit("duplicate_current")))
-    return nulls.unionByName(inverted).unionByName(overlaps).unionByName(dups).distinct()
+    rows = (vt.current.select(*keys, START, END, F.lit(1).alias("_current"))
+            .unionByName(vt.history.select(*keys, START, END, F.lit(0).alias("_current"))))
+    good = F.col(END) >= F.col(START)
+    month = F.coalesce(trunc_month(F.col(START)), ts_lit(BACKFILL_START))
+    earlier = (Window.partitionBy(*keys, "_month").orderBy(START, END)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    rows = (rows.withColumn("_month", month).withColumn("_end", F.when(good, F.col(END)))
+            .withColumn("_within", F.max("_end").over(earlier)))
+    # Taking the month's maximum from the window's result lets both uses of ``rows`` share one shuffle.
+    months = rows.groupBy(*keys, "_month").agg(F.max(F.greatest("_within", "_end")).alias("_end"),
+                                               F.sum("_current").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(*keys, "_month", F.max("_end").over(before).alias("_prior"),
+                           F.sum("_n").over(Window.partitionBy(*keys)).alias("_rows"))
+    broken = F.array(
+        F.when(F.col(START).isNull() | F.col(END).isNull(), F.lit("null_bound")),
+        F.when(F.col(END) < F.col(START), F.lit("inverted")),
+        F.when(good & (F.greatest("_within", "_prior") > F.col(START)), F.lit("overlap")),
+        F.when((F.col("_current") == 1) & (F.col("_rows") > 1), F.lit("duplicate_current")))
+    return (rows.join(months, [*keys, "_month"])
+            .select(*keys, START, END, F.explode(F.array_compact(broken)).alias("rule")).distinct())

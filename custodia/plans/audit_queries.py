@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custodia.operators import approx, audit, governance, reports
 from custodia.operators.archive import retain_segments
+from custodia.operators.exposure import exposed_persons
+from custodia.operators.tampering import altered_records
 from custodia.plans.common import (ANY_RULE_SQL, EVENTS_CTE, RAW_LIST, RULES_SQL, SCOPE_WHERE,
                                    table)
-from custodia.schemas import RAW_COLUMNS
+from custodia.schemas import ARCHIVE_COLUMNS, RAW_COLUMNS
 from custodia.sources.audit_log import select_segments
 
 # The segment wildcard the segment reader is shown with: every instance's files of
@@ -429,3 +431,44 @@ def audit_activity_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataF
     """Login-hours scored against each login's usual hourly activity."""
     return approx.activity_anomaly_scores(table(spark, tables_dir, "audit_records"),
                                           table(spark, tables_dir, "principals"))
+
+
+def archive_altered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived records that the retained log contradicts: a sign that the archive was altered after loading."""
+    return altered_records(table(spark, tables_dir, "audit_archive"), table(spark, tables_dir, "audit_records"))
+
+
+_COMPARED = [c for c in ARCHIVE_COLUMNS if c not in ("event_time", "sequence_number")]
+
+ARCHIVE_ALTERED_RECORDS_SQL = f"""
+WITH a AS (SELECT *, row_number() OVER () AS id FROM audit_archive),
+p AS (SELECT a.id, {", ".join(f"a.{c} IS NOT DISTINCT FROM r.{c} AS {c}" for c in _COMPARED)}
+      FROM a JOIN audit_records r ON a.event_time = r.event_time AND a.sequence_number = r.sequence_number),
+g AS (SELECT id, bool_or({" AND ".join(_COMPARED)}) AS sound,
+             list_filter([{", ".join(f"CASE WHEN NOT bool_or({c}) THEN '{c}' END" for c in _COMPARED)}],
+                         lambda c: c IS NOT NULL) AS changed_columns FROM p GROUP BY id)
+SELECT {", ".join(f"a.{c}" for c in ARCHIVE_COLUMNS)}, changed_columns FROM a JOIN g USING (id) WHERE NOT sound
+"""
+
+
+def breach_exposed_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After password guessing: which persons' data each attacked login has reached since, and where to
+    notify them."""
+    return exposed_persons(*(table(spark, tables_dir, name) for name in ("audit_records", "person", "person_history")))
+
+
+BREACH_EXPOSED_PERSONS_SQL = f"""
+WITH {EVENTS_CTE},
+b AS (SELECT server_principal_name, time_bucket(INTERVAL 10 MINUTE, event_time) AS t FROM ev WHERE action_id = 'LGIF'
+      GROUP BY ALL HAVING count(*) >= 5),
+attack AS (SELECT server_principal_name, min(t) AS attacked_at FROM b GROUP BY 1),
+keys AS (SELECT business_entity_id FROM person UNION SELECT business_entity_id FROM person_history),
+e AS (SELECT ev.server_principal_name, attacked_at, event_time,
+             unnest(list_distinct(regexp_extract_all(statement, 'business_entity_id = ([0-9]+)', 1))) AS k
+      FROM ev JOIN attack USING (server_principal_name)
+      WHERE succeeded AND action_group = 'SCHEMA_OBJECT_ACCESS_GROUP' AND event_time >= attacked_at)
+SELECT server_principal_name, keys.business_entity_id, attacked_at, min(event_time) AS first_reached,
+       max(event_time) AS last_reached, count(*) AS events, any_value(p.email_address) AS email_address
+FROM e JOIN keys ON k = keys.business_entity_id::VARCHAR LEFT JOIN person p ON p.business_entity_id = keys.business_entity_id
+GROUP BY 1, 2, 3
+"""

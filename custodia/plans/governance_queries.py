@@ -109,9 +109,9 @@ SELECT 'VA1219', CAST(asset_id AS VARCHAR),
        'not encrypted at rest: ' || coalesce(database_name, '') || '.' || coalesce(object_name, ''),
        'Turn on encryption at rest for the asset.' FROM unenc
 UNION ALL
-SELECT 'VA1143', server_principal_name || '@' || database_name,
-       CAST(events AS VARCHAR) || ' event(s) as the database owner',
-       'Use a least-privilege user for routine work.' FROM priv
+SELECT 'VA1143', coalesce(server_principal_name, '') || '@' || coalesce(database_name, ''),
+       CAST(sum(events) AS VARCHAR) || ' event(s) as the database owner',
+       'Use a least-privilege user for routine work.' FROM priv GROUP BY 2
 """
 
 

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from custodia.operators import temporal
 from custodia.operators.archive import restore_snapshot, save_snapshot
 from custodia.operators.changes import merge_changes
+from custodia.operators.history_repair import repair_history
+from custodia.operators.pseudonyms import pseudonymise, session_secret
 from custodia.operators.temporal import VersionedTable
 from custodia.operators.versioned_store import VersionedStore
 from custodia.plans.common import table
 from custodia.plans.person_queries import (AS_OF, COMMIT_TS_SQL, PERSON_DATA_COLUMNS,
                                             PERSON_DATA_LIST, state_at_sql)
 from custodia.schemas import PERSON_COLUMNS, PERSON_KEY, PERSON_SCHEMA
-from custodia.session import workspace
+from custodia.session import materialize, workspace
 from custodia.sources.tables import table_path
 
 # Commit time of the example update and repair.
@@ -243,3 +245,49 @@ SELECT change_id, business_entity_id,
             ELSE 'stale' END AS reason
 FROM j WHERE change_id NOT IN (SELECT change_id FROM applied)
 """
+
+
+def person_history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mend the person history, store it, and link it again once it passes the period check."""
+    store = person_store(spark, tables_dir, "person-history-repair")
+    mended = repair_history(temporal.disable_versioning(store.load()))
+    saved = store.commit(mended, rewrite_history=True)
+    return temporal.enable_versioning(saved.current, PERSON_KEY, history=saved.history, check=True).history
+
+
+_OTHER_COLUMNS = [c for c in PERSON_COLUMNS if c not in ("sys_start", "sys_end")]
+
+PERSON_HISTORY_REPAIR_SQL = f"""
+WITH h AS (SELECT DISTINCT * FROM person_history WHERE sys_end > sys_start),
+t AS (SELECT business_entity_id, sys_start AS t FROM h UNION SELECT business_entity_id, sys_end FROM h
+      UNION SELECT business_entity_id, sys_start FROM person),
+i AS (SELECT t.business_entity_id, t, lead(t) OVER (PARTITION BY t.business_entity_id ORDER BY t) AS u FROM t),
+w AS (SELECT i.t, i.u, h.*, row_number() OVER (PARTITION BY i.business_entity_id, i.t ORDER BY h.sys_start DESC, h.sys_end DESC,
+             {", ".join(f"h.{c} NULLS FIRST" for c in _OTHER_COLUMNS)}) AS n
+      FROM i JOIN h ON h.business_entity_id = i.business_entity_id AND h.sys_start <= i.t AND i.t < h.sys_end
+      LEFT JOIN (SELECT business_entity_id AS k, min(sys_start) AS live FROM person GROUP BY 1) ON k = i.business_entity_id
+      WHERE live IS NULL OR i.t < live),
+s AS (SELECT *, coalesce(lag(u) OVER g = t AND lag(sys_start) OVER g = sys_start, false) AS goes_on FROM w WHERE n = 1
+      WINDOW g AS (PARTITION BY business_entity_id ORDER BY t)),
+p AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY business_entity_id ORDER BY t) AS piece FROM s)
+SELECT {", ".join(f"any_value({c}) AS {c}" if c != "business_entity_id" else c for c in _OTHER_COLUMNS)},
+       min(t) AS sys_start, max(u) AS sys_end
+FROM p GROUP BY business_entity_id, piece
+"""
+
+#: Columns that identify a person, with their names in the pseudonymised copy.
+PERSON_TOKENS = {"business_entity_id": "person_token"} | {
+    c: c for c in ("first_name", "middle_name", "last_name", "email_address", "phone")}
+
+
+def person_pseudonymised_copy(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """All versions of all persons, current and past, with tokens in place of identities, for analysts.
+
+    ``secret`` keys the tokens. Without one it is read from the file that the setting
+    ``spark.custodia.pseudonym.secretPath`` names; with neither, the job is refused."""
+    secret = secret or session_secret(spark)
+    if not secret:
+        raise ValueError("no secret: pass one or set spark.custodia.pseudonym.secretPath")
+    persons = (table(spark, tables_dir, "person").select(*PERSON_COLUMNS)
+               .unionByName(table(spark, tables_dir, "person_history").select(*PERSON_COLUMNS)))
+    return materialize(pseudonymise(persons, PERSON_TOKENS, secret), "person-pseudonyms")
