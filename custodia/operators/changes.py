@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from custodia.functions.timeparse import parse_commit_time, trunc_month
 from custodia.operators.temporal import END, START, VersionedTable
 from custodia.operators.windows import running_extreme
-from custodia.session import materialize
+from custodia.session import workspace, write_table
 
 EDITED_COLUMNS = ["first_name", "last_name", "email_address", "email_promotion"]
 REJECT_COLUMNS = ["change_id", "business_entity_id", "reason"]
@@ -62,20 +62,32 @@ def _classify(vt: VersionedTable, changes: DataFrame, order: str) -> DataFrame:
     return allc.withColumn("reason", reason)
 
 
+def classify_changes(vt: VersionedTable, changes: DataFrame, order: str = "time") -> DataFrame:
+    """Each edit with its ``instant``, the edited columns and the ``reason`` for which it is rejected,
+    NULL if it applies."""
+    return _classify(vt, changes, order).select(*REJECT_COLUMNS, "instant", *EDITED_COLUMNS)
+
+
 def merge_changes(vt: VersionedTable, changes: DataFrame,
                   order: str = "time") -> tuple[VersionedTable, DataFrame]:
     """Apply ``changes`` (``op``, key, edited columns, ``commit_time`` text, ``change_id``)
     to ``vt``. ``order`` is ``"time"`` for the batch merge (per key by instant, then id) or
     ``"arrival"`` for change-id order. Returns the new table and the rejected edits with
-    their reason."""
-    keys = list(vt.keys)
+    their reason. Read the rejects before the new table is saved: both rest on a folder of
+    classified edits, with names and addresses in it, that goes away then."""
     # The classified edits feed the rejects, the new current rows and the closed versions;
     # writing them once keeps each of those from re-running the classification.
-    classified = materialize(_classify(vt, changes, order).select(
-        *REJECT_COLUMNS, "instant", *EDITED_COLUMNS), "classified-edits")
+    folder = workspace(changes.sparkSession, "classified-edits")
+    classified = write_table(classify_changes(vt, changes, order), folder)
     rejects = classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    applied = classified.filter(F.col("reason").isNull()).select(
-        *keys, "change_id", "instant", *EDITED_COLUMNS)
+    new = apply_edits(vt, classified.filter(F.col("reason").isNull()))
+    return replace(new, scratch=(*vt.scratch, folder)), rejects
+
+
+def apply_edits(vt: VersionedTable, applied: DataFrame) -> VersionedTable:
+    """``vt`` after edits that all apply, as ``classify_changes`` returns them."""
+    keys = list(vt.keys)
+    applied = applied.select(*keys, "change_id", "instant", *EDITED_COLUMNS)
     # Under either order the applied instants of a key increase strictly; each applied
     # version ends where the next applied one starts.
     applied = running_extreme(applied, keys, ["instant"], F.col("instant"), "_next",
@@ -103,7 +115,6 @@ def merge_changes(vt: VersionedTable, changes: DataFrame,
                       .select(*cols))
     closed = closed_original.unionByName(closed_applied)
     if not vt.versioning:
-        return replace(vt, current=new_cur), rejects
+        return replace(vt, current=new_cur)
     pending = closed if vt.pending is None else vt.pending.unionByName(closed)
-    return (replace(vt, current=new_cur, history=vt.history.unionByName(closed),
-                    pending=pending), rejects)
+    return replace(vt, current=new_cur, history=vt.history.unionByName(closed), pending=pending)

@@ -30,13 +30,16 @@ BACKFILL_START = "2010-01-01 00:00:00"
 @dataclass(frozen=True)
 class VersionedTable:
     """``current`` and ``history`` share one schema (data columns, then the period).
-    ``pending`` holds the history rows added since the table was last saved."""
+    ``pending`` holds the history rows added since the table was last saved; every current row
+    changed since then has its old version among them. ``scratch`` names folders that the unsaved
+    changes read, to be removed once they are saved."""
 
     current: DataFrame
     history: DataFrame
     keys: tuple[str, ...]
     versioning: bool = True
     pending: DataFrame | None = None
+    scratch: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

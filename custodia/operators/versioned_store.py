@@ -3,13 +3,15 @@
 Parquet files cannot be changed in place, so each saved write is a new generation::
 
     <root>/history/gen=N/   history rows added by write N (or all history, after a rewrite)
-    <root>/current/gen=N/   the whole current table after write N
+    <root>/current/gen=N/   the current table after write N
     <root>/_state/gen=N.json  written last; a generation without it was never committed
 
-Readers take the newest committed generation's current table and the history generations
-from the last rewrite up to it. A store may start from existing tables (``base_current``,
-``base_history``) that it reads but never rewrites. One writer at a time is assumed; a
-retried write simply produces the next generation.
+A store with ``buckets`` splits the current table by a hash of its key. A write then only saves the
+buckets in which it changed a row (``current/gen=N/bucket=B``); the state names the generation that
+holds each bucket. Many small writes leave many small history files, which ``merge_history`` joins.
+
+A store may start from existing tables (``base_current``, ``base_history``) that it reads but never
+rewrites. One writer at a time is assumed; a retried write simply produces the next generation.
 """
 
 from __future__ import annotations
@@ -17,32 +19,35 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custodia.operators.temporal import VersionedTable
-from custodia.session import list_dirs, path_exists, read_text, remove_own_path, write_text
+from custodia.session import list_dirs, list_files, read_text, remove_own_path, write_text
 
 
 class VersionedStore:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys,
-                 base_current: str | None = None, base_history: str | None = None):
+                 base_current: str | None = None, base_history: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = tuple(keys)
         self.base_current = base_current
         self.base_history = base_history
+        self.buckets = buckets
         self._written: list[str] = []
+        self._partly_loaded = False
 
     # -- state -------------------------------------------------------------------------
     def _state_path(self, gen: int) -> str:
         return f"{self.root}/_state/gen={gen}.json"
 
     def generation(self) -> int:
-        gens = [int(d.split("=")[1]) for d in list_dirs(self.spark, f"{self.root}/current")
-                if d.startswith("gen=") and path_exists(self.spark, self._state_path(int(d[4:])))]
-        return max(gens) if gens else 0
+        return max((int(f[4:-5]) for f in list_files(self.spark, f"{self.root}/_state")
+                    if f.startswith("gen=") and f.endswith(".json")), default=0)
 
     def state(self, gen: int | None = None) -> dict:
         gen = self.generation() if gen is None else gen
@@ -51,87 +56,143 @@ class VersionedStore:
             return json.loads(text)
         return {"versioning": True, "history_from": 1, "base_history": True}
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _current_paths(self, gen: int, state: dict) -> dict[int | None, str]:
+        """Where the current table lies: by bucket, or as one folder under None."""
+        held = state.get("current", gen)
+        if isinstance(held, dict):
+            return {int(b): f"{self.root}/current/gen={g}/bucket={b}" for b, g in held.items()}
+        return {None: f"{self.root}/current/gen={held}"} if held else {}
+
+    def _history_paths(self, gen: int, state: dict) -> list[str]:
+        gens = [*state.get("merged", []), *range(int(state.get("history_from", 1)), gen + 1)]
+        stored = set(list_dirs(self.spark, f"{self.root}/history"))
+        return [f"{self.root}/history/gen={g}" for g in gens if f"gen={g}" in stored]
+
+    def _read(self, *paths: str) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [r.bucket for r in rows.select(self._bucket().alias("bucket")).distinct().collect()]
 
     # -- reading ------------------------------------------------------------------------
-    def load(self) -> VersionedTable:
+    def load(self, touching: DataFrame | None = None) -> VersionedTable:
+        """The stored table. With ``touching``, a table of keys, a store with buckets reads only the
+        buckets of its current table in which these keys lie; what is then committed may change
+        rows of these keys only."""
         gen = self.generation()
         st = self.state(gen)
-        if gen:
-            current = self._read(f"{self.root}/current/gen={gen}")
-        elif self.base_current:
+        paths = self._current_paths(gen, st)
+        self._partly_loaded = touching is not None and None not in paths and bool(paths)
+        if self._partly_loaded:
+            wanted = set(self._buckets_of(touching))
+            paths = {b: p for b, p in paths.items() if b in wanted}
+        if not gen and self.base_current:
             current = self._read(self.base_current)
         else:
-            current = self._empty()
-        parts = []
+            current = self._read(*paths.values())
+        history = self._read(*self._history_paths(gen, st))
         if st.get("base_history", True) and self.base_history:
-            parts.append(self._read(self.base_history))
-        for g in range(int(st.get("history_from", 1)), gen + 1):
-            p = f"{self.root}/history/gen={g}"
-            if path_exists(self.spark, p):
-                parts.append(self._read(p))
-        history = parts[0] if parts else self._empty()
-        for p in parts[1:]:
-            history = history.unionByName(p)
+            history = self._read(self.base_history).unionByName(history)
         cols = [f.name for f in self.schema.fields]
         return VersionedTable(current.select(*cols), history.select(*cols), self.keys,
                               bool(st.get("versioning", True)))
 
     # -- writing ------------------------------------------------------------------------
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+
+    def _save_current(self, current: DataFrame, gen: int, changed: list[int] | None, held) -> int | dict:
+        """Save the current table, or only its ``changed`` buckets; returns what the state says of it."""
+        path = f"{self.root}/current/gen={gen}"
+        if not self.buckets:
+            self._save(current, path)
+            return gen
+        rows = current.withColumn("bucket", self._bucket())
+        kept = {}
+        if changed is not None:
+            rows = rows.filter(F.col("bucket").isin(changed))
+            kept = {b: g for b, g in held.items() if int(b) not in changed}
+        # Rebalancing keeps a bucket's files few, and splits a bucket that is too large for one task.
+        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        new = [d[7:] for d in list_dirs(self.spark, path) if d.startswith("bucket=")]
+        self._written += [f"{path}/bucket={b}" for b in new]
+        return kept | {b: gen for b in new}
+
     def commit(self, vt: VersionedTable, rewrite_history: bool = False,
                drop_base_history: bool = False, meta: dict | None = None) -> VersionedTable:
         """Save ``vt`` as the next generation: its pending history rows (or, with
         ``rewrite_history``, its whole history), then its current table, then the state.
-        ``meta`` adds entries to the committed state (for example a stream's batch id)."""
-        prev = self.state()
+        ``meta`` adds entries to the committed state (for example a stream's batch id).
+
+        A store with buckets takes the keys of the pending rows as those whose current rows changed."""
         gen = self.generation() + 1
+        prev = self.state(gen - 1)
         cols = [f.name for f in self.schema.fields]
         hist_path = f"{self.root}/history/gen={gen}"
+        held, changed = prev.get("current", gen - 1), None
+        if self._partly_loaded and (rewrite_history or vt.pending is None):
+            raise ValueError("a table of which only some buckets were loaded can't be saved as a whole")
         if rewrite_history:
-            vt.history.select(*cols).write.mode("overwrite").parquet(hist_path)
-            self._written.append(hist_path)
+            self._save(vt.history.select(*cols), hist_path)
         elif vt.pending is not None:
-            vt.pending.select(*cols).write.mode("overwrite").parquet(hist_path)
-            self._written.append(hist_path)
-        cur_path = f"{self.root}/current/gen={gen}"
-        vt.current.select(*cols).write.mode("overwrite").parquet(cur_path)
-        self._written.append(cur_path)
+            self._save(vt.pending.select(*cols), hist_path)
+            if self.buckets and isinstance(held, dict):
+                changed = self._buckets_of(self._read(hist_path))
+        current = held if changed == [] else self._save_current(vt.current.select(*cols), gen, changed, held)
         state = {
             "versioning": vt.versioning,
+            "current": current,
+            "merged": [] if rewrite_history else prev.get("merged", []),
             "history_from": gen if rewrite_history else int(prev.get("history_from", 1)),
             "base_history": (not (rewrite_history or drop_base_history)
                              and bool(prev.get("base_history", True))),
         }
         state.update(meta or {})
         write_text(self.spark, self._state_path(gen), json.dumps(state))
+        for path in vt.scratch:
+            remove_own_path(self.spark, path)
         return self.load()
 
     def set_versioning(self, on: bool) -> VersionedTable:
         vt = self.load()
         return self.commit(replace(vt, versioning=on, pending=None))
 
+    def merge_history(self) -> VersionedTable:
+        """Join the history files of all writes since the last merge into few large ones. No version
+        changes, and each is rewritten only once however often this runs."""
+        gen = self.generation()
+        st = self.state(gen)
+        since = self._history_paths(gen, st | {"merged": []})
+        if len(since) > 1:
+            self._save(self._read(*since).hint("rebalance"), f"{self.root}/history/gen={gen + 1}")
+            write_text(self.spark, self._state_path(gen + 1), json.dumps(st | {
+                "current": st.get("current", gen), "merged": [*st.get("merged", []), gen + 1], "history_from": gen + 2}))
+        return self.load()
+
     def erase_superseded(self) -> list[str]:
-        """Remove stored generations that the newest one supersedes and that this store wrote
+        """Remove stored files that the newest generation supersedes and that this store wrote
         itself; returns the superseded locations it did not write (earlier runs' files and
         base tables), which their owner must expire."""
         gen = self.generation()
         st = self.state(gen)
-        keep = {f"{self.root}/current/gen={gen}"}
-        keep |= {f"{self.root}/history/gen={g}"
-                 for g in range(int(st.get("history_from", 1)), gen + 1)}
+        keep = {*self._current_paths(gen, st).values(), *self._history_paths(gen, st)}
+        for p in [p for p in self._written if p not in keep]:
+            remove_own_path(self.spark, p)
+            self._written.remove(p)
         left = []
-        for p in list(self._written):
-            if p not in keep:
-                remove_own_path(self.spark, p)
-                self._written.remove(p)
         for sub in ("current", "history"):
             for d in list_dirs(self.spark, f"{self.root}/{sub}"):
                 p = f"{self.root}/{sub}/{d}"
-                if p not in keep and path_exists(self.spark, p):
+                inside = [f"{p}/{b}" for b in list_dirs(self.spark, p) if b.startswith("bucket=")]
+                if inside or not list_files(self.spark, p) or list_files(self.spark, p) == ["_SUCCESS"]:
+                    left += [b for b in inside if b not in keep]
+                elif p not in keep:
                     left.append(p)
         if not st.get("base_history", True) and self.base_history:
             left.append(self.base_history)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.operators import governance, principals, protect
+from custodia.operators.asset_discovery import discover_personal
 from custodia.operators.audit import distinct_events
 from custodia.plans.common import table
 from custodia.session import workspace
@@ -311,3 +312,9 @@ FROM principals p LEFT JOIN last l ON l.server_principal_id = p.principal_id, e
 WHERE NOT p.is_disabled AND (p.principal_type LIKE '%LOGIN' OR p.principal_type LIKE '%GROUP')
   AND (l.last_seen IS NULL OR l.last_seen < e.log_end - INTERVAL 7 DAY)
 """
+
+
+def personal_asset_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets that probably hold personal data among those nobody has classified, learned from the
+    classified ones. A fifth of these is kept out of the learning and scored too, to judge the scores."""
+    return discover_personal(table(spark, tables_dir, "data_assets"), table(spark, tables_dir, "audit_records"))

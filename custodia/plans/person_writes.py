@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators import temporal
 from custodia.operators.archive import restore_snapshot, save_snapshot
-from custodia.operators.changes import merge_changes
+from custodia.operators.changes import apply_edits, classify_changes, merge_changes
 from custodia.operators.history_repair import repair_history
 from custodia.operators.pseudonyms import pseudonymise, session_secret
 from custodia.operators.temporal import VersionedTable
@@ -21,17 +21,17 @@ from custodia.plans.common import table
 from custodia.plans.person_queries import (AS_OF, COMMIT_TS_SQL, PERSON_DATA_COLUMNS,
                                             PERSON_DATA_LIST, state_at_sql)
 from custodia.schemas import PERSON_COLUMNS, PERSON_KEY, PERSON_SCHEMA
-from custodia.session import materialize, workspace
+from custodia.session import materialize, remove_own_path, workspace
 from custodia.sources.tables import table_path
 
 # Commit time of the example update and repair.
 COMMIT_TIME = "2026-03-29 00:00:00"
 
 
-def person_store(spark: SparkSession, tables_dir: str, job: str) -> VersionedStore:
+def person_store(spark: SparkSession, tables_dir: str, job: str, buckets: int | None = None) -> VersionedStore:
     return VersionedStore(spark, workspace(spark, job), PERSON_SCHEMA, PERSON_KEY,
                           base_current=table_path(tables_dir, "person"),
-                          base_history=table_path(tables_dir, "person_history"))
+                          base_history=table_path(tables_dir, "person_history"), buckets=buckets)
 
 
 def enable_person_versioning(plain: DataFrame) -> VersionedTable:
@@ -255,6 +255,41 @@ def person_history_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temporal.enable_versioning(saved.current, PERSON_KEY, history=saved.history, check=True).history
 
 
+#: Buckets of a store that many small writes change.
+STORE_BUCKETS = 16
+
+
+def person_store_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A store after a season of daily commits, put in order: the edit feed is applied day by day, each
+    day as a commit of its own, then the many small history files are merged and superseded copies
+    removed. Returns every stored version, which the upkeep leaves as they were."""
+    store = person_store(spark, tables_dir, "person-upkeep", STORE_BUCKETS)
+    vt, folder = store.load(), f"{store.root}/_edits"
+    edits = classify_changes(vt, table(spark, tables_dir, "person_changes")).withColumn("day", F.to_date("instant"))
+    edits.filter("day IS NOT NULL").repartition("day").write.partitionBy("day").parquet(folder)
+    daily = spark.read.schema(edits.schema).parquet(folder)
+    for day in sorted(r.day for r in daily.select("day").distinct().collect()):
+        vt = store.commit(apply_edits(vt, daily.filter((F.col("day") == F.lit(day)) & F.col("reason").isNull())))
+    remove_own_path(spark, folder)
+    vt = store.merge_history()
+    store.erase_superseded()
+    return vt.current.unionByName(vt.history)
+
+
+PERSON_STORE_UPKEEP_SQL = f"""
+WITH {_CHANGES_CTE},
+v AS (SELECT p.business_entity_id, p.person_type, p.title, p.first_name, p.middle_name, p.last_name, p.suffix,
+             p.email_address, p.phone, p.email_promotion, p.modified_date, p.sys_start FROM person p
+      UNION ALL
+      SELECT p.business_entity_id, p.person_type, p.title, a.first_name, p.middle_name, a.last_name, p.suffix,
+             a.email_address, p.phone, a.email_promotion, a.instant, a.instant
+      FROM applied a JOIN person p ON a.business_entity_id = p.business_entity_id)
+SELECT *, coalesce(lead(sys_start) OVER (PARTITION BY business_entity_id ORDER BY sys_start),
+                   TIMESTAMP '9999-12-31 23:59:59.999999') AS sys_end FROM v
+UNION ALL SELECT * FROM person_history
+"""
+
+
 _OTHER_COLUMNS = [c for c in PERSON_COLUMNS if c not in ("sys_start", "sys_end")]
 
 PERSON_HISTORY_REPAIR_SQL = f"""

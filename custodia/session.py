@@ -87,10 +87,13 @@ def workspace(spark: SparkSession, job: str) -> str:
 def materialize(df, job: str):
     """Write ``df`` once to a new folder under the shared checkpoint root and return it read
     back: one job, and the result no longer depends on the plan that produced it."""
-    spark = df.sparkSession
-    path = workspace(spark, job)
+    return write_table(df, workspace(df.sparkSession, job))
+
+
+def write_table(df, path: str):
+    """Write ``df`` to the new folder ``path`` and return it read back."""
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -131,6 +134,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):

@@ -45,7 +45,7 @@ def apply_change_stream(spark: SparkSession, stream: DataFrame, store: Versioned
         state = store.state()
         if state.get("stream") == run and int(state.get("stream_batch", -1)) >= batch_id:
             return
-        vt = store.load()
+        vt = store.load(touching=batch)
         new, rejects = merge_changes(vt, batch, order="arrival")
         rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={run}-{batch_id}")
         store.commit(new, meta={"stream": run, "stream_batch": batch_id})
