@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from custodia.session import remove_own_path, workspace
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Intermediate tables of one operator run, under the shared checkpoint folder.
 
     A written table cuts the lineage: losing an executor costs a read, not the whole run.
-    ``drop`` removes tables that this object wrote and nothing reads any more.
+    ``drop`` removes tables that this object wrote and nothing reads any more, and ``drop_others`` all but
+    those named. The shuffle files of a write go as soon as it is done.
     """
 
     def __init__(self, spark, job: str):
@@ -21,7 +25,12 @@ class Scratch:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{len(self.paths)}-{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = (path, table)
         return table
@@ -31,6 +40,9 @@ class Scratch:
             if path := self.paths.get(id(table), ("", None))[0]:
                 remove_own_path(self.spark, path)
 
+    def drop_others(self, *tables: DataFrame) -> None:
+        self.drop(*(table for _, table in self.paths.values() if not any(table is kept for kept in tables)))
+
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``): the smallest node reachable.

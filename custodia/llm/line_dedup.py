@@ -142,7 +142,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     of one document, whose lines are judged by their number; so do rows of one text that have no ``doc_id``.
     """
     unnamed, doc, lines = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("unnamed", "doc", "lines"))
-    kept = kept_lines(docs, percent).groupBy(F.col("unnamed").alias(unnamed), F.col("doc_id").alias(doc)).agg(F.collect_set("line").alias(lines))
+    scratch = Scratch(docs.sparkSession, "line-dedup")
+    kept = scratch.write(kept_lines(docs, percent, scratch).groupBy(F.col("unnamed").alias(unnamed), F.col("doc_id").alias(doc))
+                         .agg(F.collect_set("line").alias(lines)), "kept")
+    scratch.drop_others(kept)
     blank = f"trim(translate(x, '{SPACES}', '    ')) = ''"
     text = F.expr(f"""array_join(filter(split(text, '\\n'),
         (x, i) -> {blank} OR coalesce(array_contains({lines}, i), false)), '\n')""")

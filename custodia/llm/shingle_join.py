@@ -264,7 +264,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     named = classes.join(grouped.withColumnRenamed("node", "first"), "first", "left").select(
         "print_a", "print_b", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     out = signed.drop("keys", "filled", "shingles", *SKETCH).join(named, ["print_a", "print_b", "n_shingles"], "left")
-    return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    out = scratch.write(out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "groups")
+    scratch.drop_others(out)
+    return out
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
