@@ -38,7 +38,6 @@ SIZE_STEP = 1.4    # heavy sets of sizes within this factor are cut into as many
 BLOCK_SLACK = 1.25  # blocks for each shingle that linked sets can differ in; some stay empty
 HUBS = 3           # members that each set is compared with before any other pair
 SKETCH = ("bits_0", "bits_1", "bits_2", "bits_3")  # 64 parities each
-HASH_BYTES = 5     # of each shingle's hash, kept for the verification
 
 
 def needed_overlap(a: int, b: int, percent: int) -> int:
@@ -130,7 +129,7 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 def _signatures(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, keys, own, packed, bits = [], [], [], [], [], []
+            sizes, prints, keys, own, bits = [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
                 prints.append((int(mix(s).sum(dtype=np.uint64)), int(mix(s + np.uint64(1)).sum(dtype=np.uint64))))
@@ -138,31 +137,33 @@ def _signatures(width: int, percent: int):
                 keys.append(made.view(np.int64))
                 own.append(filled)
                 bits.append(parities(s))
-                packed.append(s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes())
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             p = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(p[:, 0].copy()),
                                    pa.array(p[:, 1].copy()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                                   pa.array(own, pa.int64()), pa.array(packed, pa.binary()),
+                                   pa.array(own, pa.int64()),
                                    *map(pa.array, np.array(bits, dtype=np.int64).reshape(-1, 4).T.copy())],
-                                  names=["doc_id", "n_shingles", "print_a", "print_b", "keys", "filled", "shingles", *SKETCH])
+                                  names=["doc_id", "n_shingles", "print_a", "print_b", "keys", "filled", *SKETCH])
     return run
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // HASH_BYTES, 8), dtype=np.uint8)
-    wide[:, 8 - HASH_BYTES:] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, HASH_BYTES)
-    return wide.view(">u8").ravel().astype(np.uint64)
+def _sets(width: int):
+    """The whole shingle set of each text, as sorted hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), width)], pa.binary())],
+                                  names=["doc_id", "shingles"])
+    return run
 
 
 def _verify(percent: int):
-    """Of rows ``a, b`` with both packed sets: the pairs, and whether they link."""
+    """Of rows ``a, b`` with both sets: the pairs, and whether they link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = _unpack(left.as_py()), _unpack(right.as_py())
+                x, y = (np.frombuffer(side.as_py(), dtype=np.uint64) for side in (left, right))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())],
@@ -224,7 +225,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = scratch.write(docs.mapInArrow(
         _signatures(width, percent), f"doc_id {id_type}, n_shingles long, print_a long, print_b long, "
-        "keys array<long>, filled long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH)), "signatures")
+        "keys array<long>, filled long, " + ", ".join(f"{c} long" for c in SKETCH)), "signatures")
 
     filled = signed.where("n_shingles > 0")
     classes = scratch.write(filled.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("first"),
@@ -242,8 +243,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         pairs = scratch.write(pairs.select("a", "b"), f"{name}-pairs")
-        sets = scratch.write(signed.select("doc_id", "shingles").join(
-            pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi"), f"{name}-sets")
+        # Few texts are in a pair; only their sets are made again, whole.
+        sets = scratch.write(docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+                             .mapInArrow(_sets(width), f"doc_id {id_type}, shingles binary").where("length(shingles) > 0"), f"{name}-sets")
         full = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
         links = scratch.write(full.select("a", "b", "x", "y").mapInArrow(
@@ -263,7 +265,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     named = classes.join(grouped.withColumnRenamed("node", "first"), "first", "left").select(
         "print_a", "print_b", "n_shingles", F.coalesce("component", "first").alias("component_id"))
-    out = signed.drop("keys", "filled", "shingles", *SKETCH).join(named, ["print_a", "print_b", "n_shingles"], "left")
+    out = signed.drop("keys", "filled", *SKETCH).join(named, ["print_a", "print_b", "n_shingles"], "left")
     out = scratch.write(out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "groups")
     scratch.drop_others(out)
     return out

@@ -30,7 +30,7 @@ TOP_TERMS = 10         # terms reported for each source
 LEVEL = 8              # bytes of the first prefixes
 SHARE = 1_000_000_000  # shares of terms are counted in this many parts
 CELLS = 1 << 18        # sources times terms that one task compares
-SLICE_BYTES = 16 << 20  # letters of the documents that are counted together; a longer document stays whole
+SLICE_BYTES = 12 << 20  # letters of the documents that are counted together; a longer document stays whole
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
