@@ -17,16 +17,16 @@ class Scratch:
 
     A written table cuts the lineage: losing an executor costs a read, not the whole run.
     ``drop`` removes tables that this object wrote and nothing reads any more, and ``drop_others`` all but
-    those named. The shuffle files of a write go as soon as it is done.
+    those named. With ``tidy``, the shuffle files of a write go as soon as it is done.
     """
 
-    def __init__(self, spark, job: str):
-        self.spark, self.root, self.paths = spark, workspace(spark, job), {}
+    def __init__(self, spark, job: str, tidy: bool = False):
+        self.spark, self.root, self.paths, self.tidy = spark, workspace(spark, job), {}, tidy
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{len(self.paths)}-{name}"
         before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true" if self.tidy else before)
         try:
             df.write.parquet(path)
         finally:

@@ -97,7 +97,7 @@ def line_prefixes(docs: DataFrame, percent: int) -> DataFrame:
 
 def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = None) -> DataFrame:
     """``unnamed, doc_id, line`` of every line with words that no earlier line resembles."""
-    scratch = scratch or Scratch(docs.sparkSession, "line-dedup")
+    scratch = scratch or Scratch(docs.sparkSession, "line-dedup", tidy=True)
     docs = docs.select(*document_id(docs), "text")
     first = line_prefixes(docs, percent).groupBy("print").agg(
         F.min(F.struct(*ID, "line", "size", "prefix")).alias("x")).select("x.*")
@@ -142,7 +142,7 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     of one document, whose lines are judged by their number; so do rows of one text that have no ``doc_id``.
     """
     unnamed, doc, lines = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("unnamed", "doc", "lines"))
-    scratch = Scratch(docs.sparkSession, "line-dedup")
+    scratch = Scratch(docs.sparkSession, "line-dedup", tidy=True)
     kept = scratch.write(kept_lines(docs, percent, scratch).groupBy(F.col("unnamed").alias(unnamed), F.col("doc_id").alias(doc))
                          .agg(F.collect_set("line").alias(lines)), "kept")
     scratch.drop_others(kept)

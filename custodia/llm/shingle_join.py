@@ -220,7 +220,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     lead to, itself included. Rows with equal ids count as one document for links; each row is
     returned. An empty table gives an empty result.
     """
-    scratch = Scratch(docs.sparkSession, "shingle-join")
+    scratch = Scratch(docs.sparkSession, "shingle-join", tidy=True)
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     signed = scratch.write(docs.mapInArrow(
