@@ -69,33 +69,45 @@ class Pieces:
 
 
 def stream_ids(text: bytes, vocabulary: Pieces) -> Iterator[list[int]]:
-    """Ids of ``text``, in portions: each as soon as it is certain."""
-    score, came, done = {0: 0.0}, {}, 0
+    """Ids of ``text``, in portions: each as soon as it is certain.
+
+    Scores are kept for the last ``longest`` boundaries only. A path that none of these continues is
+    forgotten, and an id is certain once a single path leads on from its start, so each boundary is
+    added and removed once, also where paths never meet.
+    """
+    score, came, after, done = {0: 0.0}, {}, {0: set()}, 0
     for end in range(1, len(text) + 1):
         best = (-np.inf, 0, 0)
         for size in range(1, min(end, vocabulary.longest) + 1):
             k = vocabulary.by_bytes.get(text[end - size:end], -1)
-            if k < 0 and size == 1:
+            if k >= 0:
+                gain = vocabulary.scores[k]
+            elif size == 1:
                 k, gain = vocabulary.bytes_from + text[end - 1], vocabulary.byte_score
             else:
-                gain = vocabulary.scores[k]
+                continue
             if score[end - size] + gain > best[0]:
                 best = (score[end - size] + gain, end - size, k)
-        score[end], came[end] = best[0], best[1:]
-        score.pop(end - vocabulary.longest, None)
-        if end % LONG_SPAN == 0 or end == len(text):
-            alive = {end} if end == len(text) else set(score)
-            while len(alive) > 1 and max(alive) > done:
-                last = max(alive)
-                alive = alive - {last} | {came[last][0]}
-            at, ids = max(alive), []
-            meeting = at
-            while at > done:
-                before, k = came.pop(at)
-                ids.append(k)
-                at = before
-            done = max(done, meeting)
-            yield ids[::-1]
+        score[end], came[end], after[end] = best[0], best[1:], set()
+        after[best[1]].add(end)
+        left = at = end - vocabulary.longest
+        score.pop(left, None)
+        while at > done and not after[at]:
+            del after[at]
+            before = came.pop(at)[0]
+            after[before].remove(at)
+            at = before
+        ids = []
+        while done <= left and len(after[done]) == 1:
+            done = after.pop(done).pop()
+            ids.append(came.pop(done)[1])
+        if ids:
+            yield ids
+    at, ids = len(text), []
+    while at > done:
+        at, k = came[at]
+        ids.append(k)
+    yield ids[::-1]
 
 
 def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

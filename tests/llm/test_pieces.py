@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,17 @@ def test_streaming_commits_before_the_end(vocabulary):
     assert np.isclose(scored(sum(portions, []), vocabulary), best_score(text, vocabulary))
 
 
+def test_long_unbroken_text_takes_linear_time(vocabulary):
+    """Paths through one repeated letter never meet; ten times the text may take no more than about ten times as long."""
+    def seconds(n):
+        start = time.process_time()
+        ids = sum(sp.stream_ids(b"x" * n, vocabulary), [])
+        assert b"".join(vocabulary.pieces[k] for k in ids) == b"x" * n
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(100_000) < 20 * seconds(10_000)
+
+
 def test_documents(spark):
     docs = spark.createDataFrame([(1, "Some text", 5), (2, None, 5), (3, "", 5)], "doc_id long, text string, ids int")
     rows = {r.doc_id: r for r in sp.encode_documents(docs, MODEL).collect()}
