@@ -20,20 +20,21 @@ from pyspark.sql.window import Window
 from custodia.llm.groups import Scratch
 
 WIDTH = 5                  # words of a sequence
-BUCKETS = 1 << 18          # of word hashes, whose counts say how rare a word is
+BUCKETS = 1 << 16          # of word hashes, whose counts say how rare a word is
 MARKS = 1 << 21            # bits of a filter on document ids
 STEPS = (0, 2, 16, 128)    # places in a list at which each step of the search starts
 SPACES = "\t\x0b\x0c\r"    # white space inside a line, besides the space
 
-WORDS = f"filter(split(translate(x, '{SPACES}', '    '), ' '), w -> w != '')"
-ID = ["unnamed", "doc_id"]  # of a document, in the corpus's order
+WORDS = f"array_remove(split(translate(x, '{SPACES}', '    '), ' '), '')"
+ID = ["unnamed", "doc_id", "version"]  # of a document, in the corpus's order
 NEXT = ", ".join(f"words[i + {k}]" for k in range(1, WIDTH))
 
 
 def document_id(docs: DataFrame) -> list[Column]:
-    """The columns ``ID``, never NULL. Documents without a ``doc_id`` come last and are told apart by a hash of their text."""
-    return [F.expr("CASE WHEN doc_id IS NULL THEN (xxhash64(text) & 9223372036854775806) + 1 ELSE 0 END").alias("unnamed"),
-            F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("doc_id")]
+    """The columns ``ID``, never NULL. Documents without a ``doc_id`` come last. Different texts under one
+    ``doc_id``, or under none, are told apart by a hash."""
+    return [F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("doc_id"),
+            F.xxhash64("text").alias("version")]
 
 
 def with_one(docs: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def word_rarity(docs: DataFrame) -> DataFrame:
 
 
 def sequences(word_hashes: str, low_bits: int) -> str:
-    """The distinct word sequences of a line as hashes. Bits above ``low_bits`` are those of the rarest
-    word, so sorting puts rare sequences first."""
-    high = f"shiftleft(shiftright(least(x, {NEXT}), {low_bits}), {low_bits}) | " if low_bits < 64 else ""
+    """The distinct word sequences of a line as hashes. Bits above ``low_bits`` are those of the first
+    word, so sorting puts sequences first that a rare word begins."""
+    high = f"(x & {-1 << low_bits}) | " if low_bits < 64 else ""
     mask = f" & {(1 << low_bits) - 1}" if low_bits < 64 else ""
     short = f"array(aggregate(words, bigint(size(words)), (a, x) -> xxhash64(a, x)){mask})"
     long = f"array_distinct(transform(slice(words, 1, greatest(size(words) - {WIDTH - 1}, 0)), (x, i) -> {high}(xxhash64(x, {NEXT}){mask})))"
@@ -83,7 +84,7 @@ def sequences(word_hashes: str, low_bits: int) -> str:
 
 
 def line_prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """``unnamed, doc_id, line, size, print, prefix`` of every line that has words: its number from 0, how many
+    """``ID, line, size, print, prefix`` of every line that has words: its number from 0, how many
     different sequences it has, a hash of these, and the rarest ones, of which similar lines share one."""
     hashed = (f"transform(transform({WORDS}, w -> xxhash64(w)), "
               f"h -> shiftleft(bigint(rarity[int(h & {BUCKETS - 1})]), 48) | (h & {(1 << 48) - 1}))")
@@ -96,7 +97,7 @@ def line_prefixes(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = None) -> DataFrame:
-    """``unnamed, doc_id, line`` of every line with words that no earlier line resembles."""
+    """``ID`` and ``line`` of every line with words that no earlier line resembles."""
     scratch = scratch or Scratch(docs.sparkSession, "line-dedup", tidy=True)
     docs = docs.select(*document_id(docs), "text")
     first = line_prefixes(docs, percent).groupBy("print").agg(
@@ -138,19 +139,19 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Lines end at line feeds. Blank lines stay, and so does a NULL text. A document whose every line
     repeats earlier ones is left with an empty text. Words count as they are written; ties can't
-    occur, as lines are ordered by document and place. Rows that share a ``doc_id`` count as copies
-    of one document, whose lines are judged by their number; so do rows of one text that have no ``doc_id``.
+    occur, as lines are ordered by document and place. Rows that share ``doc_id`` and ``text`` count as
+    copies of one document and keep the same lines; different texts under one ``doc_id`` are documents of their own.
     """
-    unnamed, doc, lines = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("unnamed", "doc", "lines"))
+    *own, lines = (f"{name}{'_' * max(map(len, docs.columns))}" for name in (*ID, "lines"))
     scratch = Scratch(docs.sparkSession, "line-dedup", tidy=True)
-    kept = scratch.write(kept_lines(docs, percent, scratch).groupBy(F.col("unnamed").alias(unnamed), F.col("doc_id").alias(doc))
+    kept = scratch.write(kept_lines(docs, percent, scratch).groupBy(*[F.col(c).alias(o) for c, o in zip(ID, own, strict=True)])
                          .agg(F.collect_set("line").alias(lines)), "kept")
     scratch.drop_others(kept)
     blank = f"trim(translate(x, '{SPACES}', '    ')) = ''"
     text = F.expr(f"""array_join(filter(split(text, '\\n'),
         (x, i) -> {blank} OR coalesce(array_contains({lines}, i), false)), '\n')""")
-    ids = document_id(docs)
-    return docs.join(kept, (ids[0] == kept[unnamed]) & (ids[1] == kept[doc]), "left").select(
+    same = [a == kept[o] for a, o in zip(document_id(docs), own, strict=True)]
+    return docs.join(kept, same, "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -49,3 +49,12 @@ def test_documents_without_id_come_last(spark):
     rows = [(None, "shared by two\nfirst of its own"), (None, "second of its own\nshared by two"), (7, "shared by two"), (None, None)]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.text) for r in got} == {(None, "first of its own"), (None, "second of its own"), (7, "shared by two"), (None, None)}
+
+
+def test_different_texts_under_one_id(spark):
+    """Lines of one text must not go because the other text's line of that number repeats an earlier one."""
+    rows = [(1, "an earlier line of the corpus"), (2, "an earlier line of the corpus\nsecond"), (2, "found nowhere else at all\nthird"),
+            (2, "found nowhere else at all\nthird")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [
+        (1, "an earlier line of the corpus"), (2, "found nowhere else at all\nthird"), (2, "found nowhere else at all\nthird"), (2, "second")]
