@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from custodia.operators import approx, audit, governance, reports
 from custodia.operators.archive import retain_segments
 from custodia.operators.exposure import exposed_persons
+from custodia.operators.statements import statement_templates
 from custodia.operators.tampering import altered_records
 from custodia.plans.common import (ANY_RULE_SQL, EVENTS_CTE, RAW_LIST, RULES_SQL, SCOPE_WHERE,
                                    table)
@@ -472,3 +473,8 @@ SELECT server_principal_name, keys.business_entity_id, attacked_at, min(event_ti
 FROM e JOIN keys ON k = keys.business_entity_id::VARCHAR LEFT JOIN person p ON p.business_entity_id = keys.business_entity_id
 GROUP BY 1, 2, 3
 """
+
+
+def audit_statement_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged statement's template: how often it was run, by how many logins, and who began."""
+    return statement_templates(table(spark, tables_dir, "audit_records"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from custodia.operators import governance, principals, protect
 from custodia.operators.asset_discovery import discover_personal
 from custodia.operators.audit import distinct_events
+from custodia.operators.least_privilege import missing_permissions, owner_work_needs
 from custodia.plans.common import table
 from custodia.session import workspace
 
@@ -230,6 +231,35 @@ WHERE column_name IS NULL AND state IN ('GRANT', 'GRANT_WITH_GRANT_OPTION')
 """
 
 
+def least_privilege_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The permissions each login lacks to do its logged owner-context work as an ordinary user."""
+    directory = table(spark, tables_dir, "principals")
+    needs = owner_work_needs(table(spark, tables_dir, "audit_records"), table(spark, tables_dir, "data_assets"), directory)
+    return missing_permissions(needs, directory, table(spark, tables_dir, "asset_grants"))
+
+
+LEAST_PRIVILEGE_PLAN_SQL = f"""{_REACH_SQL},
+names AS (SELECT principal_id, principal_name AS name FROM principals
+          UNION SELECT principal_id, 'public' FROM principals
+          UNION SELECT r.principal_id, p.principal_name FROM r JOIN principals p ON r.role_id = p.principal_id),
+actions(permission, action_id) AS (VALUES ('SELECT', 'SL'), ('INSERT', 'IN'), ('UPDATE', 'UP'), ('DELETE', 'DL'),
+                                          ('EXECUTE', 'EX'), ('REFERENCES', 'RF')),
+ev AS (SELECT DISTINCT * EXCLUDE (file_name, audit_file_offset) FROM audit_records
+       WHERE event_time IS NOT NULL AND succeeded AND action_group = 'SCHEMA_OBJECT_ACCESS_GROUP'
+         AND database_principal_name = 'dbo'),
+assets AS (SELECT DISTINCT asset_id, server_instance_name, database_name, object_id FROM data_assets),
+need AS (SELECT server_principal_id AS principal_id, asset_id, permission, count(*) AS events
+         FROM ev JOIN actions USING (action_id) JOIN assets USING (server_instance_name, database_name, object_id)
+         WHERE server_principal_id IN (SELECT principal_id FROM principals) GROUP BY ALL),
+reached AS (SELECT n.principal_id, g.asset_id, g.permission, bool_or(g.state <> 'DENY') AS granted,
+                   bool_or(g.state = 'DENY') AS denied
+            FROM asset_grants g JOIN names n ON g.grantee = n.name WHERE g.column_name IS NULL GROUP BY ALL)
+SELECT principal_id, asset_id, permission, events, coalesce(denied, false) AS denied
+FROM need LEFT JOIN reached USING (principal_id, asset_id, permission)
+WHERE denied OR NOT coalesce(granted, false)
+"""
+
+
 def privileged_principal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity of every login holding sysadmin directly or through nested roles."""
     pr = table(spark, tables_dir, "principals")
