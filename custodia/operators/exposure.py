@@ -1,4 +1,4 @@
-"""Whose data a login has reached since someone tried to guess its password."""
+"""Whose data a login has reached since someone tried to guess its password, and what it was shown."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from custodia.operators.audit import OBJECT_ACCESS_GROUP, distinct_events
 from custodia.operators.reports import SUBJECT_KEY_PATTERN
+from custodia.operators.temporal import END, START
 
 FAILED_LOGIN = "LGIF"
 ATTACK_FAILURES = 5
@@ -47,3 +48,24 @@ def exposed_persons(log: DataFrame, person: DataFrame, history: DataFrame) -> Da
              .groupBy("business_entity_id").agg(F.max("email_address").alias("email_address")))
     return reached.join(known, "business_entity_id").select(
         "server_principal_name", "business_entity_id", "attacked_at", "first_reached", "last_reached", "events", "email_address")
+
+
+def disclosed_values(log: DataFrame, versions: DataFrame, column: str) -> DataFrame:
+    """For each login, person and value of ``column`` that a lookup has shown: when first and last.
+
+    A lookup is a successful SELECT whose statement names the person's key; it shows every version of
+    the person that was valid then. NULL values are left out. ``versions`` may hold copies and
+    overlapping periods. Lookups of one person by one login within one version of a value are reduced
+    by a partial aggregate, and adaptive execution splits the join where one person is looked up very often.
+    """
+    keys = F.array_distinct(F.regexp_extract_all("statement", F.lit(SUBJECT_KEY_PATTERN), 1))
+    lookups = (log.filter(F.col("succeeded") & (F.col("action_id") == "SL") & F.col("event_time").isNotNull()
+                          & F.col("statement").rlike(SUBJECT_KEY_PATTERN))
+               .select("server_principal_name", "event_time", F.explode(keys).alias("key"))
+               .select("server_principal_name", "event_time", F.col("key").try_cast("bigint").alias("business_entity_id"))
+               .distinct())
+    shown = versions.filter(F.col(column).isNotNull()).select("business_entity_id", column, START, END)
+    return (lookups.join(shown, "business_entity_id")
+            .filter((F.col(START) <= F.col("event_time")) & (F.col("event_time") < F.col(END)))
+            .groupBy("server_principal_name", "business_entity_id", column)
+            .agg(F.min("event_time").alias("first_shown"), F.max("event_time").alias("last_shown")))

@@ -195,7 +195,7 @@ SELECT business_entity_id, person_type, title,
 FROM j
 """
 
-_CHANGES_CTE = f"""
+CHANGES_CTE = f"""
 upd AS (SELECT *, {COMMIT_TS_SQL} AS instant
         FROM (SELECT *, trim(commit_time) AS s FROM person_changes) WHERE op = 'UPDATE'),
 j AS (SELECT u.*, p.sys_start AS s0 FROM upd u
@@ -222,7 +222,7 @@ SELECT p.business_entity_id, p.person_type, p.title,
 FROM person p LEFT JOIN l ON p.business_entity_id = l.business_entity_id
 """
 
-PERSON_CHANGE_APPLY_SQL = f"WITH {_CHANGES_CTE},\n{_MERGED_CURRENT_SQL}"
+PERSON_CHANGE_APPLY_SQL = f"WITH {CHANGES_CTE},\n{_MERGED_CURRENT_SQL}"
 
 _ARRIVAL_CTE = f"""
 upd AS (SELECT *, {COMMIT_TS_SQL} AS instant
@@ -239,7 +239,7 @@ PERSON_CHANGE_STREAM_APPLY_SQL = f"WITH {_ARRIVAL_CTE},\n{_MERGED_CURRENT_SQL}"
 PERSON_PURGE_RELINK_SQL = "SELECT * FROM person"
 
 CHANGE_APPLY_REJECTS_SQL = f"""
-WITH {_CHANGES_CTE}
+WITH {CHANGES_CTE}
 SELECT change_id, business_entity_id,
        CASE WHEN instant IS NULL THEN 'bad_time' WHEN s0 IS NULL THEN 'unknown_key'
             ELSE 'stale' END AS reason
@@ -277,7 +277,7 @@ def person_store_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PERSON_STORE_UPKEEP_SQL = f"""
-WITH {_CHANGES_CTE},
+WITH {CHANGES_CTE},
 v AS (SELECT p.business_entity_id, p.person_type, p.title, p.first_name, p.middle_name, p.last_name, p.suffix,
              p.email_address, p.phone, p.email_promotion, p.modified_date, p.sys_start FROM person p
       UNION ALL

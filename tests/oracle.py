@@ -13,7 +13,7 @@ import duckdb
 
 PLAN_MODULES = ["custodia.plans.audit_queries", "custodia.plans.person_queries",
                 "custodia.plans.person_writes", "custodia.plans.governance_queries",
-                "custodia.plans.load_jobs"]
+                "custodia.plans.load_jobs", "custodia.plans.disclosure"]
 
 TABLES = ["audit_records", "audit_archive", "principals", "person", "person_history",
           "person_changes", "data_assets", "owner_registry", "asset_grants", "grant_allowlist"]
