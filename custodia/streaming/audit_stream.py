@@ -15,8 +15,8 @@ read) and operator state live in the checkpoint, so a stopped job resumes where
   written by the exactly-once file sink.
 
 Copies of a record are recognised by (event_time, sequence_number, content fingerprint);
-with no watermark their state is kept for the life of the job (in RocksDB when the session
-uses the library defaults).
+with no watermark their state is kept for the life of the job, in RocksDB on the executors' disks
+whatever state store the session uses.
 """
 
 from __future__ import annotations
@@ -29,9 +29,11 @@ from custodia.operators.archive import AuditArchive, new_load_id
 from custodia.operators.audit import capture_scope, event_fingerprint
 from custodia.operators.ingest import LoadLog, Quarantine, ingest_audit_files
 from custodia.schemas import ARCHIVE_KEY, RAW_AUDIT_SCHEMA
+from custodia.session import ROCKSDB_STATE_STORE
 
 FAILURE_WINDOW = "10 minutes"
 FAILURE_THRESHOLD = 5
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def read_log_stream(spark: SparkSession, landing_dir: str, glob: str = "*",
@@ -53,6 +55,20 @@ def _trigger(writer, available_now: bool, interval: str):
         processingTime=interval)
 
 
+def _start_with_state(spark: SparkSession, writer, available_now: bool, interval: str) -> StreamingQuery:
+    """Start a stream that keeps state. A query copies the session's settings as it starts, so the
+    session gets its own back at once."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def ingest_audit_stream(spark: SparkSession, stream: DataFrame, archive: AuditArchive,
                         quarantine: Quarantine, checkpoint: str, interval: str = "30 seconds",
                         available_now: bool = False,
@@ -91,7 +107,7 @@ def hourly_counts_stream(spark: SparkSession, stream: DataFrame, result_path: st
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start_with_state(spark, writer, available_now, interval)
 
 
 def failure_bursts_stream(spark: SparkSession, stream: DataFrame, alerts_path: str,
@@ -112,7 +128,7 @@ def failure_bursts_stream(spark: SparkSession, stream: DataFrame, alerts_path: s
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start_with_state(spark, writer, available_now, interval)
 
 
 def current_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
@@ -131,4 +147,4 @@ def privileged_alerts_stream(spark: SparkSession, stream: DataFrame, alerts_path
     alerts = _events(scoped, cols).select(*ARCHIVE_KEY, *cols)
     writer = (alerts.writeStream.outputMode("append").format("parquet")
               .option("path", alerts_path).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start_with_state(spark, writer, available_now, interval)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from custodia.operators.archive import AuditArchive
 from custodia.operators.ingest import Quarantine
@@ -164,3 +165,19 @@ def test_change_stream_resumes_without_repeats(spark, scratch):
     assert store.load().history.count() == 2
     reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(scratch, "rejects")).collect())
     assert reasons == ["stale", "unknown_key"]
+
+
+def test_state_is_kept_in_rocksdb_in_any_session(spark, scratch):
+    """A plain session keeps state in executor memory; the streams must not."""
+    plain = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(audit_stream.STATE_STORE)
+    spark.conf.set(audit_stream.STATE_STORE, plain)
+    try:
+        raw_frame(spark, [raw_record()]).write.parquet(f"{scratch}/landing")
+        audit_stream.hourly_counts_stream(spark, audit_stream.read_log_stream(spark, f"{scratch}/landing", glob="*.parquet"),
+                                          f"{scratch}/result", f"{scratch}/checkpoint", available_now=True).awaitTermination()
+        assert spark.conf.get(audit_stream.STATE_STORE) == plain
+    finally:
+        spark.conf.set(audit_stream.STATE_STORE, before)
+    kinds = {path.suffix for path in Path(f"{scratch}/checkpoint/state").rglob("*") if path.is_file()}
+    assert ".zip" in kinds and ".delta" not in kinds
