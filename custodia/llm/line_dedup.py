@@ -3,8 +3,8 @@
 A line is the set of its five-word sequences; a shorter line is one sequence. It goes when an earlier
 line (by ``doc_id``, then line number) has a Jaccard similarity of at least ``percent`` / 100 with it.
 The join is exact: each line's sequences are ordered from rare to common, two lines that similar
-share one of their rarest, and its place and the lines' sizes rule out most other pairs before the
-lines are compared.
+share one of their rarest. Its place, the lines' sizes and a short parity of each line's sequences rule
+out nearly all other pairs before any pair is written, and only lines of remaining pairs are compared.
 
 Equal lines are reduced to their first one by a partial minimum. A line that very many lines
 resemble is not paired with all of them: candidates are tried in growing steps, the earliest lines
@@ -21,7 +21,7 @@ from custodia.llm.groups import Scratch
 
 WIDTH = 5                  # words of a sequence
 BUCKETS = 1 << 16          # of word hashes, whose counts say how rare a word is
-MARKS = 1 << 21            # bits of a filter on document ids
+MARKS = 1 << 24            # bits of a filter on documents or lines
 STEPS = (0, 2, 16, 128)    # places in a list at which each step of the search starts
 SPACES = "\t\x0b\x0c\r"    # white space inside a line, besides the space
 
@@ -42,12 +42,12 @@ def with_one(docs: DataFrame, one_row: DataFrame) -> DataFrame:
     return docs.withColumn("one", F.lit(1)).join(F.broadcast(one_row.withColumn("one", F.lit(1))), "one").drop("one")
 
 
-def likely_in(docs: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` may be in ``ids`` (never missing one that is), or the others.
+def likely_in(docs: DataFrame, ids: DataFrame, inside: bool = True, by: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose columns ``by`` may be in ``ids`` (never missing one that is), or the others.
 
     A bitmap of fixed size decides, so the texts of most other documents need no shuffle.
     """
-    at = f"(xxhash64(doc_id) & {MARKS - 1})"
+    at = f"(xxhash64({by}) & {MARKS - 1})"
     words = ids.groupBy(F.expr(f"{at} div 64").alias("id")).agg(F.bit_or(F.expr(f"shiftleft(1L, int({at} % 64))")).alias("bits"))
     marks = (docs.sparkSession.range(MARKS // 64).join(words, "id", "left")
              .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("all"))
@@ -84,15 +84,17 @@ def sequences(word_hashes: str, low_bits: int) -> str:
 
 
 def line_prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """``ID, line, size, print, prefix`` of every line that has words: its number from 0, how many
-    different sequences it has, a hash of these, and the rarest ones, of which similar lines share one."""
+    """``ID, line, size, parity, print, prefix`` of every line that has words: its number from 0, how many
+    different sequences it has, for each of 64 classes of sequences whether it has an odd number of them, a
+    hash of all, and the rarest ones, of which similar lines share one."""
     hashed = (f"transform(transform({WORDS}, w -> xxhash64(w)), "
               f"h -> shiftleft(bigint(rarity[int(h & {BUCKETS - 1})]), 48) | (h & {(1 << 48) - 1}))")
     lines = (with_one(docs, word_rarity(docs))
              .select(*ID, F.posexplode(F.expr(f"transform(split(text, '\\n'), x -> {hashed})")).alias("line", "words"))
              .where("size(words) > 0").select(*ID, "line", F.expr(f"sort_array({sequences('words', 48)})").alias("all"))
              .withColumn("size", F.size("all")))
-    return lines.select(*ID, "line", "size", F.struct(F.xxhash64("all"), F.hash("all")).alias("print"),
+    parity = F.expr("aggregate(all, 0L, (a, x) -> a ^ shiftleft(1L, int(x & 63)))")
+    return lines.select(*ID, "line", "size", parity.alias("parity"), F.struct(F.xxhash64("all"), F.hash("all")).alias("print"),
                         F.expr(f"slice(all, 1, size - ({percent} * size + 99) div 100 + 1)").alias("prefix"))
 
 
@@ -101,8 +103,8 @@ def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = Non
     scratch = scratch or Scratch(docs.sparkSession, "line-dedup", tidy=True)
     docs = docs.select(*document_id(docs), "text")
     first = line_prefixes(docs, percent).groupBy("print").agg(
-        F.min(F.struct(*ID, "line", "size", "prefix")).alias("x")).select("x.*")
-    listed = first.select(*ID, "line", "size", F.posexplode("prefix").alias("at", "word"))
+        F.min(F.struct(*ID, "line", "size", "parity", "prefix")).alias("x")).select("x.*")
+    listed = first.select(*ID, "line", "size", "parity", F.posexplode("prefix").alias("at", "word"))
     order = Window.partitionBy("word").orderBy(*ID, "line")
     # Lists of one line go, but for each line's first entry, which stands for the line itself.
     listed = (listed.withColumn("place", F.row_number().over(order) - 1).withColumn("more", F.lead("line").over(order).isNotNull())
@@ -118,12 +120,17 @@ def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = Non
     going, still = None, listed
     for low, high in zip(STEPS, [*STEPS[1:], None], strict=True):
         earlier = listed.where(F.col("place") >= low if high is None else F.col("place").between(low, high - 1))
+        # Each sequence that only one of two lines has changes one bit of their parities at most.
         pairs = still.alias("b").join(earlier.alias("a"), F.expr(f"""a.word = b.word AND a.place < b.place
+            AND {100 + percent} * bit_count(a.parity ^ b.parity) <= {100 - percent} * (a.size + b.size)
             AND 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)
             AND {100 + percent} * least(a.size - a.at, b.size - b.at) >= {percent} * (a.size + b.size)"""))
-        pairs = pairs.select(*[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in (*ID, "line")]).distinct()
+        pairs = scratch.write(pairs.select(*[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in (*ID, "line")])
+                              .distinct(), "pairs")
+        compared = likely_in(texts, pairs.select(F.explode(F.array(*[F.struct(*[F.col(f"{c}_{s}").alias(c) for c in (*ID, "line")])
+                                                                     for s in "ab"])).alias("x")).select("x.*"), by="doc_id, version, line")
         for s in "ab":
-            pairs = pairs.join(texts.select(*[F.col(c).alias(f"{c}_{s}") for c in texts.columns]),
+            pairs = pairs.join(compared.select(*[F.col(c).alias(f"{c}_{s}") for c in texts.columns]),
                                [f"{c}_{s}" for c in (*ID, "line")])
         both = F.size(F.array_intersect("words_a", "words_b"))
         found = scratch.write(pairs.where((100 + percent) * both >= percent * (F.size("words_a") + F.size("words_b")))

@@ -1,6 +1,7 @@
 import random
 
-from custodia.llm.line_dedup import drop_repeated_lines
+from custodia.llm.groups import Scratch
+from custodia.llm.line_dedup import drop_repeated_lines, kept_lines
 
 
 def plain(rows, percent):
@@ -58,3 +59,13 @@ def test_different_texts_under_one_id(spark):
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.text) for r in got) == [
         (1, "an earlier line of the corpus"), (2, "found nowhere else at all\nthird"), (2, "found nowhere else at all\nthird"), (2, "second")]
+
+
+def test_lines_with_one_common_phrase_are_not_paired(spark):
+    """Made-up lines that share a rare phrase and nothing else: their number of pairs is the square of theirs."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(["one", "rare", "phrase", "in", "all"] + [f"w{rng.randrange(50)}" for _ in range(30)])) for i in range(300)]
+    scratch = Scratch(spark, "line-dedup-test")
+    assert kept_lines(spark.createDataFrame(rows, "doc_id long, text string"), scratch=scratch).count() == 300
+    pairs = [table for path, table in scratch.paths.values() if path.endswith("-pairs")]
+    assert pairs and sum(table.count() for table in pairs) < 300
