@@ -7,7 +7,9 @@ out in slabs along the block's first coordinate, as wide as the block's radius,
 itself and the next one. The union of the candidates is verified exactly, in double precision.
 
 Slabs are cut into chunks, and a task compares two chunks with matrix products, so no task holds a
-whole slab and no pair is ever written: a task returns link counts and a spanning forest.
+whole slab and no pair is ever written: a task returns link counts and a spanning forest. A vector travels
+to a task for each chunk it meets, so chunks are as large as a task's memory allows, and vectors travel in
+the precision they are stored in.
 """
 
 from __future__ import annotations
@@ -19,13 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from custodia.llm.groups import Scratch, components, spanning_links
 
 COSINE = 0.9
 BLOCKS = 4
-CHUNK = 4096   # vectors on one side of a task
-TILE = 1024    # vectors on one side of a distance matrix
+CHUNK = 1 << 15  # vectors on one side of a task
+TILE = 1024      # vectors on one side of a distance matrix
 
 #: Vectors that can link: no NULL, NaN or infinite component, and not zero.
 USABLE = ("size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')) "
@@ -42,8 +45,10 @@ def _edges(size: int) -> list[int]:
 
 
 def _units(rows: np.ndarray) -> np.ndarray:
-    scaled = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares of extreme components would overflow
-    return scaled / np.sqrt((scaled ** 2).sum(axis=1, keepdims=True))
+    most = np.maximum(rows.max(axis=1, keepdims=True), -rows.min(axis=1, keepdims=True))
+    scaled = rows / most  # squares of extreme components would overflow
+    scaled /= np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+    return scaled
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
@@ -111,6 +116,24 @@ def _task_links(cosine: float):
     return run
 
 
+def task_rows(classes: DataFrame, slabs: DataFrame) -> DataFrame:
+    """The vectors of each task: a row for each vector and chunk that it meets."""
+    key = ["size", "block", "slab"]
+    chunks = slabs.groupBy(*key).agg(F.ceil(F.count("*") / CHUNK).alias("n"))
+    dealt = slabs.join(chunks, key)
+    for name, step in (("n_before", 1), ("n_after", -1)):
+        dealt = dealt.join(chunks.select("size", "block", (F.col("slab") + step).alias("slab"), F.col("n").alias(name)), key, "left")
+    dealt = dealt.withColumn("c", F.expr("pmod(xxhash64(vec_id), n)"))
+    # Chunks of a slab by each other (from = slab, to = slab), and by those of the next slab.
+    parts = F.expr("""flatten(array(
+        transform(sequence(c, n - 1), j -> struct(0 AS side, false AS next, slab AS low, c AS i, j AS j)),
+        transform(filter(sequence(0L, c), i -> i < c), i -> struct(1 AS side, false AS next, slab AS low, i AS i, c AS j)),
+        transform(filter(sequence(0L, coalesce(n_after, 0L)), j -> j < n_after), j -> struct(0 AS side, true AS next, slab AS low, c AS i, j AS j)),
+        transform(filter(sequence(0L, coalesce(n_before, 0L)), i -> i < n_before), i -> struct(1 AS side, true AS next, slab - 1 AS low, i AS i, c AS j))))""")
+    return (dealt.select("vec_id", "size", "block", F.explode(parts).alias("p")).select("vec_id", "size", "block", "p.*")
+            .withColumn("same", F.expr("NOT next AND i = j")).join(classes, "vec_id"))
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding``).
 
@@ -119,26 +142,15 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     and link with each other. ``component_id`` is the smallest id that links lead to.
     """
     scratch = Scratch(vectors.sparkSession, "vector-links")
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    if vectors.schema["embedding"].dataType.elementType != FloatType():
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    vectors = vectors.select("vec_id", "embedding")
     classes = scratch.write(vectors.where(USABLE).groupBy("embedding").agg(
         F.min("vec_id").cast("long").alias("vec_id"), F.count("*").alias("copies")), "classes")
     slabs = scratch.write(classes.select("vec_id", "embedding").mapInArrow(
         _slabs(cosine), "vec_id long, size int, block int, slab int"), "slabs")
 
-    key = ["size", "block", "slab"]
-    chunks = slabs.groupBy(*key).agg(F.ceil(F.count("*") / CHUNK).alias("n"))
-    dealt = slabs.join(chunks, key)
-    for name, step in (("n_before", 1), ("n_after", -1)):
-        dealt = dealt.join(chunks.select("size", "block", (F.col("slab") + step).alias("slab"), F.col("n").alias(name)), key, "left")
-    dealt = dealt.withColumn("c", F.expr("pmod(xxhash64(vec_id), n)"))
-    # Chunks of a slab by each other (from = slab, to = slab), and by those of the next slab.
-    parts = F.expr("""flatten(array(
-        transform(sequence(c, n - 1), j -> struct(0 AS side, false AS next, slab AS low, c AS i, j AS j)),
-        transform(filter(sequence(0L, c), i -> i < c), i -> struct(1 AS side, false AS next, slab AS low, i AS i, c AS j)),
-        transform(filter(sequence(0L, coalesce(n_after, 0L)), j -> j < n_after), j -> struct(0 AS side, true AS next, slab AS low, c AS i, j AS j)),
-        transform(filter(sequence(0L, coalesce(n_before, 0L)), i -> i < n_before), i -> struct(1 AS side, true AS next, slab - 1 AS low, i AS i, c AS j))))""")
-    tasks = (dealt.select("vec_id", "size", "block", F.explode(parts).alias("p")).select("vec_id", "size", "block", "p.*")
-             .withColumn("same", F.expr("NOT next AND i = j")).join(classes, "vec_id"))
+    tasks = task_rows(classes, slabs)
     found = scratch.write(tasks.groupBy("size", "block", "low", "next", "i", "j").applyInArrow(
         _task_links(cosine), "a long, b long, n long"), "links")
     counts = found.where("b IS NULL").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("others"))

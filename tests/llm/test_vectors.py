@@ -49,3 +49,10 @@ def test_empty_tables(spark):
     assert vl.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     none = spark.createDataFrame([], "vec_id long, x array<long>")
     assert tk.top_k(none, none).count() == 0
+
+
+def test_vectors_of_one_slab_travel_once(spark):
+    """Each vector went to a task for every few thousand others near it."""
+    ids = spark.range(9000).withColumnRenamed("id", "vec_id")
+    slabs = ids.selectExpr("vec_id", "2 AS size", "0 AS block", "5 AS slab")
+    assert vl.task_rows(ids.selectExpr("vec_id", "array(1f, 2f) AS embedding", "1L AS copies"), slabs).count() == 9000
