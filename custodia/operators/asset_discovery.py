@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custodia.session import materialize
+
 PERSONAL = "personal"
 KEPT_OUT = 5          # classified assets whose id this divides judge the model instead of teaching it
 MIN_ASSETS = 5        # assets that must share a trait for it to count
@@ -59,12 +61,15 @@ def discover_personal(assets: DataFrame, log: DataFrame) -> DataFrame:
     from it is 0.
     """
     teaches = F.col("sensitivity").isNotNull() & (F.col("asset_id") % KEPT_OUT != 0)
-    traits = asset_traits(assets, log)
+    # Written once: the steps below and the rounds of the regression would each read the log and broadcast
+    # the assets again.
+    traits = materialize(asset_traits(assets, log), "asset-traits")
     common = traits.groupBy("trait").count().filter(F.col("count") >= MIN_ASSETS).select("trait")
     known = traits.join(common, "trait", "left_semi").groupBy("asset_id").agg(F.array_sort(F.collect_set("trait")).alias("traits"))
     rows = (assets.select("asset_id", "sensitivity").join(known, "asset_id", "left")
             .withColumn("traits", F.coalesce("traits", F.array().cast("array<string>")))
             .withColumn("label", F.coalesce(F.col("sensitivity") == PERSONAL, F.lit(False)).cast("double")))
+    rows = materialize(rows, "asset-lessons")
     rows = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True).transform(rows)
     lessons = rows.filter(teaches).select("label", "features").persist()
     both = lessons.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()

@@ -40,3 +40,11 @@ def test_nothing_to_tell_apart(spark):
     assert {i: r.personal_probability for i, r in scores(spark, [asset(1, "a", "personal"), asset(2, "a", None)], []).items()} == {2: 1.0}
     assert {i: r.personal_probability for i, r in scores(spark, [asset(5, "a", "personal"), asset(2, "a", None)], []).items()} == {5: 0.0, 2: 0.0}
     assert scores(spark, [], []) == {}
+
+
+def test_scores_do_not_read_the_log_again(spark, scratch):
+    """The log is by far the largest input; every use of the scores used to read it anew."""
+    raw_frame(spark, [raw_record(object_id=1)]).write.parquet(f"{scratch}/log")
+    assets = [asset(i, "people" if i % 2 else "sales", "personal" if i % 2 else "internal") for i in range(40)]
+    got = discover_personal(spark.createDataFrame(assets, DATA_ASSETS_SCHEMA), spark.read.parquet(f"{scratch}/log"))
+    assert got.count() == 8 and not [f for f in got.inputFiles() if f"{scratch}/log" in f]
