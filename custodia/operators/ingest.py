@@ -123,12 +123,9 @@ def _stage_scoped(log: DataFrame, staging: str) -> DataFrame:
                        staging)
 
 
-def _append_new(spark: SparkSession, archive: AuditArchive, candidates: DataFrame,
-                staging: str) -> int:
-    """Anti-join ``candidates`` (19 archive columns) against the archive keys of their
-    days, stage the new rows, append them and return how many there were."""
-    archived = archive.keys_on_days(candidates)
-    fresh = stage_batch(new_records(candidates, archived), f"{staging}/new")
+def _append_new(archive: AuditArchive, new: DataFrame, staging: str) -> int:
+    """Stage the rows ``new`` (19 archive columns), append them and return how many there were."""
+    fresh = stage_batch(new, f"{staging}/new")
     appended = fresh.count()
     if appended:
         archive.append(fresh)
@@ -152,7 +149,7 @@ def ingest_audit_batch(spark: SparkSession, log: DataFrame, archive: AuditArchiv
         scoped = staged.count()
         quarantined = quarantine.add(staged.filter(F.size("rules") > 0), load_id)
         valid = project_audit(staged.filter(F.size("rules") == 0))
-        appended = _append_new(spark, archive, valid, staging)
+        appended = _append_new(archive, new_records(valid, archive.keys_on_days(valid)), staging)
     finally:
         remove_own_path(spark, staging)
     result = LoadResult(load_id, appended, quarantined, scoped)
@@ -161,19 +158,24 @@ def ingest_audit_batch(spark: SparkSession, log: DataFrame, archive: AuditArchiv
     return result
 
 
-def first_file_rows(valid: DataFrame) -> DataFrame:
-    """Of rows sharing a key, keep those of the earliest file in log order (the stamp in the
-    file name, then the name): files are applied one after another, so a key first seen in
-    one file makes the same key in every later file a replay.
+def _file_order() -> F.Column:
+    """Log order of a record's file: the stamp in its name, then the name."""
+    return F.struct(segment_stamp(F.col("file_name")).alias("s"), F.col("file_name").alias("f"))
 
-    The earliest file per key is a partial aggregate, so even a record copied into a large
-    share of the batch is reduced before the shuffle; the join back is an equi-join on the
-    key, which adaptive execution splits if one key is very large."""
-    order = F.struct(segment_stamp(F.col("file_name")).alias("s"), F.col("file_name").alias("f"))
-    tagged = valid.withColumn("_order", order)
-    first = tagged.groupBy(*ARCHIVE_KEY).agg(F.min("_order").alias("_first"))
-    return (tagged.join(first, ARCHIVE_KEY)
-            .filter(F.col("_order") == F.col("_first"))
+
+def first_files(valid: DataFrame) -> DataFrame:
+    """For each key the earliest file (``_first``) that has it: files are applied one after another, so a
+    key first seen in one file makes the same key in every later file a replay.
+
+    This is a partial aggregate, so even a record copied into a large share of the batch is
+    reduced before the shuffle."""
+    return valid.groupBy(*ARCHIVE_KEY).agg(F.min(_file_order()).alias("_first"))
+
+
+def rows_of_files(valid: DataFrame, first: DataFrame) -> DataFrame:
+    """The rows of ``valid`` whose key ``first`` has, from the file it names. The equi-join on the key is
+    split by adaptive execution if one key is very large."""
+    return (valid.join(first, ARCHIVE_KEY).filter(_file_order() == F.col("_first"))
             .select(*valid.columns))
 
 
@@ -184,7 +186,8 @@ def ingest_audit_files(spark: SparkSession, log: DataFrame, archive: AuditArchiv
 
     A row is appended when its key is neither archived nor carried by an earlier file of
     the group; rows of one file sharing a new key are all appended. Re-running a group
-    appends nothing, which makes stream micro-batches safe to replay.
+    appends nothing, which makes stream micro-batches safe to replay. What is new is decided on
+    keys alone, so whole records are shuffled only where there is something to append.
     """
     started = _now()
     staging = f"{staging_root.rstrip('/')}/{load_id}"
@@ -193,7 +196,9 @@ def ingest_audit_files(spark: SparkSession, log: DataFrame, archive: AuditArchiv
         scoped = staged.count()
         quarantined = quarantine.add(staged.filter(F.size("rules") > 0), load_id)
         valid = staged.filter(F.size("rules") == 0)
-        appended = _append_new(spark, archive, project_audit(first_file_rows(valid)), staging)
+        new_keys = stage_batch(new_records(first_files(valid), archive.keys_on_days(valid)), f"{staging}/keys")
+        appended = 0 if new_keys.isEmpty() else _append_new(
+            archive, project_audit(rows_of_files(valid, new_keys)), staging)
     finally:
         remove_own_path(spark, staging)
     result = LoadResult(load_id, appended, quarantined, scoped)

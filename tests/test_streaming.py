@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from pathlib import Path
 
+from custodia.operators import ingest
 from custodia.operators.archive import AuditArchive
 from custodia.operators.ingest import Quarantine
 from custodia.operators.versioned_store import VersionedStore
@@ -67,6 +68,17 @@ def test_later_file_copy_of_same_key_is_a_replay_within_one_batch(spark, scratch
     assert len(got) == 2 and {r.statement for r in got} == {"select 1"}
 
 
+def test_a_replay_moves_keys_only(spark, scratch, monkeypatch):
+    """Files loaded again hold nothing new, so their records need not be joined and staged again."""
+    archive, quarantine = AuditArchive(spark, f"{scratch}/archive"), Quarantine(spark, f"{scratch}/quarantine")
+    log = raw_frame(spark, [raw_record(sequence_number=i) for i in range(3)])
+    assert ingest.ingest_audit_files(spark, log, archive, quarantine, f"{scratch}/stg", "a").appended == 3
+    joined = []
+    monkeypatch.setattr(ingest, "rows_of_files", lambda *a, join=ingest.rows_of_files: joined.append(a) or join(*a))
+    assert ingest.ingest_audit_files(spark, log, archive, quarantine, f"{scratch}/stg", "b").appended == 0
+    assert not joined and archive.read().count() == 3
+
+
 def test_hourly_counts_and_bursts_count_copies_once(spark, scratch):
     landing = os.path.join(scratch, "landing")
     recs = [raw_record(event_time=T0 + dt.timedelta(minutes=i), succeeded=False,
