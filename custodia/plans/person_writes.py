@@ -21,7 +21,7 @@ from custodia.plans.common import table
 from custodia.plans.person_queries import (AS_OF, COMMIT_TS_SQL, PERSON_DATA_COLUMNS,
                                             PERSON_DATA_LIST, state_at_sql)
 from custodia.schemas import PERSON_COLUMNS, PERSON_KEY, PERSON_SCHEMA
-from custodia.session import materialize, remove_own_path, workspace
+from custodia.session import materialize, remove_own_path, workspace, write_table
 from custodia.sources.tables import table_path
 
 # Commit time of the example update and repair.
@@ -260,16 +260,14 @@ STORE_BUCKETS = 16
 
 
 def person_store_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A store after a season of daily commits, put in order: the edit feed is applied day by day, each
-    day as a commit of its own, then the many small history files are merged and superseded copies
+    """A store after a season of daily commits, put in order: the edit feed is applied and stored with a
+    commit for each day, then the many small history files are merged and superseded copies
     removed. Returns every stored version, which the upkeep leaves as they were."""
     store = person_store(spark, tables_dir, "person-upkeep", STORE_BUCKETS)
     vt, folder = store.load(), f"{store.root}/_edits"
-    edits = classify_changes(vt, table(spark, tables_dir, "person_changes")).withColumn("day", F.to_date("instant"))
-    edits.filter("day IS NOT NULL").repartition("day").write.partitionBy("day").parquet(folder)
-    daily = spark.read.schema(edits.schema).parquet(folder)
-    for day in sorted(r.day for r in daily.select("day").distinct().collect()):
-        vt = store.commit(apply_edits(vt, daily.filter((F.col("day") == F.lit(day)) & F.col("reason").isNull())))
+    edits = write_table(classify_changes(vt, table(spark, tables_dir, "person_changes")), folder)
+    days = [r.day for r in edits.select(F.to_date("instant").alias("day")).where("day IS NOT NULL").distinct().collect()]
+    store.commit_series(apply_edits(vt, edits.where("reason IS NULL")), F.to_date, days)
     remove_own_path(spark, folder)
     vt = store.merge_history()
     store.erase_superseded()
