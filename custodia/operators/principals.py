@@ -16,6 +16,8 @@ from custodia.session import checkpoint_root, materialize
 
 # Rounds between writes of the closure found so far, which cut the plan's lineage.
 CHECKPOINT_EVERY = 8
+# Rows of effective permissions that one task makes, about.
+ROWS_PER_TASK = 20_000_000
 
 
 def membership_edges(principals: DataFrame) -> DataFrame:
@@ -79,25 +81,50 @@ def effective_permissions(principals: DataFrame, grants: DataFrame,
     names for the same asset and permission."""
     logins = principals.filter(F.col("principal_type").endswith("LOGIN")
                                | F.col("principal_type").endswith("GROUP"))
-    closure = role_closure(principals)
     names_of = principals.select(F.col("principal_id").alias("role_id"),
                                  F.col("principal_name").alias("name"))
-    via_roles = closure.join(names_of, "role_id").select("principal_id", "name")
-    own = logins.select("principal_id", F.col("principal_name").alias("name"))
-    public = logins.select("principal_id", F.lit(public_role).alias("name"))
-    names = (own.unionByName(public)
-             .unionByName(via_roles.join(logins.select("principal_id"), "principal_id",
-                                         "left_semi"))
-             .distinct())
-    # Every login holds the public name: repeated grants go first, and the join on that hot name is
-    # split by adaptive execution.
+    # Logins with the same roles differ only by grants to their own names, so grants to roles and to
+    # the public role are judged once for each set of roles, not for each login.
+    roles = role_closure(principals).groupBy("principal_id").agg(F.array_sort(F.collect_set("role_id")).alias("roles"))
+    members = (logins.select("principal_id").distinct().join(roles, "principal_id", "left")
+               .withColumn("roles", F.coalesce("roles", F.array().cast(roles.schema["roles"].dataType))))
+    kinds = members.select("roles").distinct()
+    shared = (kinds.select("roles", F.explode("roles").alias("role_id")).join(names_of, "role_id").select("roles", "name")
+              .unionByName(kinds.withColumn("name", F.lit(public_role))).distinct())
+    own = logins.select(F.col("principal_id").alias("_id"), F.col("principal_name").alias("name")).distinct()
+    # An id is wrapped, so that a missing one is kept like any other.
+    own = own.join(members, F.col("_id").eqNullSafe(F.col("principal_id"))).select(
+        "roles", "name", F.struct("principal_id").alias("login"))
     whole = (grants.filter(F.col("column_name").isNull())
-             .select("asset_id", "permission", "grantee", "state").distinct())
-    matched = whole.join(names, whole["grantee"] == names["name"])
-    granted = F.col("state").isin("GRANT", "GRANT_WITH_GRANT_OPTION")
-    return (matched.groupBy("principal_id", "asset_id", "permission")
-            .agg(F.max(granted).alias("_granted"), F.max(F.col("state") == "DENY").alias("_denied"))
-            .filter("_granted AND NOT _denied").drop("_granted", "_denied"))
+             .select("asset_id", "permission", F.col("grantee").alias("name"),
+                     F.coalesce(F.col("state").isin("GRANT", "GRANT_WITH_GRANT_OPTION"), F.lit(False)).alias("granted"),
+                     F.coalesce(F.col("state") == "DENY", F.lit(False)).alias("denied")).distinct())
+    matched = whole.join(shared, "name").unionByName(whole.join(own, "name"), allowMissingColumns=True)
+    to_all = F.col("login").isNull()
+    judged = (matched.groupBy("roles", "asset_id", "permission")
+              .agg(F.max(to_all & F.col("granted")).alias("for_all"), F.max(to_all & F.col("denied")).alias("for_none"),
+                   F.collect_set(F.when(F.col("granted"), F.col("login"))).alias("granted"),
+                   F.collect_set(F.when(F.col("denied"), F.col("login"))).alias("denied"))
+              .filter("NOT for_none AND (for_all OR size(granted) > 0)"))
+    judged = materialize(judged, "judged-permissions")
+    out = ["login.principal_id", "asset_id", "permission"]
+    few = judged.filter("NOT for_all").withColumn("login", F.explode(F.array_except("granted", "denied"))).select(*out)
+    return few.unionByName(_for_members(judged.filter("for_all"), members))
+
+
+def _for_members(judged: DataFrame, members: DataFrame) -> DataFrame:
+    """(principal_id, asset_id, permission) for each login with the ``roles`` of a row of ``judged`` that is not in
+    its ``denied``. The result can have far more rows than both tables: it is made in even parts and not shuffled.
+    The broadcast table holds one number for each login."""
+    ids = F.collect_list("principal_id")
+    people = F.broadcast(members.groupBy("roles").agg(
+        F.when(F.max(F.col("principal_id").isNull()), F.array_append(ids, F.lit(None))).otherwise(ids).alias("people")))
+    rows = (judged.groupBy("roles").count().join(people, "roles").agg(F.sum(F.col("count") * F.size("people"))).first()[0] or 0)
+    parts = max(judged.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)
+    return (judged.repartition(parts, "roles", "asset_id", "permission").join(people, "roles")
+            .select(F.explode("people").alias("principal_id"), "asset_id", "permission", "denied")
+            .filter(F.expr("size(denied) = 0 OR NOT array_contains(denied, named_struct('principal_id', principal_id))"))
+            .drop("denied"))
 
 
 # Action ids under which the audit log records the use of a permission.

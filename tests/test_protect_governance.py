@@ -138,6 +138,22 @@ def test_effective_permissions_with_deny_and_public(spark):
     assert got == [(1, 200, "SELECT"), (2, 200, "SELECT"), (2, 400, "DELETE")]
 
 
+def test_effective_permissions_are_made_in_even_parts(spark, monkeypatch):
+    """Made-up logins that all hold the public role, in three sets of roles; some are denied by name or role."""
+    monkeypatch.setattr(principals, "ROWS_PER_TASK", 100)
+    logins = [(i, f"l{i}", "SQL_LOGIN", [[], [900], [900, 901]][i % 3]) for i in range(60)]
+    pr = _principals(spark, [*logins, (900, "r0", "DATABASE_ROLE", []), (901, "r1", "DATABASE_ROLE", [])])
+    rows = [(a, "public", "GRANT") for a in range(50)] + [(a, f"l{a}", "DENY") for a in range(0, 50, 7)]
+    rows += [(3, "r1", "DENY"), (70, "r0", "GRANT"), (70, "l4", "DENY"), (71, "l5", "GRANT"), (3, "l2", "GRANT"), (5, "l5", "GRANT")]
+    g = spark.createDataFrame([(n, a, who, "SELECT", state, None, "dbo", T) for n, (a, who, state) in enumerate(rows)], ASSET_GRANTS_SCHEMA)
+    names = {i: {f"l{i}", "public", *(f"r{x - 900}" for x in roles)} for i, _, _, roles in logins}
+    held = {state: {(i, a, "SELECT") for i in names for a, who, s in rows if s == state and who in names[i]} for state in ("GRANT", "DENY")}
+    got = principals.effective_permissions(pr, g)
+    parts = [[tuple(r) for r in part] for part in got.rdd.glom().collect()]
+    assert sorted(r for part in parts for r in part) == sorted(held["GRANT"] - held["DENY"])
+    assert max(map(len, parts)) < 600
+
+
 def test_encryption_needs_a_key(spark):
     with pytest.raises(ValueError, match="no encryption key"):
         governance_queries.person_encrypt_columns(spark, data_dir("sf0.001"))
