@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from custodia.llm.groups import Scratch, components
+from custodia.llm.groups import Scratch, bound_batches, components
 from custodia.llm.words import mix, shingle_sets
 
 LIST_COST = 4      # scanning one list entry costs as much as writing this many subsets
@@ -152,22 +152,10 @@ def _sets(width: int):
     """The whole shingle set of each text, as sorted hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), width)], pa.binary())],
-                                  names=["doc_id", "shingles"])
-    return run
-
-
-def _verify(percent: int):
-    """Of rows ``a, b`` with both sets: the pairs, and whether they link."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(side.as_py(), dtype=np.uint64) for side in (left, right))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())],
-                                  names=["a", "b", "linked"])
+            sets = list(shingle_sets(batch.column(1), width))
+            flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["doc_id", "shingles"])
     return run
 
 
@@ -220,6 +208,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     lead to, itself included. Rows with equal ids count as one document for links; each row is
     returned. An empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession, "shingle-join", tidy=True)
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -245,11 +234,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         pairs = scratch.write(pairs.select("a", "b"), f"{name}-pairs")
         # Few texts are in a pair; only their sets are made again, whole.
         sets = scratch.write(docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-                             .mapInArrow(_sets(width), f"doc_id {id_type}, shingles binary").where("length(shingles) > 0"), f"{name}-sets")
+                             .mapInArrow(_sets(width), f"doc_id {id_type}, shingles array<long>").where("size(shingles) > 0"), f"{name}-sets")
         full = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
-        links = scratch.write(full.select("a", "b", "x", "y").mapInArrow(
-            _verify(percent), f"a {id_type}, b {id_type}, linked boolean").where("linked").select("a", "b"), f"{name}-links")
+        # Sets are compared row by row where they were joined: batches of pairs of whole sets would take much memory.
+        both = F.size(F.array_intersect("x", "y"))
+        links = scratch.write(full.where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"), f"{name}-links")
         scratch.drop(pairs, sets)
         return links
 

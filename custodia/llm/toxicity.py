@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custodia.llm.groups import Scratch
+from custodia.llm.groups import Scratch, bound_batches
 from custodia.llm.words import NO_LETTER, mix, span_hashes, word_spans
 
 FIT_ROWS = 20_000       # labelled rows the models are fitted on, chosen by a hash of doc_id
@@ -232,6 +232,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], name:
     """The columns ``keep`` of every row of ``docs`` and its score, called ``name``: 0 to 1, higher is more likely
     toxic. Only ``text`` is looked at, all of it. NULL, empty and blank texts score like any text
     without signs. ``name`` must differ from the columns kept."""
+    bound_batches(docs.sparkSession)
     kept = docs.select("text", *[F.col(c).alias(f"_{k}") for k, c in enumerate(keep)])
     fields = ", ".join(f"_{k} {docs.schema[c].dataType.simpleString()}" for k, c in enumerate(keep))
     scored = kept.mapInArrow(_scores(model), f"{fields}, score double")

@@ -1,5 +1,9 @@
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from custodia.llm import toxicity
 from custodia.llm.toxicity import CUTOFF, fit_toxicity, score_toxicity
 
 DOCS, LABELS = "doc_id long, text string", "doc_id long, toxic int"
@@ -35,3 +39,16 @@ def test_odd_rows_and_clashing_columns(spark):
     assert sorted((r.doc_id, r.toxic is None) for r in out) == [(1, False), (2, False), (2, False), (3, True), (4, False)]
     assert all(0 <= r.score <= 1 and (r.score >= CUTOFF) == (r.doc_id == 3) for r in out)
     assert score_toxicity(docs.where("false"), model, ["doc_id"]).count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    """Made-up texts of 20 KB each: 2,000 of them are not held in memory at once."""
+    def sizes(model):
+        def run(batches):
+            for batch in batches:
+                yield pa.record_batch([batch.column(1).slice(0, 1), pa.array([batch.nbytes / 1e6])], names=["_0", "score"])
+        return run
+    monkeypatch.setattr(toxicity, "_scores", sizes)
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('made up ', 2500)").alias("text"))
+    got = [r.score for r in toxicity.score_toxicity(docs, None, ["doc_id"]).collect()]
+    assert sum(got) > 40 and max(got) < 5
