@@ -2,9 +2,9 @@
 
 A line is the set of its five-word sequences; a shorter line is one sequence. It goes when an earlier
 line (by ``doc_id``, then line number) has a Jaccard similarity of at least ``percent`` / 100 with it.
-The join is exact: each line's sequences are ordered from rare to common, two lines that similar
-share one of their rarest. Its place, the lines' sizes and a short parity of each line's sequences rule
-out nearly all other pairs before any pair is written, and only lines of remaining pairs are compared.
+The join is exact: each line's sequences are put in one order, rare ones first, and two lines that similar
+share one of their first. Only these are hashed for every line. Lines that share one get a parity of all
+their sequences, which with the lines' sizes rules out nearly all other pairs before any pair is written.
 
 Equal lines are reduced to their first one by a partial minimum. A line that very many lines
 resemble is not paired with all of them: candidates are tried in growing steps, the earliest lines
@@ -20,14 +20,14 @@ from pyspark.sql.window import Window
 from custodia.llm.groups import Scratch
 
 WIDTH = 5                  # words of a sequence
-BUCKETS = 1 << 16          # of word hashes, whose counts say how rare a word is
+PARITIES = 4               # parities of 64 bits for each line
 MARKS = 1 << 24            # bits of a filter on documents or lines
 STEPS = (0, 2, 16, 128)    # places in a list at which each step of the search starts
 SPACES = "\t\x0b\x0c\r"    # white space inside a line, besides the space
 
+BLANK = f"trim(translate(x, '{SPACES}', '    ')) = ''"
 WORDS = f"array_remove(split(translate(x, '{SPACES}', '    '), ' '), '')"
 ID = ["unnamed", "doc_id", "version"]  # of a document, in the corpus's order
-NEXT = ", ".join(f"words[i + {k}]" for k in range(1, WIDTH))
 
 
 def document_id(docs: DataFrame) -> list[Column]:
@@ -61,41 +61,46 @@ def single_rows(docs: DataFrame) -> DataFrame:
     return likely_in(docs, repeated, False).unionByName(likely_in(docs, repeated).dropDuplicates(["doc_id"]))
 
 
-def word_rarity(docs: DataFrame) -> DataFrame:
-    """One row, ``rarity``: for each bucket of word hashes a number that grows with the logarithm of
-    how often the corpus has its words. Its size does not depend on the corpus."""
-    spaced = F.translate("text", SPACES + "\n", " " * 5)
-    counts = (docs.select(F.explode(F.split(spaced, " ")).alias("word"))
-              .groupBy(F.expr(f"xxhash64(word) & {BUCKETS - 1}").alias("id")).agg(F.count("*").alias("n")))
-    filled = docs.sparkSession.range(BUCKETS).join(counts, "id", "left").select(
-        "id", F.expr("tinyint(coalesce(3 * log2(n), 0))").alias("level"))
-    return filled.agg(F.array_sort(F.collect_list(F.struct("id", "level"))).alias("all")).select(
-        F.col("all.level").alias("rarity"))
-
-
-def sequences(word_hashes: str, low_bits: int) -> str:
-    """The distinct word sequences of a line as hashes. Bits above ``low_bits`` are those of the first
-    word, so sorting puts sequences first that a rare word begins."""
-    high = f"(x & {-1 << low_bits}) | " if low_bits < 64 else ""
-    mask = f" & {(1 << low_bits) - 1}" if low_bits < 64 else ""
-    short = f"array(aggregate(words, bigint(size(words)), (a, x) -> xxhash64(a, x)){mask})"
-    long = f"array_distinct(transform(slice(words, 1, greatest(size(words) - {WIDTH - 1}, 0)), (x, i) -> {high}(xxhash64(x, {NEXT}){mask})))"
-    return f"CASE WHEN size(words) < {WIDTH} THEN {short} ELSE {long} END".replace("words", word_hashes)
-
-
 def line_prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """``ID, line, size, parity, print, prefix`` of every line that has words: its number from 0, how many
-    different sequences it has, for each of 64 classes of sequences whether it has an odd number of them, a
-    hash of all, and the rarest ones, of which similar lines share one."""
-    hashed = (f"transform(transform({WORDS}, w -> xxhash64(w)), "
-              f"h -> shiftleft(bigint(rarity[int(h & {BUCKETS - 1})]), 48) | (h & {(1 << 48) - 1}))")
-    lines = (with_one(docs, word_rarity(docs))
-             .select(*ID, F.posexplode(F.expr(f"transform(split(text, '\\n'), x -> {hashed})")).alias("line", "words"))
-             .where("size(words) > 0").select(*ID, "line", F.expr(f"sort_array({sequences('words', 48)})").alias("all"))
-             .withColumn("size", F.size("all")))
-    parity = F.expr("aggregate(all, 0L, (a, x) -> a ^ shiftleft(1L, int(x & 63)))")
-    return lines.select(*ID, "line", "size", parity.alias("parity"), F.struct(F.xxhash64("all"), F.hash("all")).alias("print"),
-                        F.expr(f"slice(all, 1, size - ({percent} * size + 99) div 100 + 1)").alias("prefix"))
+    """``ID, line, print, prefix`` of every line that has words: its number from 0, a hash of its words, and
+    its first sequences in an order in which similar lines share one of them.
+
+    Any order does. This one takes long words first, which are rare in most languages, and sorts sequences by their
+    first word. So the first ``n`` begin with one of the line's first ``n`` words, and no others need a hash.
+    """
+    low = (1 << 58) - 1
+    ranked = f"transform({WORDS}, w -> shiftleft(31L - least(octet_length(w), 31), 58) | (xxhash64(w) & {low}))"
+    lines = (docs.select(*ID, F.posexplode(F.split("text", "\n")).alias("line", "x")).where(f"NOT {BLANK}")
+             .select(*ID, "line", F.expr(ranked).alias("words"))
+             .withColumn("starts", F.expr(f"slice(words, 1, greatest(size(words) - {WIDTH - 1}, 1))"))
+             .withColumn("n", F.expr(f"size(starts) - ({percent} * size(starts) + 99) div 100 + 1")))
+    last = "element_at(slice(sort_array(array_distinct(starts)), 1, int(n)), -1)"
+    following = ", ".join(f"get(words, i + {k})" for k in range(1, WIDTH))
+    # The outer array has one element, so that the last word is found once for a line and not for each of its words.
+    first = f"""flatten(transform(array({last} | {(1 << 41) - 1}), last -> transform(starts, (x, i) -> IF(x <= last,
+        (x & {((1 << 22) - 1) << 41}) | (xxhash64(x, {following}) & {(1 << 41) - 1}), NULL))))"""
+    return lines.select(*ID, "line", F.struct(F.xxhash64("words"), F.hash("words")).alias("print"),
+                        F.expr(f"slice(sort_array(array_distinct(array_compact({first}))), 1, int(n))").alias("prefix"))
+
+
+def line_sequences(lines: DataFrame) -> DataFrame:
+    """``ID, line, words`` for lines ``x``: the hashes of their distinct word sequences."""
+    following = ", ".join(f"words[i + {k}]" for k in range(1, WIDTH))
+    return (lines.select(*ID, "line", F.expr(f"transform({WORDS}, w -> xxhash64(w))").alias("words"))
+            .select(*ID, "line", F.expr(f"""CASE WHEN size(words) < {WIDTH} THEN array(xxhash64(words)) ELSE
+                array_distinct(transform(slice(words, 1, greatest(size(words) - {WIDTH - 1}, 0)), (x, i) -> xxhash64(x, {following}))) END""")
+                    .alias("words")))
+
+
+def line_parities(sequences: DataFrame) -> DataFrame:
+    """``ID, line, size, parity0, ...``: how many different sequences a line has, and for each class of
+    sequences whether it has an odd number of them."""
+    bit = "shiftleft(1L, int(x & 63))"
+    single = sequences.withColumn("row", F.monotonically_increasing_id())  # a document can have copies under its own id
+    return single.select("row", *ID, "line", F.explode("words").alias("x")).groupBy("row", *ID, "line").agg(
+        F.count("*").alias("size"),
+        *[F.expr(f"bit_xor(IF(shiftright(x, 6) & {PARITIES - 1} = {k}, {bit}, 0L))").alias(f"parity{k}") for k in range(PARITIES)]
+    ).drop("row").dropDuplicates([*ID, "line"])
 
 
 def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = None) -> DataFrame:
@@ -103,8 +108,8 @@ def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = Non
     scratch = scratch or Scratch(docs.sparkSession, "line-dedup", tidy=True)
     docs = docs.select(*document_id(docs), "text")
     first = line_prefixes(docs, percent).groupBy("print").agg(
-        F.min(F.struct(*ID, "line", "size", "parity", "prefix")).alias("x")).select("x.*")
-    listed = first.select(*ID, "line", "size", "parity", F.posexplode("prefix").alias("at", "word"))
+        F.min(F.struct(*ID, "line", "prefix")).alias("x")).select("x.*")
+    listed = first.select(*ID, "line", F.posexplode("prefix").alias("at", "word"))
     order = Window.partitionBy("word").orderBy(*ID, "line")
     # Lists of one line go, but for each line's first entry, which stands for the line itself.
     listed = (listed.withColumn("place", F.row_number().over(order) - 1).withColumn("more", F.lead("line").over(order).isNotNull())
@@ -113,18 +118,19 @@ def kept_lines(docs: DataFrame, percent: int = 80, scratch: Scratch | None = Non
     first, listed = entries.where("at = 0").select(*ID, "line"), entries.where("open").drop("open")
     wanted = scratch.write(listed.select(*ID, "line").distinct(), "candidates")
     texts = (likely_in(docs, wanted).select(*ID, F.posexplode(F.split("text", "\n")).alias("line", "x"))
-             .join(wanted, [*ID, "line"], "left_semi")
-             .select(*ID, "line", F.expr(f"transform({WORDS}, w -> xxhash64(w))").alias("words")))
-    texts = scratch.write(texts.select(*ID, "line", F.expr(sequences("words", 64)).alias("words")), "texts")
+             .join(wanted, [*ID, "line"], "left_semi"))
+    texts = scratch.write(line_sequences(texts), "texts")
+    listed = scratch.write(listed.join(line_parities(texts), [*ID, "line"]), "sized")
 
+    # Each sequence that only one of two lines has changes one bit of their parities at most. Those before their
+    # first common one are such sequences, too.
+    odd = " + ".join(f"bit_count(a.parity{k} ^ b.parity{k})" for k in range(PARITIES))
     going, still = None, listed
     for low, high in zip(STEPS, [*STEPS[1:], None], strict=True):
         earlier = listed.where(F.col("place") >= low if high is None else F.col("place").between(low, high - 1))
-        # Each sequence that only one of two lines has changes one bit of their parities at most.
         pairs = still.alias("b").join(earlier.alias("a"), F.expr(f"""a.word = b.word AND a.place < b.place
-            AND {100 + percent} * bit_count(a.parity ^ b.parity) <= {100 - percent} * (a.size + b.size)
-            AND 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)
-            AND {100 + percent} * least(a.size - a.at, b.size - b.at) >= {percent} * (a.size + b.size)"""))
+            AND {100 + percent} * greatest(a.at + b.at, {odd}) <= {100 - percent} * (a.size + b.size)
+            AND 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"""))
         pairs = scratch.write(pairs.select(*[F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in (*ID, "line")])
                               .distinct(), "pairs")
         compared = likely_in(texts, pairs.select(F.explode(F.array(*[F.struct(*[F.col(f"{c}_{s}").alias(c) for c in (*ID, "line")])
@@ -154,9 +160,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept = scratch.write(kept_lines(docs, percent, scratch).groupBy(*[F.col(c).alias(o) for c, o in zip(ID, own, strict=True)])
                          .agg(F.collect_set("line").alias(lines)), "kept")
     scratch.drop_others(kept)
-    blank = f"trim(translate(x, '{SPACES}', '    ')) = ''"
     text = F.expr(f"""array_join(filter(split(text, '\\n'),
-        (x, i) -> {blank} OR coalesce(array_contains({lines}, i), false)), '\n')""")
+        (x, i) -> coalesce(array_contains({lines}, i), false) OR {BLANK}), '\n')""")
     same = [a == kept[o] for a, o in zip(document_id(docs), own, strict=True)]
     return docs.join(kept, same, "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -69,3 +69,23 @@ def test_lines_with_one_common_phrase_are_not_paired(spark):
     assert kept_lines(spark.createDataFrame(rows, "doc_id long, text string"), scratch=scratch).count() == 300
     pairs = [table for path, table in scratch.paths.values() if path.endswith("-pairs")]
     assert pairs and sum(table.count() for table in pairs) < 300
+
+
+def test_long_lines_with_one_common_passage_are_not_paired(spark):
+    """Made-up lines of 200 words that share a passage of long words and little else."""
+    rng = random.Random(4)
+    passage = "remarkable sentences occasionally reappear throughout otherwise independent documents".split()
+    rows = [(i, " ".join(passage + [f"w{rng.randrange(50)}" for _ in range(200)])) for i in range(200)]
+    scratch = Scratch(spark, "line-dedup-test")
+    assert kept_lines(spark.createDataFrame(rows, "doc_id long, text string"), scratch=scratch).count() == 200
+    pairs = [table for path, table in scratch.paths.values() if path.endswith("-pairs")]
+    assert pairs and sum(table.count() for table in pairs) < 200
+
+
+def test_lines_of_repeated_words_and_copied_documents(spark):
+    """Lines with the same few sequences resemble each other whatever their length, also in documents stored twice."""
+    cycle, words = "a b c d e f".split(), [f"word{i}" for i in range(60)]
+    rows = [(1, " ".join(cycle * 2)), (2, " ".join(cycle * 3)), (3, " ".join(cycle * 9 + ["end"])), (4, " ".join(words)),
+            (5, " ".join([*words[:-1], "changed"])), (5, " ".join([*words[:-1], "changed"])), (6, " ".join(words[:40]))]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == plain(rows, 80)
