@@ -13,6 +13,8 @@ of a list first, and a line that has found its match takes no part in later step
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,8 +27,9 @@ MARKS = 1 << 24            # bits of a filter on documents or lines
 STEPS = (0, 2, 16, 128)    # places in a list at which each step of the search starts
 SPACES = "\t\x0b\x0c\r"    # white space inside a line, besides the space
 
-BLANK = f"trim(translate(x, '{SPACES}', '    ')) = ''"
-WORDS = f"array_remove(split(translate(x, '{SPACES}', '    '), ' '), '')"
+BLANK = f"trim(LEADING ' {SPACES}' FROM x) = ''"
+SPACED = reduce(lambda text, space: f"replace({text}, '{space}', ' ')", SPACES, "x")  # far faster than translate()
+WORDS = f"array_remove(split({SPACED}, ' '), '')"
 ID = ["unnamed", "doc_id", "version"]  # of a document, in the corpus's order
 
 
