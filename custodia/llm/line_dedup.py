@@ -24,7 +24,7 @@ from custodia.llm.groups import Scratch
 WIDTH = 5                  # words of a sequence
 PARITIES = 4               # parities of 64 bits for each line
 MARKS = 1 << 24            # bits of a filter on documents or lines
-STEPS = (0, 2, 16, 128)    # places in a list at which each step of the search starts
+STEPS = (0, 8, 128)        # places in a list at which each step of the search starts
 SPACES = "\t\x0b\x0c\r"    # white space inside a line, besides the space
 
 BLANK = f"trim(LEADING ' {SPACES}' FROM x) = ''"
@@ -65,25 +65,25 @@ def single_rows(docs: DataFrame) -> DataFrame:
 
 
 def line_prefixes(docs: DataFrame, percent: int) -> DataFrame:
-    """``ID, line, print, prefix`` of every line that has words: its number from 0, a hash of its words, and
+    """``ID, line, print, prefix`` of every line that has words: its number from 0, a hash of its text, and
     its first sequences in an order in which similar lines share one of them.
 
-    Any order does. This one takes long words first, which are rare in most languages, and sorts sequences by their
-    first word. So the first ``n`` begin with one of the line's first ``n`` words, and no others need a hash.
+    Any order does. This one sorts sequences by a hash of their first word, shifted so that long words, which are
+    rare in most languages, tend to come first. So the first ``n`` begin with one of the line's first ``n`` words,
+    and no others need a hash.
     """
-    low = (1 << 58) - 1
-    ranked = f"transform({WORDS}, w -> shiftleft(31L - least(octet_length(w), 31), 58) | (xxhash64(w) & {low}))"
+    low, none = (1 << 41) - 1, (1 << 63) - 1
     lines = (docs.select(*ID, F.posexplode(F.split("text", "\n")).alias("line", "x")).where(f"NOT {BLANK}")
-             .select(*ID, "line", F.expr(ranked).alias("words"))
+             .select(*ID, "line", F.struct(F.xxhash64("x"), F.hash("x")).alias("print"),
+                     F.expr(f"transform({WORDS}, w -> shiftrightunsigned(xxhash64(w), octet_length(w)))").alias("words"))
              .withColumn("starts", F.expr(f"slice(words, 1, greatest(size(words) - {WIDTH - 1}, 1))"))
              .withColumn("n", F.expr(f"size(starts) - ({percent} * size(starts) + 99) div 100 + 1")))
-    last = "element_at(slice(sort_array(array_distinct(starts)), 1, int(n)), -1)"
+    # Exploding one element keeps the last word out of the function below, which would find it again for each word.
+    last = f"array(element_at(slice(sort_array(array_distinct(starts)), 1, int(n)), -1) | {low})"
     following = ", ".join(f"get(words, i + {k})" for k in range(1, WIDTH))
-    # The outer array has one element, so that the last word is found once for a line and not for each of its words.
-    first = f"""flatten(transform(array({last} | {(1 << 41) - 1}), last -> transform(starts, (x, i) -> IF(x <= last,
-        (x & {((1 << 22) - 1) << 41}) | (xxhash64(x, {following}) & {(1 << 41) - 1}), NULL))))"""
-    return lines.select(*ID, "line", F.struct(F.xxhash64("words"), F.hash("words")).alias("print"),
-                        F.expr(f"slice(sort_array(array_distinct(array_compact({first}))), 1, int(n))").alias("prefix"))
+    first = f"transform(starts, (x, i) -> IF(x <= last, (x & {~low}) | (xxhash64(x, {following}) & {low}), {none}))"
+    return lines.select("*", F.explode(F.expr(last)).alias("last")).select(
+        *ID, "line", "print", F.expr(f"slice(array_remove(sort_array(array_distinct({first})), {none}), 1, int(n))").alias("prefix"))
 
 
 def line_sequences(lines: DataFrame) -> DataFrame:

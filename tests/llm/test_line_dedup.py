@@ -89,3 +89,22 @@ def test_lines_of_repeated_words_and_copied_documents(spark):
             (5, " ".join([*words[:-1], "changed"])), (5, " ".join([*words[:-1], "changed"])), (6, " ".join(words[:40]))]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.text) for r in got) == plain(rows, 80)
+
+
+def test_search_takes_few_steps(spark):
+    """Each step reads the texts of all candidates again, also when hardly any line is left to search for."""
+    rows = [(i, f"one line that many documents share but for its end {i}") for i in range(100)]
+    scratch = Scratch(spark, "line-dedup-test")
+    kept_lines(spark.createDataFrame(rows, "doc_id long, text string"), scratch=scratch)
+    assert sum(path.endswith("-pairs") for path, _ in scratch.paths.values()) <= 3
+
+
+def test_words_of_any_length_find_their_match(spark):
+    """Made-up lines of words of 1 to 140 letters, each with a copy that ends differently or has other white space."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(0, 80, 2):
+        words = [chr(97 + rng.randrange(26)) * rng.randrange(1, 141) for _ in range(rng.choice([2, 5, 30]))]
+        rows += [(i, " ".join(words)), (i + 1, "  ".join(words) + ("\t" if len(words) < 30 else " end"))]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == plain(rows, 80)
